@@ -30,6 +30,7 @@ FLAGS_CI = "(?dUi)"
 _STRIP_RE = FLAGS + "^" + WS + "+|" + WS + "+$"
 _RUN_RE = FLAGS + WS + "+"
 _SEP = "\u0001"
+_NON_ASCII = "[^\\x00-\\x7f]"
 
 
 def strip_ws(col: Column | str) -> Column:
@@ -107,7 +108,9 @@ def _expansion_map() -> Column:
 def fold_accents(col: Column | str) -> Column:
     """Compatibility decomposition with combining marks removed, case kept.
 
-    ``'Goiás'`` and its decomposed spelling give ``'Goias'``; ``'ª'`` gives ``'a'``.
+    ``'Goiás'`` and its decomposed spelling give ``'Goias'``; ``'ª'`` gives ``'a'``.  ASCII
+    text is returned as is without any table lookup; the expansion map is only consulted for
+    text that still holds a non-ASCII character after the one-to-one translation.
     """
     src, dst, deleted, _ = _fold_tables()
     c = _c(col)
@@ -119,7 +122,10 @@ def fold_accents(col: Column | str) -> Column:
         ),
         "",
     )
-    return F.when(simple.rlike(_expansion_pattern()), expanded).otherwise(simple)
+    folded = F.when(
+        simple.rlike(_NON_ASCII) & simple.rlike(_expansion_pattern()), expanded
+    ).otherwise(simple)
+    return F.when(c.rlike(_NON_ASCII), folded).otherwise(c)
 
 
 def fold_key(col: Column | str) -> Column:
@@ -142,4 +148,4 @@ def _decimal_digits() -> tuple[str, str]:
 def ascii_digits(col: Column) -> Column:
     """Rewrite every Unicode decimal digit as its ASCII digit, as Python's ``float`` reads it."""
     src, dst = _decimal_digits()
-    return F.translate(col, src, dst)
+    return F.when(col.rlike(_NON_ASCII), F.translate(col, src, dst)).otherwise(col)
