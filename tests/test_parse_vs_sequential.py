@@ -1,0 +1,61 @@
+"""The windowed Spark parse equals a plain sequential parse on the stored sheet rows."""
+
+from __future__ import annotations
+
+import math
+import os
+from collections import defaultdict
+
+import pyarrow.parquet as pq
+import pytest
+
+from cropspark.operators.blocks import parse_reports
+from cropspark.operators.vocab import Lookups
+from tests.sequential_parser import Vocab, parse_workbook
+
+FIELDS = [
+    "report_date", "week_start", "crop", "crop_season", "activity", "state", "state_code",
+    "is_total", "progress_pct", "prev_week_pct", "prev_year_pct", "five_year_avg_pct",
+]
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 9)
+    return v
+
+
+def _expected(tables_dir):
+    crops = pq.read_table(os.path.join(tables_dir, "crop_names.parquet")).to_pylist()
+    states = pq.read_table(os.path.join(tables_dir, "state_names.parquet")).to_pylist()
+    vocab = Vocab({r["label"]: r["crop"] for r in crops}, [(r["label"], r["state_code"], r["is_canonical"]) for r in states])
+    by_path = defaultdict(dict)
+    for r in pq.read_table(os.path.join(tables_dir, "sheet_rows.parquet")).to_pylist():
+        cells = [(c["s"], c["n"], c["d"]) for c in r["cells"]]
+        by_path[r["path"]][r["row_idx"]] = (r["row_idx"], r["width"], cells)
+    out = {}
+    for path, rows in by_path.items():
+        for rec in parse_workbook(path, list(rows.values()), vocab):
+            out[(path, rec["row_idx"])] = tuple(_norm(rec[f]) for f in FIELDS)
+    return out
+
+
+@pytest.mark.parametrize("which,block_rows", [("sf0.001", 1 << 15), ("odd", 1 << 15), ("odd", 7)])
+def test_parse_matches_sequential(spark, data_root, which, block_rows):
+    tables_dir = os.path.join(data_root, which)
+    rows = spark.read.parquet(os.path.join(tables_dir, "sheet_rows.parquet"))
+    lookups = Lookups(
+        spark.read.parquet(os.path.join(tables_dir, "crop_names.parquet")),
+        spark.read.parquet(os.path.join(tables_dir, "state_names.parquet")),
+    )
+    got = {
+        (r["path"], r["row_idx"]): tuple(_norm(r[f]) for f in FIELDS)
+        for r in parse_reports(rows, lookups, block_rows=block_rows).collect()
+    }
+    want = _expected(tables_dir)
+    missing = sorted(set(want) - set(got))[:5]
+    extra = sorted(set(got) - set(want))[:5]
+    assert not missing and not extra, (missing, extra)
+    diffs = [(k, got[k], want[k]) for k in want if got[k] != want[k]][:5]
+    assert not diffs, diffs
+    assert len(got) > 0
