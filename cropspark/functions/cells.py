@@ -79,22 +79,34 @@ def data_dates(cells: Column) -> Column:
     return F.filter(cells, lambda c, i: (i >= DATA_COL) & c["d"].isNotNull())
 
 
+def _data_part(cells: Column, field: str) -> Column:
+    """One field of the cells from column C on, as a plain array (no per-cell lambda)."""
+    return F.slice(cells[field], DATA_COL + 1, F.greatest(F.size(cells) - DATA_COL, F.lit(0)))
+
+
 def right_date(cells: Column) -> Column:
     """The right-most date-typed cell from column C on (not necessarily the latest)."""
-    return F.try_element_at(data_dates(cells), F.lit(-1))["d"]
+    any_date = F.array_max(_data_part(cells, "d")).isNotNull()
+    return F.when(any_date, F.try_element_at(data_dates(cells), F.lit(-1))["d"])
 
 
 def year_label_count(cells: Column) -> Column:
     """How many cells from column C on hold a number between 2000 and 2100."""
-    return F.size(
-        F.filter(cells, lambda c, i: (i >= DATA_COL) & c["n"].between(2000, 2100))
-    )
+    big = F.coalesce(F.array_max(_data_part(cells, "n")) >= 2000, F.lit(False))
+    counted = F.size(F.filter(cells, lambda c, i: (i >= DATA_COL) & c["n"].between(2000, 2100)))
+    return F.when(big, counted).otherwise(F.lit(0))
 
 
 def first_text(cells: Column) -> Column:
-    """Stripped text of the left-most cell whose text is not blank."""
-    texts = F.filter(F.transform(cells, lambda c: strip_ws(c["s"])), lambda s: s != "")
-    return F.get(texts, 0)
+    """Stripped text of the left-most cell whose text is not blank.
+
+    Columns A and B are tried directly; only rows blank in both scan the rest."""
+    texts = F.filter(cells, lambda c: strip_ws(c["s"]) != "")
+    return F.coalesce(
+        nonblank(strip_ws(cell_at(cells, 0)["s"])),
+        nonblank(strip_ws(cell_at(cells, 1)["s"])),
+        strip_ws(F.get(texts, 0)["s"]),
+    )
 
 
 def b_text(cells: Column) -> Column:
@@ -103,8 +115,11 @@ def b_text(cells: Column) -> Column:
 
 
 def is_blank_row(cells: Column) -> Column:
-    return ~F.exists(
-        cells, lambda c: c["s"].isNotNull() | c["n"].isNotNull() | c["d"].isNotNull()
+    """No cell has any field set."""
+    return (
+        F.array_max(cells["s"]).isNull()
+        & F.array_max(cells["n"]).isNull()
+        & F.array_max(cells["d"]).isNull()
     )
 
 
@@ -112,3 +127,13 @@ def five_year_layout(cells: Column) -> Column:
     """A table header announces the five-year column when its text mentions 'dia' and 'ano'."""
     joined = F.lower(F.array_join(F.transform(cells, lambda c: c["s"]), " "))
     return joined.contains("dia") & joined.contains("ano")
+
+
+def unreadable_percent_texts(cells: Column) -> Column:
+    """Stripped texts of columns C to G that are neither empty nor '-' and do not read as a
+    percentage (reported, not fatal)."""
+    part = F.slice(cells, DATA_COL + 1, 5)
+    texts = F.transform(part, lambda c: F.when(cell_percent(c).isNull(), strip_ws(c["s"])))
+    found = F.filter(texts, lambda t: t.isNotNull() & (t != "") & (t != "-"))
+    any_text = F.array_max(part["s"]).isNotNull()
+    return F.when(any_text, found).otherwise(F.array().cast("array<string>"))

@@ -2,7 +2,8 @@
 
 Java regular expressions treat ``\\s`` as ASCII unless ``(?U)`` is given, and even then they
 leave out the four information separators (U+001C to U+001F) that Python counts as white
-space.  ``WS`` is the character class used everywhere white space is meant.
+space.  ``WS`` lists Python's white-space characters explicitly and is used everywhere white
+space is meant; stripping uses Spark's native ``btrim`` with the same characters.
 
 Spark has no Unicode normalization function, so ``fold_accents`` is generated from
 ``unicodedata``: every code point whose compatibility decomposition without combining marks is
@@ -20,22 +21,36 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as Python's str.isspace() sees it, for use inside (?U) patterns.
-WS = r"[\s\x1c-\x1f]"
+def _char_class(chars) -> str:
+    """A compact regex character class of the given code points."""
+    cps = sorted(ord(c) for c in chars)
+    parts: list[str] = []
+    i = 0
+    while i < len(cps):
+        j = i
+        while j + 1 < len(cps) and cps[j + 1] == cps[j] + 1:
+            j += 1
+        lo, hi = cps[i], cps[j]
+        parts.append(f"\\x{{{lo:x}}}" if lo == hi else f"\\x{{{lo:x}}}-\\x{{{hi:x}}}")
+        i = j + 1
+    return "[" + "".join(parts) + "]"
+
+
+# White space as Python's str.isspace() sees it: the characters, and a regex class of them.
+WS_CHARS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
+WS = _char_class(WS_CHARS)
 # Pattern flags: UNIX_LINES so '.' and '$' treat only '\n' as a line end (like Python),
 # UNICODE_CHARACTER_CLASS so \d, \w and \s are Unicode-aware.
 FLAGS = "(?dU)"
 FLAGS_CI = "(?dUi)"
 
-_STRIP_RE = FLAGS + "^" + WS + "+|" + WS + "+$"
 _RUN_RE = FLAGS + WS + "+"
 _SEP = "\u0001"
-_NON_ASCII = "[^\\x00-\\x7f]"
 
 
 def strip_ws(col: Column | str) -> Column:
-    """Remove leading and trailing white space (Python ``str.strip()``)."""
-    return F.regexp_replace(_c(col), _STRIP_RE, "")
+    """Remove leading and trailing white space (Python ``str.strip()``), without a regex."""
+    return F.btrim(_c(col), F.lit(WS_CHARS))
 
 
 def collapse_ws(col: Column | str) -> Column:
@@ -43,6 +58,11 @@ def collapse_ws(col: Column | str) -> Column:
     return F.regexp_replace(strip_ws(col), _RUN_RE, " ")
 
 
+def has_non_ascii(col: Column) -> Column:
+    """True when the text holds a character outside ASCII (more UTF-8 bytes than characters)."""
+    return F.octet_length(col) != F.length(col)
+
+
 def nonblank(col: Column) -> Column:
     """NULL for NULL or empty strings."""
     return F.when(col != "", col)
@@ -78,21 +98,6 @@ def _fold_tables() -> tuple[str, str, str, dict[str, str]]:
     return "".join(src), "".join(dst), "".join(deleted), expand
 
 
-def _char_class(chars: list[str]) -> str:
-    """A compact regex character class of the given code points."""
-    cps = sorted(ord(c) for c in chars)
-    parts: list[str] = []
-    i = 0
-    while i < len(cps):
-        j = i
-        while j + 1 < len(cps) and cps[j + 1] == cps[j] + 1:
-            j += 1
-        lo, hi = cps[i], cps[j]
-        parts.append(f"\\x{{{lo:x}}}" if lo == hi else f"\\x{{{lo:x}}}-\\x{{{hi:x}}}")
-        i = j + 1
-    return "[" + "".join(parts) + "]"
-
-
 @functools.lru_cache(maxsize=1)
 def _expansion_pattern() -> str:
     return _char_class(list(_fold_tables()[3]))
@@ -123,9 +128,9 @@ def fold_accents(col: Column | str) -> Column:
         "",
     )
     folded = F.when(
-        simple.rlike(_NON_ASCII) & simple.rlike(_expansion_pattern()), expanded
+        has_non_ascii(simple) & simple.rlike(_expansion_pattern()), expanded
     ).otherwise(simple)
-    return F.when(c.rlike(_NON_ASCII), folded).otherwise(c)
+    return F.when(has_non_ascii(c), folded).otherwise(c)
 
 
 def fold_key(col: Column | str) -> Column:
@@ -148,4 +153,5 @@ def _decimal_digits() -> tuple[str, str]:
 def ascii_digits(col: Column) -> Column:
     """Rewrite every Unicode decimal digit as its ASCII digit, as Python's ``float`` reads it."""
     src, dst = _decimal_digits()
-    return F.when(col.rlike(_NON_ASCII), F.translate(col, src, dst)).otherwise(col)
+    return F.when(has_non_ascii(col), F.translate(col, src, dst)).otherwise(col)
+

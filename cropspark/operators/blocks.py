@@ -16,9 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropspark.functions import cells as C
-from cropspark.functions.text import fold_key, strip_ws
+from cropspark.functions.text import collapse_ws, fold_key, strip_ws
 from cropspark.operators.carry import DEFAULT_BLOCK_ROWS, Carry, carry_forward
-from cropspark.operators.vocab import Lookups, activity_of, with_crop, with_state_code, with_state_name
+from cropspark.operators.vocab import (
+    Lookups,
+    activity_of,
+    bounded_broadcast,
+    with_crop,
+    with_state_code,
+    with_state_name,
+)
+from cropspark.session import materialize
 
 ROW_CLASSES = (
     "crop_header",
@@ -65,31 +73,56 @@ def with_row_labels(rows: DataFrame) -> DataFrame:
 def with_block_header(rows: DataFrame) -> DataFrame:
     """Add ``crop_label`` and ``season`` for rows whose first text is a block header."""
     ft = F.col("first_text")
-    hit = ft.rlike(C.CROP_HEADER_RE)
+    # The ASCII hyphen is required, so most rows skip the pattern.
+    hit = F.coalesce((F.instr(ft, "-") > 0) & ft.rlike(C.CROP_HEADER_RE), F.lit(False))
     return rows.withColumn(
         "crop_label", F.when(hit, strip_ws(F.regexp_extract(ft, C.CROP_HEADER_RE, 1)))
     ).withColumn("season", F.when(hit, strip_ws(F.regexp_extract(ft, C.CROP_HEADER_RE, 2))))
 
 
+def label_dictionary(labels: DataFrame, lookups: Lookups) -> DataFrame:
+    """What each distinct column B label means to the row rules.
+
+    ``(b_text, state_code, is_total_label, is_activity, is_table_header, marker_activity)``.
+    Labels repeat heavily (a few hundred spellings across many thousands of rows), so the
+    pattern tests and the three state lookups run once per distinct label.
+    """
+    b = F.col("b_text")
+    df = with_state_code(labels.select("b_text").filter(b.isNotNull()).distinct(), "b_text", lookups)
+    is_activity = b.rlike(C.ACTIVITY_RE)
+    return df.select(
+        "b_text",
+        "state_code",
+        b.rlike(C.TOTAL_RE).alias("is_total_label"),
+        is_activity.alias("is_activity"),
+        b.rlike(C.TABLE_HEADER_RE).alias("is_table_header"),
+        F.when(is_activity, activity_of(b)).alias("marker_activity"),
+    )
+
+
 def classify_rows(rows: DataFrame, lookups: Lookups) -> DataFrame:
     """Tag each row by its own shape; adds the label, lookup and date columns the rules use.
 
     Added columns: ``first_text``, ``b_text``, ``crop_label``, ``season``, ``crop``,
-    ``state_code`` (resolved ``b_text``), ``is_total_label``, ``right_date`` and
-    ``row_class`` (the first of ``ROW_CLASSES`` that applies).
+    ``state_code`` (resolved ``b_text``), ``is_total_label``, ``right_date``, ``row_class``
+    (the first of ``ROW_CLASSES`` that applies), ``marker_activity``, ``header_five``, the
+    raw measure values ``raw_*`` and ``bad_texts`` (unreadable percentage texts).
+
+    Column B labels are resolved through a dictionary of the distinct labels, written once
+    and broadcast when its size is proven small (else joined by shuffle).
     """
-    df = with_block_header(with_row_labels(rows))
+    labelled = with_block_header(with_row_labels(rows))
+    dictionary = materialize(label_dictionary(labelled, lookups), "label_dictionary")
+    df = labelled.join(bounded_broadcast(dictionary), "b_text", "left")
     df = with_crop(df, "crop_label", lookups, out="crop")
-    df = with_state_code(df, "b_text", lookups, out="state_code")
-    b = F.col("b_text")
     cells = F.col("cells")
-    df = df.withColumn("is_total_label", F.coalesce(b.rlike(C.TOTAL_RE), F.lit(False)))
+    df = df.withColumn("is_total_label", F.coalesce(F.col("is_total_label"), F.lit(False)))
     df = df.withColumn("right_date", C.right_date(cells))
     row_class = (
         F.when(F.col("crop_label").isNotNull() & F.col("crop").isNotNull(), "crop_header")
         .when(F.col("crop_label").isNotNull(), "unknown_header")
-        .when(b.rlike(C.ACTIVITY_RE), "activity")
-        .when(b.rlike(C.TABLE_HEADER_RE), "table_header")
+        .when(F.coalesce(F.col("is_activity"), F.lit(False)), "activity")
+        .when(F.coalesce(F.col("is_table_header"), F.lit(False)), "table_header")
         .when(C.year_label_count(cells) >= 2, "year_labels")
         .when(F.col("right_date").isNotNull(), "date_row")
         .when(F.col("is_total_label"), "total")
@@ -97,10 +130,36 @@ def classify_rows(rows: DataFrame, lookups: Lookups) -> DataFrame:
         .when(C.is_blank_row(cells), "blank")
         .otherwise("other")
     )
-    return df.withColumn("row_class", row_class)
+    df = df.withColumn("row_class", row_class).drop("is_activity", "is_table_header")
+    cls = F.col("row_class")
+    df = df.withColumn(
+        "marker_activity", F.when(cls == "activity", F.col("marker_activity"))
+    ).withColumn("header_five", F.when(cls == "table_header", C.five_year_layout(cells)))
+    return df.withColumns(
+        {f"raw_{m}": C.cell_percent(C.cell_at(cells, i)) for m, i in MEASURE_COLUMN.items()}
+    ).withColumn("bad_texts", C.unreadable_percent_texts(cells))
+
+
+NARROW_COLUMNS = [
+    "path", "row_idx", "width", "b_text", "crop_label", "season", "crop", "state_code",
+    "is_total_label", "right_date", "row_class", "marker_activity", "header_five",
+    *[f"raw_{m}" for m in MEASURE_COLUMN], "bad_texts",
+]
 
 
-def with_context(classified: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def classified_table(rows: DataFrame, lookups: Lookups) -> DataFrame:
+    """Classified rows without their cell arrays, written once to the work folder.
+
+    Everything the row rules, measures and rejection report need is derived from the cells
+    here, so the (wide) cells are read and parsed a single time however many branches use
+    the result.
+    """
+    return materialize(classify_rows(rows, lookups).select(*NARROW_COLUMNS), "classified_rows")
+
+
+def with_context(
+    classified: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, materialize_steps: bool = True
+) -> DataFrame:
     """Carry each row's context down its workbook.
 
     Adds ``crop``/``crop_season`` (latest known crop header), ``in_crop``, ``activity`` and
@@ -109,22 +168,23 @@ def with_context(classified: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
     (the latest table-header or date-row event above the row, in its section, is a table
     header), ``accepted`` (an armed date row), ``skipped`` (an armed year-label row) and
     ``report_date`` (right-most date of the latest accepted date row of the section).
+
+    The date step depends on the acceptance flags of the first step, so (unless
+    ``materialize_steps`` is off) the first step's narrow output is written once to the work
+    folder instead of being recomputed inside the second step's block summaries.
     """
     cls = F.col("row_class")
     is_hdr = cls == "crop_header"
     is_start = is_hdr | (cls == "activity")
-    df = classified.withColumn(
-        "_marker_activity", F.when(cls == "activity", activity_of(F.col("b_text")))
-    ).withColumn("_five", F.when(cls == "table_header", C.five_year_layout(F.col("cells"))))
     df = carry_forward(
-        df,
+        classified,
         ["path"],
         "row_idx",
         [
             Carry("_hdr", F.when(is_hdr, F.struct("row_idx", "crop", F.col("season").alias("season")))),
-            Carry("_sec", F.when(is_start, F.struct("row_idx", F.col("_marker_activity").alias("activity")))),
+            Carry("_sec", F.when(is_start, F.struct("row_idx", F.col("marker_activity").alias("activity")))),
             Carry("_sec_n", F.when(is_start, F.lit(1)), kind="sum"),
-            Carry("_th", F.when(cls == "table_header", F.struct("row_idx", F.col("_five").alias("five")))),
+            Carry("_th", F.when(cls == "table_header", F.struct("row_idx", F.col("header_five").alias("five")))),
             Carry(
                 "_ev",
                 F.when(
@@ -156,7 +216,12 @@ def with_context(classified: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
         .withColumn("armed", armed)
         .withColumn("accepted", in_section & (cls == "date_row") & armed)
         .withColumn("skipped", in_section & (cls == "year_labels") & armed)
+        .drop("_hdr", "_th", "_ev", "_sec_n")
+        .withColumn("_sec_row", sec_row)
     )
+    if materialize_steps:
+        df = materialize(df, "row_context")
+    sec_row = F.col("_sec_row")
     df = carry_forward(
         df,
         ["path"],
@@ -165,7 +230,7 @@ def with_context(classified: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
         block_rows,
     )
     df = df.withColumn("report_date", F.when(F.col("_acc.row_idx") > sec_row, F.col("_acc.d")))
-    return df.drop("_hdr", "_sec", "_sec_n", "_th", "_ev", "_acc", "_marker_activity", "_five")
+    return df.drop("_sec", "_acc", "_sec_row")
 
 
 def bound_rows(ctx: DataFrame) -> DataFrame:
@@ -196,9 +261,8 @@ def kept_rows(ctx: DataFrame) -> DataFrame:
 def with_measures(df: DataFrame) -> DataFrame:
     """Columns C to E (and F under the five-year layout, when the sheet is wide enough) as
     fractions; values are neither clamped nor rescaled."""
-    cells = F.col("cells")
-    for name, idx in MEASURE_COLUMN.items():
-        val = C.cell_percent(C.cell_at(cells, idx))
+    for name in MEASURE_COLUMN:
+        val = F.col(f"raw_{name}")
         if name == "five_year_avg_pct":
             val = F.when(F.col("five_year") & (F.col("width") >= 6), val)
         df = df.withColumn(name, val)
@@ -235,16 +299,8 @@ def parse_reports(
 
     Nothing crosses workbooks; repeated keys are all kept (de-duplication comes later).
     """
-    classified = classify_rows(rows, lookups)
-    # Measures are read before the rows are shuffled, so the wide cell arrays never cross
-    # the network; the five-year column is only kept under the five-year layout.
-    classified = classified.withColumns(
-        {f"_raw_{m}": C.cell_percent(C.cell_at(F.col("cells"), i)) for m, i in MEASURE_COLUMN.items()}
-    )
-    kept = kept_rows(with_context(classified, block_rows))
-    kept = kept.withColumns({m: F.col(f"_raw_{m}") for m in MEASURES}).withColumn(
-        "five_year_avg_pct", F.when(F.col("five_year") & (F.col("width") >= 6), F.col("five_year_avg_pct"))
-    )
+    ctx = with_context(classified_table(rows, lookups), block_rows)
+    kept = with_measures(kept_rows(ctx))
     return assemble_records(kept, lookups)
 
 
@@ -313,9 +369,9 @@ def fold_text(rows: DataFrame) -> DataFrame:
     labels = distinct_b_text(rows)
     return labels.select(
         "label",
-        F.regexp_replace(F.col("label"), r"(?U)[\s\x1c-\x1f]+", " ").alias("collapsed"),
+        collapse_ws(F.col("label")).alias("collapsed"),
         fold_key("label").alias("folded"),
-        fold_key(F.regexp_replace(F.col("label"), r"(?U)[\s\x1c-\x1f]+", " ")).alias("crop_key"),
+        fold_key(collapse_ws(F.col("label"))).alias("crop_key"),
     )
 
 
@@ -380,7 +436,7 @@ def rejected_values(
 ) -> DataFrame:
     """What the parse could not use, with counts: unknown crop headers, unknown row labels in
     data context (notes excepted) and unreadable percentage texts."""
-    classified = classify_rows(rows, lookups)
+    classified = classified_table(rows, lookups)
     crops = classified.filter(F.col("row_class") == "unknown_header").select(
         F.lit("crop").alias("kind"), F.col("crop_label").alias("value")
     )
@@ -392,18 +448,17 @@ def rejected_values(
         & F.col("state_code").isNull()
         & ~F.lower(F.col("b_text")).isin("fonte:", "nota:", "obs:")
     ).select(F.lit("label").alias("kind"), F.col("b_text").alias("value"))
-    kept = kept_rows(ctx)
-    texts = kept.select(F.explode(F.slice("cells", 3, 5)).alias("_c")).select(
-        strip_ws(F.col("_c.s")).alias("value"), C.cell_percent(F.col("_c")).alias("pct")
-    )
-    pcts = texts.filter(
-        F.col("value").isNotNull() & (F.col("value") != "") & (F.col("value") != "-") & F.col("pct").isNull()
-    ).select(F.lit("percent").alias("kind"), "value")
+    pcts = kept_rows(ctx).select(F.lit("percent").alias("kind"), F.explode("bad_texts").alias("value"))
     return crops.unionByName(labels).unionByName(pcts).groupBy("kind", "value").agg(
         F.count(F.lit(1)).alias("n")
     )
 
 
+def context(rows: DataFrame, lookups: Lookups, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Every row with its classification and carried context."""
+    return with_context(classified_table(rows, lookups), block_rows)
+
+
 def context_views(ctx: DataFrame) -> dict[str, DataFrame]:
     """The per-row outputs of each context step, keyed by step name."""
     return {

@@ -19,8 +19,7 @@ def lookups(spark: SparkSession, tables_dir: str) -> Lookups:
 
 
 def context(spark: SparkSession, tables_dir: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    classified = bk.classify_rows(rows(spark, tables_dir), lookups(spark, tables_dir))
-    return bk.with_context(classified, block_rows)
+    return bk.context(rows(spark, tables_dir), lookups(spark, tables_dir), block_rows)
 
 
 def row_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

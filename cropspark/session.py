@@ -38,11 +38,10 @@ def work_root(spark: SparkSession) -> str:
     On a cluster this setting names storage every executor can reach.  Only when it is unset
     (a local run) is a fresh folder under the system temporary directory taken and set.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="cropspark-")
         log.warning("%s is unset; using local folder %s", CHECKPOINT_CONF, root)
-        spark.conf.set(CHECKPOINT_CONF, root)
         spark.sparkContext.setCheckpointDir(root)
     return root
 
@@ -50,3 +49,15 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder under ``work_root`` for one run of job ``name``."""
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet to a new folder under ``work_root`` and read it back.
+
+    Used where a plan would otherwise recompute an expensive input for several branches: the
+    written table cuts the lineage, survives lost executors and is read column-pruned.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -22,9 +22,27 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+# Tables whose rows carry per-row work (decoding, parsing, classification).
+ROW_TABLES = {"sheet_rows", "landing_files", "listing_pages", "progress_history", "download_log"}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` (``<tables_dir>/<name>.parquet``)."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if name in ROW_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Guarantee the session's parallelism for per-row work.
+
+    A Parquet file with a single row group is scanned by a single task; when a scan yields
+    fewer partitions than the session's default parallelism, its rows are dealt round-robin
+    to that many partitions.  Inputs large enough to be split are left as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def read_vocab(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
