@@ -279,3 +279,97 @@ def stratified_sample_by_crop(
     fallback = per_crop.filter((F.col("_n") >= min_group) & (F.col("_hits") == 0)).select("crop", "_u")
     extra = df.join(fallback, ["crop", "_u"], "left_semi")
     return picked.unionByName(extra).select(*cols)
+
+
+# --- progress curves ----------------------------------------------------------------------
+
+_EPOCH = "1970-01-01"
+
+
+def _week_number(date_col: str = "report_date"):
+    return F.datediff(F.col(date_col), F.lit(_EPOCH)) / 7.0
+
+
+def _date_of_week(week):
+    return F.date_add(F.lit(_EPOCH).cast("date"), F.round(week * 7).cast("int"))
+
+
+def fit_progress_curves(records: DataFrame, min_points: int = 3) -> DataFrame:
+    """Logistic progress curve ``p = 1 / (1 + exp(-speed * (week - midpoint)))`` per series.
+
+    Fitted by least squares on ``logit(p)`` against the week number, over the series' weekly
+    values strictly between 0 and 1 (state rows and totals alike).  Returns the midpoint date,
+    the speed in logit units per week, the weeks from 10% to 90% and the fit's R².  Series
+    with fewer than ``min_points`` usable values, or no positive slope, get NULL estimates.
+    All sums are Spark aggregates per series.
+    """
+    p = F.col("progress_pct")
+    usable = records.filter(p.isNotNull() & (p > 0) & (p < 1)).select(
+        *SERIES, _week_number().alias("_x"), F.log(p / (1 - p)).alias("_y")
+    )
+    fit = usable.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("n_points"),
+        F.regr_slope("_y", "_x").alias("_slope"),
+        F.regr_intercept("_y", "_x").alias("_icpt"),
+        F.regr_r2("_y", "_x").alias("r2"),
+    )
+    ok = (F.col("n_points") >= min_points) & (F.col("_slope") > 0)
+    midpoint = -F.col("_icpt") / F.col("_slope")
+    return fit.select(
+        *SERIES,
+        "n_points",
+        F.when(ok, _date_of_week(midpoint)).alias("midpoint_date"),
+        F.when(ok, F.col("_slope")).alias("speed_per_week"),
+        F.when(ok, 2 * F.log(F.lit(9.0)) / F.col("_slope")).alias("weeks_10_to_90"),
+        F.when(ok, F.col("r2")).alias("r2"),
+    )
+
+
+def forecast_completion_week(
+    records: DataFrame, early_weeks: int = 6, done_level: float = 0.99, min_points: int = 3
+) -> DataFrame:
+    """Predict each season's completion date from its first ``early_weeks`` reports.
+
+    For every state series (totals excluded) a logistic curve is fitted to its early reports
+    only; the predicted completion is that curve's midpoint plus the typical lag from the 50%
+    date to the completion date (first report at or above ``done_level``) learned from the
+    *other* completed seasons of the same crop, activity and state.  Completed seasons also
+    carry their actual completion date and the error in days, so the forecast can be judged
+    on held-out seasons.
+    """
+    p = F.col("progress_pct")
+    states = records.filter(~F.col("is_total"))
+    ordered = Window.partitionBy(*SERIES).orderBy("report_date")
+    early = states.withColumn("_k", F.row_number().over(ordered)).filter(F.col("_k") <= early_weeks)
+    early_fit = fit_progress_curves(early, min_points).select(
+        *SERIES, F.col("midpoint_date").alias("_early_mid"), F.col("n_points").alias("early_points")
+    )
+    counted = states.withColumn("_p", F.when(p.between(0, 1), p))
+    milestones = counted.groupBy(*SERIES).agg(
+        F.min(F.when(F.col("_p") >= 0.5, F.col("report_date"))).alias("_half"),
+        F.min(F.when(F.col("_p") >= done_level, F.col("report_date"))).alias("actual_done_date"),
+    )
+    lag = F.datediff("actual_done_date", "_half")
+    group = ["crop", "activity", "state"]
+    learned = milestones.withColumn("_lag", F.when(lag >= 0, lag)).withColumn(
+        "_sum", F.sum("_lag").over(Window.partitionBy(*group))
+    ).withColumn("_n", F.count("_lag").over(Window.partitionBy(*group)))
+    # Leave the season itself out of what it learns from.
+    others_n = F.col("_n") - F.when(F.col("_lag").isNotNull(), 1).otherwise(0)
+    others_sum = F.col("_sum") - F.coalesce(F.col("_lag"), F.lit(0))
+    learned = learned.withColumn("n_training_seasons", others_n.cast("long")).withColumn(
+        "_mean_lag", F.when(others_n > 0, others_sum / others_n)
+    )
+    out = early_fit.join(learned, SERIES, "left")
+    predicted = F.when(
+        F.col("_early_mid").isNotNull() & F.col("_mean_lag").isNotNull(),
+        F.date_add(F.col("_early_mid"), F.round(F.col("_mean_lag")).cast("int")),
+    )
+    return out.select(
+        *SERIES,
+        "early_points",
+        "n_training_seasons",
+        predicted.alias("predicted_done_date"),
+        "actual_done_date",
+        F.datediff(predicted, F.col("actual_done_date")).alias("error_days"),
+    )

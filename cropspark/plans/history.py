@@ -476,3 +476,11 @@ def reexport_dataset(spark: SparkSession, tables_dir: str, formats: str = "parqu
     from cropspark.plans.jobs import reexport
 
     return reexport(spark, table_path(tables_dir, "progress_history"), new_work_dir(spark, "reexport"), formats)
+
+
+def fit_progress_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sr.fit_progress_curves(published(spark, tables_dir))
+
+
+def forecast_completion_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sr.forecast_completion_week(published(spark, tables_dir))
