@@ -106,7 +106,7 @@ def classify_rows(rows: DataFrame, lookups: Lookups) -> DataFrame:
     Added columns: ``first_text``, ``b_text``, ``crop_label``, ``season``, ``crop``,
     ``state_code`` (resolved ``b_text``), ``is_total_label``, ``right_date``, ``row_class``
     (the first of ``ROW_CLASSES`` that applies), ``marker_activity``, ``header_five``, the
-    raw measure values ``raw_*`` and ``bad_texts`` (unreadable percentage texts).
+    raw measure values ``raw_*``.
 
     Column B labels are resolved through a dictionary of the distinct labels, written once
     and broadcast when its size is proven small (else joined by shuffle).
@@ -137,24 +137,29 @@ def classify_rows(rows: DataFrame, lookups: Lookups) -> DataFrame:
     ).withColumn("header_five", F.when(cls == "table_header", C.five_year_layout(cells)))
     return df.withColumns(
         {f"raw_{m}": C.cell_percent(C.cell_at(cells, i)) for m, i in MEASURE_COLUMN.items()}
-    ).withColumn("bad_texts", C.unreadable_percent_texts(cells))
+    )
 
 
 NARROW_COLUMNS = [
     "path", "row_idx", "width", "b_text", "crop_label", "season", "crop", "state_code",
     "is_total_label", "right_date", "row_class", "marker_activity", "header_five",
-    *[f"raw_{m}" for m in MEASURE_COLUMN], "bad_texts",
+    *[f"raw_{m}" for m in MEASURE_COLUMN],
 ]
 
 
-def classified_table(rows: DataFrame, lookups: Lookups) -> DataFrame:
+def classified_table(rows: DataFrame, lookups: Lookups, rejected_texts: bool = False) -> DataFrame:
     """Classified rows without their cell arrays, written once to the work folder.
 
-    Everything the row rules, measures and rejection report need is derived from the cells
-    here, so the (wide) cells are read and parsed a single time however many branches use
-    the result.
+    Everything the row rules and measures need is derived from the cells here (and, with
+    ``rejected_texts``, the unreadable percentage texts of columns C to G), so the wide cells
+    are read and parsed a single time however many branches use the result.
     """
-    return materialize(classify_rows(rows, lookups).select(*NARROW_COLUMNS), "classified_rows")
+    df = classify_rows(rows, lookups)
+    cols = list(NARROW_COLUMNS)
+    if rejected_texts:
+        df = df.withColumn("bad_texts", C.unreadable_percent_texts(F.col("cells")))
+        cols.append("bad_texts")
+    return materialize(df.select(*cols), "classified_rows")
 
 
 def with_context(
@@ -436,7 +441,7 @@ def rejected_values(
 ) -> DataFrame:
     """What the parse could not use, with counts: unknown crop headers, unknown row labels in
     data context (notes excepted) and unreadable percentage texts."""
-    classified = classified_table(rows, lookups)
+    classified = classified_table(rows, lookups, rejected_texts=True)
     crops = classified.filter(F.col("row_class") == "unknown_header").select(
         F.lit("crop").alias("kind"), F.col("crop_label").alias("value")
     )

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cropspark.operators import links as lk
+from cropspark.session import materialize
 from cropspark.sources.html import extract_links as html_anchors
 from cropspark.sources.tables import read_table
 
@@ -18,6 +19,12 @@ def anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return html_anchors(pages(spark, tables_dir))
 
 
+def stored_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Anchors written once to the work folder, for jobs that use them in several branches
+    (so each page's HTML is parsed a single time)."""
+    return materialize(anchors(spark, tables_dir), "anchors")
+
+
 def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anchors(spark, tables_dir)
 
@@ -44,11 +51,12 @@ def link_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listing_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lk.listing_cutoff(pages(spark, tables_dir), report_links(spark, tables_dir))
+    links = lk.with_download_urls(lk.filter_report_links(stored_anchors(spark, tables_dir)))
+    return lk.listing_cutoff(pages(spark, tables_dir), links)
 
 
 def discover_report_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lk.discover_report_links(pages(spark, tables_dir), anchors(spark, tables_dir))
+    return lk.discover_report_links(pages(spark, tables_dir), stored_anchors(spark, tables_dir))
 
 
 def landing_path(spark: SparkSession, tables_dir: str) -> DataFrame:
