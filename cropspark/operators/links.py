@@ -62,8 +62,8 @@ def first_seen_links(links: DataFrame) -> DataFrame:
 
 
 def listing_cutoff(pages: DataFrame, links: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """Pages a crawl would use per listing: those before the first page that failed (NULL
-    html or not stored), added no new report URL, or is page ``max_pages`` or later.
+    """Pages a crawl would use per listing: those before the first page (in page order) that
+    failed (NULL html), added no new report URL, or is page ``max_pages`` or later.
 
     ``links`` are report links with ``url``.  A URL counts as new on the first page it
     appears on.
@@ -77,14 +77,7 @@ def listing_cutoff(pages: DataFrame, links: DataFrame, max_pages: int = MAX_PAGE
     stops = scored.filter(
         F.col("_failed") | (F.col("new_links") == 0) | (F.col("page_no") >= max_pages)
     ).select("listing_id", "page_no")
-    # A page number missing from the store stops the crawl too: the page after a gap names it.
-    present = p.select("listing_id", "page_no")
-    gaps = (
-        present.filter(F.col("page_no") > 0)
-        .select("listing_id", (F.col("page_no") - 1).alias("page_no"))
-        .join(present, ["listing_id", "page_no"], "left_anti")
-    )
-    stop_at = stops.unionByName(gaps).groupBy("listing_id").agg(F.min("page_no").alias("_stop"))
+    stop_at = stops.groupBy("listing_id").agg(F.min("page_no").alias("_stop"))
     return (
         scored.join(stop_at, "listing_id", "left")
         .filter(F.col("_stop").isNull() | (F.col("page_no") < F.col("_stop")))

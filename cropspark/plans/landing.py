@@ -104,12 +104,25 @@ def parse_status(decoded: DataFrame, lookups: Lookups) -> DataFrame:
     )
 
 
-def backfill_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landing workbooks and yearly archives to the published dataset (Parquet and CSV)."""
+def backfill_dataset(spark: SparkSession, tables_dir: str, years: list[int] | None = None) -> DataFrame:
+    """Landing workbooks and yearly archives to the published dataset (Parquet and CSV).
+
+    With ``years``, only those year folders are read and records are taken in the order the
+    years were requested (then path, then row), so for a key present in several requested
+    years the earliest-requested year wins.  Without, every workbook is read in path order.
+    """
+    from cropspark.operators.dataset import input_order
     from cropspark.plans.jobs import publish
 
     lookups = Lookups(*read_vocab(spark, tables_dir))
     books = ld.landing_workbooks(files(spark, tables_dir), archives=True)
+    order = input_order("path", "row_idx")
+    if years:
+        requested = F.array(*[F.lit(f"{int(y):04d}") for y in dict.fromkeys(years)])
+        rank = F.array_position(requested, F.split(F.col("path"), "/")[0])
+        # Filtered before decoding: other years' files are never opened.
+        books = books.filter((rank > 0) & (F.instr("path", "/") > 0))
+        order = F.struct(rank.alias("rank"), input_order("path", "row_idx").alias("pos"))
     decoded = decode_workbooks(books).checkpoint()
     records = parse_reports(workbook_rows(decoded), lookups)
-    return publish(records, new_work_dir(spark, "backfill_dataset")).dataset
+    return publish(records, new_work_dir(spark, "backfill_dataset"), order=order).dataset

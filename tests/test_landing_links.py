@@ -70,19 +70,20 @@ def test_listing_cutoff_and_discovery(spark):
             (1, 2, '<a href="/s/2025/plantio-e-colheita-1">Again</a>'),
             (1, 3, '<a href="/s/2025/plantio-e-colheita-9">Late</a>'),
             (2, 0, None),
-            (3, 1, '<a href="/p/plantio-e-colheita-3">gap before me</a>'),
+            (3, 1, '<a href="/p/plantio-e-colheita-3">page 0 not stored</a>'),
         ],
         "listing_id long, page_no int, html string",
     )
     anchors = extract_links(pages)
     links = lk.with_download_urls(lk.filter_report_links(anchors))
     cut = {(r.listing_id, r.page_no): r.new_links for r in lk.listing_cutoff(pages, links).collect()}
-    assert cut == {(1, 0): 2, (1, 1): 1}
+    assert cut == {(1, 0): 2, (1, 1): 1, (3, 1): 1}
     found = lk.discover_report_links(pages, anchors).collect()
     assert sorted((r.page_no, r.link_pos, r.url, r.title, r.year) for r in found) == [
         (0, 0, "https://www.gov.br/s/2025/plantio-e-colheita-1/@@download/file", "Semana 01/01", 2025),
         (0, 2, "http://h/a/Plantio-e-Colheita-2026/@@download/file", "file", 2026),
         (1, 0, "http://h/a/plantio-e-colheita/@@download", "x", 2030),
+        (1, 0, "https://www.gov.br/p/plantio-e-colheita-3/@@download/file", "page 0 not stored", 2030),
     ]
     landed = spark.createDataFrame([("2025/Semana 0101.xlsx",)], "path string")
     pend = {r.url: (r.path, r.pending) for r in lk.pending_downloads(spark.createDataFrame(found), landed).collect()}
@@ -132,3 +133,34 @@ def test_dedup_first_ignores_arrival_order_and_is_idempotent(spark, small_dir):
     twice = ds.dedup_first(once)
     key = sorted(map(tuple, once.collect()))
     assert key == sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_republished_file_groups_match_union_find(spark, small_dir):
+    import pyarrow.parquet as pq
+
+    rows = pq.read_table(os.path.join(small_dir, "progress_history.parquet")).to_pylist()
+    parent: dict[str, str] = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_key: dict[tuple, set] = {}
+    for r in rows:
+        by_key.setdefault(tuple(r[k] for k in ds.KEY), set()).add(r["source_path"])
+    linked = set()
+    for paths in by_key.values():
+        ps = sorted(paths)
+        for p in ps[1:]:
+            parent[find(p)] = find(ps[0])
+        if len(ps) > 1:
+            linked.update(ps)
+    groups: dict[str, list] = {}
+    for p in linked:
+        groups.setdefault(find(p), []).append(p)
+    want = {p: (min(g), len(g)) for g in groups.values() for p in g}
+    got = {r.source_path: (r.group_path, r.n_files) for r in ds.republished_file_groups(
+        spark.read.parquet(os.path.join(small_dir, "progress_history.parquet"))).collect()}
+    assert got == want

@@ -82,3 +82,36 @@ def test_golden_workbook_bytes_parse_like_rows(spark, vocab):
         for r in out
     ]
     assert got == GOLDEN_RECORDS
+
+
+def test_backfill_year_order_decides_duplicates(spark, vocab, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from cropspark.plans.landing import backfill_dataset
+
+    def sheet(value):
+        grid = [row[:] for row in GOLDEN[:10]]
+        grid[6] = [None, "Mato Grosso", 0.9, 0.95, value, 0.98]
+        return workbook_bytes([grid])
+
+    ts = dt.datetime(2025, 1, 1)
+    files = [("2024/late.xlsx", sheet(0.4)), ("2025/early.xlsx", sheet(0.7))]
+    pq.write_table(
+        pa.table(
+            {
+                "path": [p for p, _ in files],
+                "modified_at": [ts] * 2,
+                "length": [len(c) for _, c in files],
+                "content": [c for _, c in files],
+            }
+        ),
+        tmp_path / "landing_files.parquet",
+    )
+    for name, df in zip(("crop_names", "state_names"), vocab):
+        df.toPandas().to_parquet(tmp_path / f"{name}.parquet")
+    out = backfill_dataset(spark, str(tmp_path), years=[2025, 2024])
+    mt = [r for r in out.collect() if r.state_code == "MT"]
+    assert len(mt) == 1 and mt[0].progress_pct == 0.7 and mt[0].source_file == "early.xlsx"
+    default = [r for r in backfill_dataset(spark, str(tmp_path)).collect() if r.state_code == "MT"]
+    assert default[0].source_file == "late.xlsx"
