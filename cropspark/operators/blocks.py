@@ -18,14 +18,7 @@ from pyspark.sql import functions as F
 from cropspark.functions import cells as C
 from cropspark.functions.text import collapse_ws, fold_key, strip_ws
 from cropspark.operators.carry import DEFAULT_BLOCK_ROWS, Carry, carry_forward
-from cropspark.operators.vocab import (
-    Lookups,
-    activity_of,
-    bounded_broadcast,
-    with_crop,
-    with_state_code,
-    with_state_name,
-)
+from cropspark.operators.vocab import Lookups, activity_of, with_crop, with_state_code, with_state_name
 from cropspark.session import materialize
 
 ROW_CLASSES = (
@@ -80,26 +73,6 @@ def with_block_header(rows: DataFrame) -> DataFrame:
     ).withColumn("season", F.when(hit, strip_ws(F.regexp_extract(ft, C.CROP_HEADER_RE, 2))))
 
 
-def label_dictionary(labels: DataFrame, lookups: Lookups) -> DataFrame:
-    """What each distinct column B label means to the row rules.
-
-    ``(b_text, state_code, is_total_label, is_activity, is_table_header, marker_activity)``.
-    Labels repeat heavily (a few hundred spellings across many thousands of rows), so the
-    pattern tests and the three state lookups run once per distinct label.
-    """
-    b = F.col("b_text")
-    df = with_state_code(labels.select("b_text").filter(b.isNotNull()).distinct(), "b_text", lookups)
-    is_activity = b.rlike(C.ACTIVITY_RE)
-    return df.select(
-        "b_text",
-        "state_code",
-        b.rlike(C.TOTAL_RE).alias("is_total_label"),
-        is_activity.alias("is_activity"),
-        b.rlike(C.TABLE_HEADER_RE).alias("is_table_header"),
-        F.when(is_activity, activity_of(b)).alias("marker_activity"),
-    )
-
-
 def classify_rows(rows: DataFrame, lookups: Lookups) -> DataFrame:
     """Tag each row by its own shape; adds the label, lookup and date columns the rules use.
 
@@ -107,22 +80,19 @@ def classify_rows(rows: DataFrame, lookups: Lookups) -> DataFrame:
     ``state_code`` (resolved ``b_text``), ``is_total_label``, ``right_date``, ``row_class``
     (the first of ``ROW_CLASSES`` that applies), ``marker_activity``, ``header_five``, the
     raw measure values ``raw_*``.
-
-    Column B labels are resolved through a dictionary of the distinct labels, written once
-    and broadcast when its size is proven small (else joined by shuffle).
     """
-    labelled = with_block_header(with_row_labels(rows))
-    dictionary = materialize(label_dictionary(labelled, lookups), "label_dictionary")
-    df = labelled.join(bounded_broadcast(dictionary), "b_text", "left")
+    df = with_block_header(with_row_labels(rows))
     df = with_crop(df, "crop_label", lookups, out="crop")
+    df = with_state_code(df, "b_text", lookups, out="state_code")
+    b = F.col("b_text")
     cells = F.col("cells")
-    df = df.withColumn("is_total_label", F.coalesce(F.col("is_total_label"), F.lit(False)))
+    df = df.withColumn("is_total_label", F.coalesce(b.rlike(C.TOTAL_RE), F.lit(False)))
     df = df.withColumn("right_date", C.right_date(cells))
     row_class = (
         F.when(F.col("crop_label").isNotNull() & F.col("crop").isNotNull(), "crop_header")
         .when(F.col("crop_label").isNotNull(), "unknown_header")
-        .when(F.coalesce(F.col("is_activity"), F.lit(False)), "activity")
-        .when(F.coalesce(F.col("is_table_header"), F.lit(False)), "table_header")
+        .when(b.rlike(C.ACTIVITY_RE), "activity")
+        .when(b.rlike(C.TABLE_HEADER_RE), "table_header")
         .when(C.year_label_count(cells) >= 2, "year_labels")
         .when(F.col("right_date").isNotNull(), "date_row")
         .when(F.col("is_total_label"), "total")
@@ -130,10 +100,10 @@ def classify_rows(rows: DataFrame, lookups: Lookups) -> DataFrame:
         .when(C.is_blank_row(cells), "blank")
         .otherwise("other")
     )
-    df = df.withColumn("row_class", row_class).drop("is_activity", "is_table_header")
+    df = df.withColumn("row_class", row_class)
     cls = F.col("row_class")
     df = df.withColumn(
-        "marker_activity", F.when(cls == "activity", F.col("marker_activity"))
+        "marker_activity", F.when(cls == "activity", activity_of(b))
     ).withColumn("header_five", F.when(cls == "table_header", C.five_year_layout(cells)))
     return df.withColumns(
         {f"raw_{m}": C.cell_percent(C.cell_at(cells, i)) for m, i in MEASURE_COLUMN.items()}

@@ -158,10 +158,11 @@ def with_crop(df: DataFrame, label_col: str, lookups: Lookups, out: str = "crop"
     case must equal a vocabulary label's.
     """
     key = collapse_ws(F.col(label_col))
+    folded_key = F.when(F.col("_crop_exact").isNull(), fold_key(F.col("_ck_key")))
     return (
         df.withColumn("_ck_key", key)
         .join(lookups.crop_exact, F.col("_ck_key") == F.col("_ck_exact"), "left")
-        .join(lookups.crop_folded, fold_key(F.col("_ck_key")) == F.col("_ck_fold"), "left")
+        .join(lookups.crop_folded, folded_key == F.col("_ck_fold"), "left")
         .withColumn(out, F.coalesce("_crop_exact", "_crop_fold"))
         .drop("_ck_key", "_ck_exact", "_crop_exact", "_ck_fold", "_crop_fold")
     )
@@ -183,10 +184,14 @@ def with_state_code(df: DataFrame, label_col: str, lookups: Lookups, out: str =
     combined, so ``'MATO  GROSSO'`` stays unresolved.
     """
     label = F.col(label_col)
+    # Each looser key is only computed for labels the stricter lookups missed, so the regex
+    # and folding work is limited to the few unusual spellings.
+    collapsed_key = F.when(F.col("_sc_exact").isNull(), collapse_ws(label))
+    folded_key = F.when(F.col("_sc_exact").isNull() & F.col("_sc_coll").isNull(), fold_key(label))
     return (
         df.join(lookups.state_exact, label == F.col("_sl_label"), "left")
-        .join(lookups.state_collapsed, collapse_ws(label) == F.col("_sl_label2"), "left")
-        .join(lookups.state_folded, fold_key(label) == F.col("_sl_fold"), "left")
+        .join(lookups.state_collapsed, collapsed_key == F.col("_sl_label2"), "left")
+        .join(lookups.state_folded, folded_key == F.col("_sl_fold"), "left")
         .withColumn(out, F.coalesce("_sc_exact", "_sc_coll", "_sc_fold"))
         .drop("_sl_label", "_sc_exact", "_sl_label2", "_sc_coll", "_sl_fold", "_sc_fold")
     )
