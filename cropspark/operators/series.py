@@ -373,3 +373,60 @@ def forecast_completion_week(
         "actual_done_date",
         F.datediff(predicted, F.col("actual_done_date")).alias("error_days"),
     )
+
+
+# --- consistency checks added for data maintenance ------------------------------------------
+
+NAME_DATE_RE = r"(\d{4}-\d{2}-\d{2})"
+
+
+def workbook_dates_check(history: DataFrame) -> DataFrame:
+    """Per source workbook: its report dates against the date written in its file name.
+
+    ``name_date`` is the first ``yyyy-mm-dd`` in the file name (NULL when there is none or it
+    is not a valid date); ``days_off`` is the latest report date minus ``name_date``;
+    ``folder_year`` is the first path segment when it is a four-digit year, and
+    ``folder_lag_years`` how far it lies after the year of the latest report (a workbook filed
+    in the following year's folder gives 1).
+    """
+    name = F.substring_index(F.col("source_path"), "/", -1)
+    found = F.regexp_extract(name, NAME_DATE_RE, 1)
+    per_file = history.groupBy("source_path").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.min("report_date").alias("first_report_date"),
+        F.max("report_date").alias("last_report_date"),
+    )
+    name_date = F.when(found != "", F.try_to_date(found, "yyyy-MM-dd"))
+    first = F.split(F.col("source_path"), "/")[0]
+    folder_year = F.when(
+        (F.instr(F.col("source_path"), "/") > 0) & first.rlike("^[0-9]{4}$"), first.cast("int")
+    )
+    return per_file.withColumn("name_date", name_date).select(
+        "source_path",
+        "n_records",
+        "first_report_date",
+        "last_report_date",
+        "name_date",
+        F.datediff("last_report_date", "name_date").alias("days_off"),
+        folder_year.alias("folder_year"),
+        (folder_year - F.year("last_report_date")).alias("folder_lag_years"),
+    )
+
+
+def year_ago_consistency(records: DataFrame, tolerance: float = 0.0005) -> DataFrame:
+    """Records whose published prior-year figure disagrees with the progress the same crop,
+    activity and state published 52 weeks earlier (any season; the latest season label when
+    several were published that day)."""
+    ago = (
+        records.groupBy("crop", "activity", "state", "report_date")
+        .agg(F.max_by("progress_pct", "crop_season").alias("year_ago_progress"))
+        .withColumn("report_date", F.date_add("report_date", 364))
+    )
+    df = records.join(ago, ["crop", "activity", "state", "report_date"]).filter(
+        F.col("prev_year_pct").isNotNull() & F.col("year_ago_progress").isNotNull()
+    )
+    diff = F.col("prev_year_pct") - F.col("year_ago_progress")
+    return df.filter(F.abs(diff) > tolerance).select(
+        "report_date", "crop", "crop_season", "activity", "state", "prev_year_pct", "year_ago_progress",
+        diff.alias("diff"),
+    )

@@ -484,3 +484,42 @@ def fit_progress_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_completion_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sr.forecast_completion_week(published(spark, tables_dir))
+
+
+def workbook_dates_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sr.workbook_dates_check(history(spark, tables_dir))
+
+
+WORKBOOK_DATES_CHECK_SQL = """
+WITH f AS (SELECT source_path, count(*) AS n_records, min(report_date) AS first_report_date,
+                  max(report_date) AS last_report_date,
+                  regexp_extract(regexp_extract(source_path, '[^/]*$'), '(\\d{4}-\\d{2}-\\d{2})', 1) AS found
+           FROM progress_history GROUP BY source_path)
+SELECT source_path, n_records, first_report_date, last_report_date,
+       CASE WHEN found <> '' THEN try_strptime(found, '%Y-%m-%d')::DATE END AS name_date,
+       datediff('day', CASE WHEN found <> '' THEN try_strptime(found, '%Y-%m-%d')::DATE END, last_report_date) AS days_off,
+       CASE WHEN strpos(source_path, '/') > 0 AND regexp_full_match(split_part(source_path, '/', 1), '[0-9]{4}')
+            THEN CAST(split_part(source_path, '/', 1) AS INTEGER) END AS folder_year,
+       CASE WHEN strpos(source_path, '/') > 0 AND regexp_full_match(split_part(source_path, '/', 1), '[0-9]{4}')
+            THEN CAST(split_part(source_path, '/', 1) AS INTEGER) - year(last_report_date) END AS folder_lag_years
+FROM f
+"""
+
+
+def year_ago_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sr.year_ago_consistency(published(spark, tables_dir))
+
+
+YEAR_AGO_CONSISTENCY_SQL = (
+    PUBLISHED_SQL
+    + """
+, ago AS (SELECT crop, activity, state, report_date + 364 AS report_date,
+                 arg_max(progress_pct, crop_season) AS year_ago_progress
+          FROM published GROUP BY crop, activity, state, report_date)
+SELECT p.report_date, p.crop, p.crop_season, p.activity, p.state, p.prev_year_pct, a.year_ago_progress,
+       p.prev_year_pct - a.year_ago_progress AS diff
+FROM published p JOIN ago a USING (crop, activity, state, report_date)
+WHERE p.prev_year_pct IS NOT NULL AND a.year_ago_progress IS NOT NULL
+  AND abs(p.prev_year_pct - a.year_ago_progress) > 0.0005
+"""
+)
