@@ -18,7 +18,6 @@ BASE_URL = "https://www.gov.br"
 FALLBACK_YEAR = 2030
 MAX_PAGES = 50
 TITLE_CHARS = 80
-LISTING_KEY = ["listing_id", "page_no", "link_pos"]
 
 
 def filter_report_links(anchors: DataFrame, pattern: str = REPORT_PATTERN) -> DataFrame:

@@ -88,11 +88,6 @@ def default_state_names(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "label string, state_code string, is_canonical boolean")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for a lookup side, only when it is proven to hold at most ``max_rows``."""
-    return F.broadcast(df) if is_bounded(df, max_rows) else df
-
-
 def is_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """True when ``df`` holds at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
     return df.limit(max_rows + 1).count() <= max_rows

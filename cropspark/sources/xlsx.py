@@ -398,6 +398,3 @@ def workbook_rows(decoded: DataFrame) -> DataFrame:
     """Decoded rows of readable workbooks: ``(path, row_idx, width, cells)``."""
     return decoded.filter(F.col("error").isNull()).select("path", "row_idx", "width", "cells")
 
-
-def decode_errors(decoded: DataFrame) -> DataFrame:
-    return decoded.filter(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))
