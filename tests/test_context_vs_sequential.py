@@ -1,0 +1,48 @@
+"""Row classes and each context step equal a plain sequential walk of every workbook."""
+
+from __future__ import annotations
+
+import os
+from collections import defaultdict
+
+import pyarrow.parquet as pq
+import pytest
+
+from cropspark.operators import blocks as bk
+from cropspark.operators.vocab import Lookups
+from tests.sequential_parser import Vocab, row_context
+
+
+def _expected(tables_dir):
+    crops = pq.read_table(os.path.join(tables_dir, "crop_names.parquet")).to_pylist()
+    states = pq.read_table(os.path.join(tables_dir, "state_names.parquet")).to_pylist()
+    vocab = Vocab({r["label"]: r["crop"] for r in crops}, [(r["label"], r["state_code"], r["is_canonical"]) for r in states])
+    by_path = defaultdict(list)
+    for r in pq.read_table(os.path.join(tables_dir, "sheet_rows.parquet")).to_pylist():
+        by_path[r["path"]].append((r["row_idx"], r["width"], [(c["s"], c["n"], c["d"]) for c in r["cells"]]))
+    return {(p, i): rec for p, rows in by_path.items() for i, rec in row_context(rows, vocab).items()}
+
+
+@pytest.mark.parametrize("which", ["odd", "sf0.001"])
+def test_context_steps_match_sequential(spark, data_root, which):
+    tables_dir = os.path.join(data_root, which)
+    rows = spark.read.parquet(os.path.join(tables_dir, "sheet_rows.parquet"))
+    lookups = Lookups(
+        spark.read.parquet(os.path.join(tables_dir, "crop_names.parquet")),
+        spark.read.parquet(os.path.join(tables_dir, "state_names.parquet")),
+    )
+    want = _expected(tables_dir)
+    classes = {(r.path, r.row_idx): r.row_class for r in bk.classify_rows(rows, lookups).select("path", "row_idx", "row_class").collect()}
+    assert classes == {k: v["row_class"] for k, v in want.items()}
+    views = bk.context_views(bk.context(rows, lookups, block_rows=5))
+    got = {
+        "fill_crop": {(r.path, r.row_idx): (r.crop, r.crop_season) for r in views["fill_crop"].collect()},
+        "fill_activity": {(r.path, r.row_idx): (r.activity, r.section_id) for r in views["fill_activity"].collect()},
+        "fill_layout": {(r.path, r.row_idx): r.five_year for r in views["fill_layout"].collect()},
+        "bind_dates": {(r.path, r.row_idx): r.report_date for r in views["bind_dates"].collect()},
+    }
+    kept = bk.keep_data_rows(bk.context(rows, lookups))
+    got["keep_data_rows"] = {(r.path, r.row_idx): (r.is_total, r.state_code) for r in kept.collect()}
+    for step, values in got.items():
+        expected = {k: v[step] for k, v in want.items() if step in v}
+        assert values == expected, step
