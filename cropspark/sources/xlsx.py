@@ -297,7 +297,11 @@ class _Workbook:
 
 
 def decode(path: str, data: bytes) -> Iterator[tuple]:
-    """Rows ``(path, row_idx, width, cells, error)`` of one workbook."""
+    """Rows ``(path, row_idx, width, cells, error)`` of one workbook.
+
+    Rows run to the declared last row; without a declaration, to the last row holding a cell
+    (trailing rows without cells are dropped).
+    """
     try:
         wb = _Workbook(data)
         width, rows, declared = wb.rows()
@@ -306,11 +310,11 @@ def decode(path: str, data: bytes) -> Iterator[tuple]:
         for row_no, cells in rows:
             if declared is not None and row_no > declared:
                 break
+            if row_no < next_row or (declared is None and not cells):
+                continue
             while next_row < row_no:
                 yield (path, next_row, width, [blank] * width, None)
                 next_row += 1
-            if row_no < next_row:
-                continue
             yield (path, row_no, width, [cells.get(i, blank) for i in range(1, width + 1)], None)
             next_row = row_no + 1
         if declared is not None:

@@ -115,3 +115,9 @@ def test_backfill_year_order_decides_duplicates(spark, vocab, tmp_path):
     assert len(mt) == 1 and mt[0].progress_pct == 0.7 and mt[0].source_file == "early.xlsx"
     default = [r for r in backfill_dataset(spark, str(tmp_path)).collect() if r.state_code == "MT"]
     assert default[0].source_file == "late.xlsx"
+
+
+def test_trailing_rows_without_cells_are_not_rows():
+    data = workbook_bytes([[["a"], [], [None, "b"], [], []]], dimension=False)
+    rows = list(decode("d.xlsx", data))
+    assert [r[1] for r in rows] == [1, 2, 3]
