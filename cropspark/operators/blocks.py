@@ -453,3 +453,18 @@ def keep_data_rows(ctx: DataFrame) -> DataFrame:
 def map_measures(ctx: DataFrame) -> DataFrame:
     return with_measures(kept_rows(ctx)).select("path", "row_idx", *MEASURES)
 
+
+
+def label_drift_report(ctx: DataFrame) -> DataFrame:
+    """Per column B spelling met in data context (below an accepted date row): how it
+    resolves, the first and last report date it appears under, and how often and in how
+    many workbooks, to see when bulletins changed their labels."""
+    bound = bound_rows(ctx).filter(F.col("b_text").isNotNull())
+    return bound.groupBy(F.col("b_text").alias("label")).agg(
+        F.first("state_code", ignorenulls=True).alias("state_code"),
+        F.bool_or("is_total_label").alias("is_total_label"),
+        F.min("report_date").alias("first_date"),
+        F.max("report_date").alias("last_date"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("path").alias("n_paths"),
+    )

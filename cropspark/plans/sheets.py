@@ -126,3 +126,7 @@ def parse_only_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = bk.parse_reports(rows(spark, tables_dir), lookups(spark, tables_dir))
     return publish(records, new_work_dir(spark, "parse_only_dataset")).dataset
 
+
+
+def label_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bk.label_drift_report(context(spark, tables_dir))

@@ -46,3 +46,30 @@ def test_context_steps_match_sequential(spark, data_root, which):
     for step, values in got.items():
         expected = {k: v[step] for k, v in want.items() if step in v}
         assert values == expected, step
+
+
+def test_label_drift_matches_sequential(spark, data_root):
+    tables_dir = os.path.join(data_root, "odd")
+    rows = spark.read.parquet(os.path.join(tables_dir, "sheet_rows.parquet"))
+    lookups = Lookups(
+        spark.read.parquet(os.path.join(tables_dir, "crop_names.parquet")),
+        spark.read.parquet(os.path.join(tables_dir, "state_names.parquet")),
+    )
+    want_rows = _expected(tables_dir)
+    labels = {}
+    for r in pq.read_table(os.path.join(tables_dir, "sheet_rows.parquet")).to_pylist():
+        s = r["cells"][1]["s"] if len(r["cells"]) > 1 else None
+        labels[(r["path"], r["row_idx"])] = s.strip() if s is not None and s.strip() else None
+    want = defaultdict(list)
+    for key, rec in want_rows.items():
+        if "bind_dates" in rec and labels[key] is not None:
+            want[labels[key]].append((rec["bind_dates"], key[0]))
+    expected = {
+        label: (min(d for d, _ in v), max(d for d, _ in v), len(v), len({p for _, p in v}))
+        for label, v in want.items()
+    }
+    got = {
+        r.label: (r.first_date, r.last_date, r.n_rows, r.n_paths)
+        for r in bk.label_drift_report(bk.context(rows, lookups)).collect()
+    }
+    assert got == expected
