@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cropspark.operators import blocks as bk
 from cropspark.operators.carry import DEFAULT_BLOCK_ROWS
 from cropspark.operators.vocab import Lookups, with_state_name
+from cropspark.functions.text import WS_CHARS
 from cropspark.sources.tables import read_table, read_vocab
 
 
@@ -130,3 +131,27 @@ def parse_only_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bk.label_drift_report(context(spark, tables_dir))
+
+
+# Python's white-space characters, as a DuckDB string expression.
+_WS_SQL = "||".join(f"chr({ord(c)})" for c in WS_CHARS)
+
+CELL_DATES_SQL = """
+WITH d AS (SELECT path, row_idx, list_filter(cells[3:], lambda x: x.d IS NOT NULL) AS ds FROM sheet_rows)
+SELECT path, row_idx, ds[-1].d AS right_date, list_max(list_transform(ds, lambda x: x.d)) AS latest_date,
+       CAST(len(ds) AS INTEGER) AS n_dates
+FROM d WHERE len(ds) > 0
+"""
+
+REPORTING_WEEK_SQL = """
+WITH d AS (SELECT path, row_idx, list_filter(cells[3:], lambda x: x.d IS NOT NULL) AS ds FROM sheet_rows)
+SELECT path, row_idx, ds[-1].d AS report_date, CAST(ds[-1].d - 6 AS DATE) AS week_start, ds[-1].d AS week_end
+FROM d WHERE len(ds) > 0
+"""
+
+ROW_LABELS_SQL = f"""
+SELECT path, row_idx,
+  trim(list_filter(cells, lambda x: trim(x.s, {_WS_SQL}) <> '')[1].s, {_WS_SQL}) AS first_text,
+  nullif(trim(cells[2].s, {_WS_SQL}), '') AS b_text
+FROM sheet_rows
+"""
