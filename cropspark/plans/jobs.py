@@ -6,13 +6,13 @@ import logging
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropspark.operators import dataset as ds
 from cropspark.operators.blocks import RECORD_COLUMNS
+from cropspark.session import materialize
 from cropspark.sources.sinks import RECORD_SCHEMA, read_csv, write_csv, write_parquet
 
 log = logging.getLogger(__name__)
@@ -36,12 +36,12 @@ def publish(records: DataFrame, out_dir: str, order: Column | None = None) -> Pu
     under ``out_dir`` (nothing when there are no records) and summarize.
 
     ``records`` carry ``path`` and ``row_idx`` lineage; ``order`` defaults to path segments
-    then row number.  The de-duplicated records are persisted once and feed both sinks, the
-    summaries and the returned DataFrame.
+    then row number.  The de-duplicated records are written once to the work folder and feed
+    both sinks, the summaries and the returned DataFrame.
     """
     order = ds.input_order("path", "row_idx") if order is None else order
     records = records.withColumn("_order", order)
-    first = ds.dedup_first(records, order=F.col("_order")).persist(StorageLevel.MEMORY_AND_DISK)
+    first = materialize(ds.dedup_first(records, order=F.col("_order")), "deduplicated_records")
     dataset = first.orderBy(*ds.SORT_KEY, "_order").select(*RECORD_COLUMNS)
     parquet_path = os.path.join(out_dir, "records.parquet")
     csv_path = os.path.join(out_dir, "records.csv")
