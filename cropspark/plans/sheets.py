@@ -134,7 +134,7 @@ def label_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Python's white-space characters, as a DuckDB string expression.
-_WS_SQL = "||".join(f"chr({ord(c)})" for c in WS_CHARS)
+_WS_CHARS_EXPR = "||".join(f"chr({ord(c)})" for c in WS_CHARS)
 
 CELL_DATES_SQL = """
 WITH d AS (SELECT path, row_idx, list_filter(cells[3:], lambda x: x.d IS NOT NULL) AS ds FROM sheet_rows)
@@ -151,7 +151,7 @@ FROM d WHERE len(ds) > 0
 
 ROW_LABELS_SQL = f"""
 SELECT path, row_idx,
-  trim(list_filter(cells, lambda x: trim(x.s, {_WS_SQL}) <> '')[1].s, {_WS_SQL}) AS first_text,
-  nullif(trim(cells[2].s, {_WS_SQL}), '') AS b_text
+  trim(list_filter(cells, lambda x: trim(x.s, {_WS_CHARS_EXPR}) <> '')[1].s, {_WS_CHARS_EXPR}) AS first_text,
+  nullif(trim(cells[2].s, {_WS_CHARS_EXPR}), '') AS b_text
 FROM sheet_rows
 """
