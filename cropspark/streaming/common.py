@@ -106,3 +106,50 @@ def write_part(df: DataFrame, root: str, batch_id: int) -> None:
 def read_table_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     df = read_or_empty(spark, path, schema)
     return df.drop(BUCKET) if BUCKET in df.columns else df
+
+
+def replace_keys(table: str, touched: DataFrame, fresh: DataFrame, key: list[str], n_buckets: int = DEFAULT_BUCKETS) -> None:
+    """In keyed ``table``, replace every row whose ``key`` is in ``touched`` by the rows of
+    ``fresh`` (results recomputed for exactly those keys).
+
+    Only the touched buckets are rewritten.  Each touched bucket also gets one marker row
+    (all columns NULL but the bucket), so a bucket whose results all disappeared is still
+    rewritten; ``read_keyed`` drops the markers.
+    """
+    spark = fresh.sparkSession
+    touched = with_bucket(touched.select(*key).distinct(), key, n_buckets)
+    buckets = touched.select(BUCKET).distinct()
+    fresh = with_bucket(fresh, key, n_buckets)
+    current = read_or_empty(spark, table, fresh.schema).select(*fresh.columns)
+    # At most n_buckets rows, so broadcasting the touched-bucket list is bounded.
+    kept = current.join(F.broadcast(buckets), BUCKET, "left_semi").join(touched, [*key, BUCKET], "left_anti")
+    markers = buckets.select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in fresh.schema.fields if f.name != BUCKET], BUCKET
+    )
+    rewrite_buckets(table, kept.filter(F.col(key[0]).isNotNull()).unionByName(fresh).unionByName(markers))
+
+
+def read_keyed(spark: SparkSession, path: str, schema, key: list[str]) -> DataFrame:
+    """A table kept by ``replace_keys``, without its marker rows and bucket column."""
+    return read_table_or_empty(spark, path, schema).filter(F.col(key[0]).isNotNull())
+
+
+def append_part(df: DataFrame, root: str, batch_id: int, key: list[str], n_buckets: int = DEFAULT_BUCKETS) -> None:
+    """Store a micro-batch's input rows under its batch id, partitioned by key bucket (a
+    replay overwrites the same part)."""
+    with_bucket(df, key, n_buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(
+        os.path.join(root, f"batch_id={batch_id}")
+    )
+
+
+def stored_for_keys(spark: SparkSession, root: str, touched: DataFrame, key: list[str], n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """All stored input rows (from every batch so far) of the ``touched`` keys, reading only
+    their buckets."""
+    touched = with_bucket(touched.select(*key).distinct(), key, n_buckets)
+    buckets = touched.select(BUCKET).distinct()
+    stored = spark.read.parquet(root).drop("batch_id")
+    return (
+        stored.join(F.broadcast(buckets), BUCKET, "left_semi")
+        .join(touched, [*key, BUCKET], "left_semi")
+        .drop(BUCKET)
+    )

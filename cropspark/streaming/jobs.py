@@ -26,15 +26,16 @@ from cropspark.sources.manifest import write_manifest
 from cropspark.sources.tables import read_vocab
 from cropspark.sources.xlsx import decode_workbooks
 from cropspark.streaming.common import (
-    BUCKET,
     DEFAULT_BUCKETS,
+    append_part,
     merge_buckets,
+    read_keyed,
     read_or_empty,
     read_table_or_empty,
-    rewrite_buckets,
+    replace_keys,
     run_available_now,
+    stored_for_keys,
     stream_source,
-    with_bucket,
     write_part,
 )
 
@@ -104,24 +105,29 @@ def parse_rows_stream(
     max_files_per_trigger: int | None = None,
     n_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Parse streamed sheet rows into records.  Rows are kept per workbook; every batch
-    re-parses the workbooks it touched from all their rows so far, so a record is corrected
-    when an earlier row of its workbook arrives late, and never held twice."""
+    """Parse streamed sheet rows into records, carrying each workbook's context across
+    micro-batches.
+
+    Rows are stored append-only, one part per batch, partitioned by a hash bucket of the
+    workbook path.  A batch re-parses only the workbooks it touched (reading their rows from
+    the touched buckets only) and replaces just those workbooks' records, so a record is
+    corrected when an earlier row of its workbook arrives late, and never held twice.
+    """
     work = _dir(spark, work_dir, "stream_parse_rows")
-    rows_table = os.path.join(work, "rows")
+    rows_root = os.path.join(work, "rows")
     records_table = os.path.join(work, "records")
     lookups = Lookups(*read_vocab(spark, tables_dir))
+    rows_schema = "path string, row_idx int, width int, cells array<struct<s:string,n:double,d:date>>"
+    empty_records = parse_reports(spark.createDataFrame([], rows_schema), lookups).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_buckets(rows_table, batch, ["path"], lambda df: df.dropDuplicates(["path", "row_idx"]), n_buckets)
-        touched = with_bucket(batch.select("path").distinct(), ["path"], n_buckets).select(BUCKET).distinct()
-        rows = spark.read.parquet(rows_table).join(F.broadcast(touched), BUCKET, "left_semi")
-        records = parse_reports(rows.drop(BUCKET), lookups)
-        rewrite_buckets(records_table, with_bucket(records, ["path"], n_buckets))
+        append_part(batch.select("path", "row_idx", "width", "cells"), rows_root, batch_id, ["path"], n_buckets)
+        touched = batch.select("path").distinct().checkpoint()
+        rows = stored_for_keys(spark, rows_root, touched, ["path"], n_buckets).dropDuplicates(["path", "row_idx"])
+        replace_keys(records_table, touched, parse_reports(rows, lookups), ["path"], n_buckets)
 
     run_available_now(stream_source(spark, tables_dir, "sheet_rows", max_files_per_trigger), handle, work)
-    empty = parse_reports(spark.createDataFrame([], "path string, row_idx int, width int, cells array<struct<s:string,n:double,d:date>>"), lookups).schema
-    return read_table_or_empty(spark, records_table, empty)
+    return read_keyed(spark, records_table, empty_records, ["path"])
 
 
 def link_discovery_stream(
@@ -131,27 +137,25 @@ def link_discovery_stream(
     max_files_per_trigger: int | None = None,
     n_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Discover report links as listing pages are fetched, in any page order.  Pages are kept
-    per listing and each batch recomputes the listings it touched, since an earlier page
-    arriving late can move the cutoff or the first occurrence."""
+    """Discover report links as listing pages are fetched, in any page order.  Pages are
+    stored append-only per batch and each batch recomputes only the listings it touched,
+    since an earlier page arriving late can move the cutoff or the first occurrence."""
     work = _dir(spark, work_dir, "stream_link_discovery")
-    pages_table = os.path.join(work, "pages")
+    pages_root = os.path.join(work, "pages")
     links_table = os.path.join(work, "links")
+    schema = "listing_id long, page_no int, link_pos int, url string, title string, year int"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pages = batch.select("listing_id", "page_no", "html")
-        merge_buckets(pages_table, pages, ["listing_id"], lambda df: df.dropDuplicates(["listing_id", "page_no"]), n_buckets)
-        touched = with_bucket(pages.select("listing_id").distinct(), ["listing_id"], n_buckets).select(BUCKET).distinct()
-        stored = spark.read.parquet(pages_table).join(F.broadcast(touched), BUCKET, "left_semi").drop(BUCKET)
+        append_part(batch.select("listing_id", "page_no", "html"), pages_root, batch_id, ["listing_id"], n_buckets)
+        touched = batch.select("listing_id").distinct().checkpoint()
+        stored = stored_for_keys(spark, pages_root, touched, ["listing_id"], n_buckets).dropDuplicates(
+            ["listing_id", "page_no"]
+        )
         found = lk.discover_report_links(stored, extract_links(stored))
-        rewrite_buckets(links_table, with_bucket(found, ["listing_id"], n_buckets))
+        replace_keys(links_table, touched, found, ["listing_id"], n_buckets)
 
     run_available_now(stream_source(spark, tables_dir, "listing_pages", max_files_per_trigger), handle, work)
-    return read_table_or_empty(
-        spark,
-        links_table,
-        "listing_id long, page_no int, link_pos int, url string, title string, year int",
-    )
+    return read_keyed(spark, links_table, schema, ["listing_id"])
 
 
 def landing_status_stream(

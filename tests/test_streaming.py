@@ -107,3 +107,18 @@ def test_incremental_update_equals_backfill(spark, small_dir):
     out, root = _run_twice(spark, streams.incremental_update_stream, small_dir, "landing_files")
     want = landing.backfill_dataset(spark, small_dir)
     assert [tuple(r) for r in out.collect()] == [tuple(r) for r in want.collect()]
+
+
+def test_replace_keys_empties_a_bucket_whose_results_vanish(spark):
+    from cropspark.streaming.common import read_keyed, replace_keys
+
+    table = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "t")
+    schema = "k string, v int"
+    def keys(*ks):
+        return spark.createDataFrame([(k,) for k in ks], "k string")
+
+    replace_keys(table, keys("a", "b"), spark.createDataFrame([("a", 1), ("b", 2)], schema), ["k"], 1)
+    replace_keys(table, keys("a"), spark.createDataFrame([], schema), ["k"], 1)
+    assert sorted(map(tuple, read_keyed(spark, table, schema, ["k"]).collect())) == [("b", 2)]
+    replace_keys(table, keys("b"), spark.createDataFrame([], schema), ["k"], 1)
+    assert read_keyed(spark, table, schema, ["k"]).count() == 0
