@@ -514,7 +514,7 @@ YEAR_AGO_CONSISTENCY_SQL = (
     PUBLISHED_SQL
     + """
 , ago AS (SELECT crop, activity, state, report_date + 364 AS report_date,
-                 arg_max(progress_pct, crop_season) AS year_ago_progress
+                 first(progress_pct ORDER BY crop_season DESC) AS year_ago_progress
           FROM published GROUP BY crop, activity, state, report_date)
 SELECT p.report_date, p.crop, p.crop_season, p.activity, p.state, p.prev_year_pct, a.year_ago_progress,
        p.prev_year_pct - a.year_ago_progress AS diff

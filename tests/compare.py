@@ -74,23 +74,42 @@ def duck_rows(con, sql):
     return [dict(zip(cols, row)) for row in res.fetchall()], cols
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
+
+
+def _coarse(row):
+    """Sort key that ignores float noise below 1e-4."""
+    return tuple((v is None, str(round(v, 4)) if isinstance(v, float) else str(v)) for v in row)
+
+
+def _exact_floats(rows, columns, ordered):
+    out = []
+    for r in rows:
+        vals = []
+        for c in columns:
+            v = r[c]
+            vals.append(None if isinstance(v, float) and math.isnan(v) else (v + 0.0 if isinstance(v, float) else _norm(v)))
+        out.append(tuple(vals))
+    return out if ordered else sorted(out, key=_coarse)
+
+
 def compare(df, con, sql, ordered=False):
-    """Return a list of differences (empty when equal)."""
+    """Return a list of differences (empty when equal); floats are compared with a relative
+    tolerance of 1e-9, so summation order does not matter."""
     s_rows = spark_rows(df)
     d_rows, d_cols = duck_rows(con, sql)
     problems = []
     if list(df.columns) != d_cols:
         problems.append(f"columns differ: spark {df.columns} duckdb {d_cols}")
         return problems
-    a = normalized_rows(s_rows, d_cols, ordered)
-    b = normalized_rows(d_rows, d_cols, ordered)
+    a = _exact_floats(s_rows, d_cols, ordered)
+    b = _exact_floats(d_rows, d_cols, ordered)
     if len(a) != len(b):
         problems.append(f"row counts differ: spark {len(a)} duckdb {len(b)}")
-    sa, sb = set(a), set(b)
-    only_a = [r for r in a if r not in sb][:5]
-    only_b = [r for r in b if r not in sa][:5]
-    if only_a or only_b:
-        problems.append(f"only spark: {only_a}\nonly duckdb: {only_b}")
-    elif ordered and a != b:
-        problems.append("same rows, different order")
+    bad = [(x, y) for x, y in zip(a, b) if not all(_close(p, q) for p, q in zip(x, y))]
+    if bad:
+        problems.append(f"first differing rows (spark, duckdb): {bad[:3]}")
     return problems
