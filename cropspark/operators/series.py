@@ -334,7 +334,7 @@ def forecast_completion_week(
     only; the predicted completion is that curve's midpoint plus the typical lag from the 50%
     date to the completion date (first report at or above ``done_level``) learned from the
     *other* completed seasons of the same crop, activity and state.  Completed seasons also
-    carry their actual completion date and the error in days, so the forecast can be judged
+    carry their actual completion date and the error in days, so the forecast can be evaluated
     on held-out seasons.
     """
     p = F.col("progress_pct")

@@ -51,7 +51,7 @@ def test_forecast_is_accurate_on_held_out_seasons(spark):
         for day, p in _logistic(mid, 1.2, dt.date(year, 9, 1), 20):
             rows.append((day, "soybeans", f"{year}/{(year + 1) % 100:02d}", "planting", "MT", False, round(p, 3)))
     out = forecast_completion_week(spark.createDataFrame(rows, COLS), early_weeks=7).collect()
-    judged = [r for r in out if r.error_days is not None]
-    assert len(judged) == 7
-    assert all(r.n_training_seasons == 6 for r in judged)
-    assert max(abs(r.error_days) for r in judged) <= 7
+    evaluated = [r for r in out if r.error_days is not None]
+    assert len(evaluated) == 7
+    assert all(r.n_training_seasons == 6 for r in evaluated)
+    assert max(abs(r.error_days) for r in evaluated) <= 7
