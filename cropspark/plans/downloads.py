@@ -100,3 +100,12 @@ SELECT url, count(*) AS n_rows, count(DISTINCT downloaded_at) AS n_distinct_time
   min(downloaded_at) AS first_at, max(downloaded_at) AS last_at, count(DISTINCT path) AS n_paths
 FROM download_log GROUP BY url
 """
+
+
+ROUTE_YEARS_SQL = """
+WITH r(year) AS (VALUES (2019), (2023), (2025), (2031), (2010))
+SELECT r.year,
+  CASE WHEN r.year > 2024 THEN 'listing' WHEN c.url IS NOT NULL THEN 'archive' ELSE 'skip' END AS route,
+  CASE WHEN r.year <= 2024 THEN c.url END AS url
+FROM r LEFT JOIN archive_catalog c ON c.year = r.year
+"""

@@ -126,3 +126,29 @@ def backfill_dataset(spark: SparkSession, tables_dir: str, years: list[int] | No
     decoded = decode_workbooks(books).checkpoint()
     records = parse_reports(workbook_rows(decoded), lookups)
     return publish(records, new_work_dir(spark, "backfill_dataset"), order=order).dataset
+
+
+_WORKBOOKS_SQL = """
+WITH b AS (SELECT path, regexp_extract(path, '[^/]*$') AS file_name FROM landing_files)
+"""
+_IS_WORKBOOK_SQL = "lower(file_name) LIKE '%.xlsx' AND NOT starts_with(file_name, '~') AND NOT starts_with(file_name, '.')"
+
+SCAN_REPORT_FILES_SQL = (
+    _WORKBOOKS_SQL
+    + f"""
+SELECT path, file_name,
+  CASE WHEN strpos(path, '/') > 0 AND regexp_full_match(split_part(path, '/', 1), '[0-9]{{4}}')
+       THEN CAST(split_part(path, '/', 1) AS INTEGER) END AS year_folder,
+  CAST(row_number() OVER (ORDER BY string_split(path, '/')) AS INTEGER) AS path_rank
+FROM b WHERE {_IS_WORKBOOK_SQL}
+"""
+)
+
+SELECT_YEARS_SQL = (
+    _WORKBOOKS_SQL
+    + f"""
+SELECT path, CAST(split_part(path, '/', 1) AS INTEGER) AS year,
+  CASE split_part(path, '/', 1) WHEN '2025' THEN 1 WHEN '2023' THEN 2 END AS year_rank
+FROM b WHERE {_IS_WORKBOOK_SQL} AND strpos(path, '/') > 0 AND split_part(path, '/', 1) IN ('2025', '2023')
+"""
+)

@@ -9,7 +9,7 @@ import pytest
 from cropspark.plans import downloads, history, landing, sheets
 from tests.compare import compare, duck
 
-SHARED = {"PUBLISHED_SQL", "_PRIOR_SQL", "_LATEST_SQL"}
+SHARED = {"PUBLISHED_SQL", "_PRIOR_SQL", "_LATEST_SQL", "_WORKBOOKS_SQL", "_IS_WORKBOOK_SQL"}
 
 
 def _pairs():
