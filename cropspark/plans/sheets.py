@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cropspark.operators import blocks as bk
 from cropspark.operators.carry import DEFAULT_BLOCK_ROWS
 from cropspark.operators.vocab import Lookups, with_state_name
-from cropspark.functions.text import WS_CHARS
+from cropspark.functions.text import WS, WS_CHARS
 from cropspark.sources.tables import read_table, read_vocab
 
 
@@ -155,3 +155,25 @@ SELECT path, row_idx,
   nullif(trim(cells[2].s, {_WS_CHARS_EXPR}), '') AS b_text
 FROM sheet_rows
 """
+
+_WS_CLASS = WS
+_HEADER_PATTERN = f"(?i)^(.+?){_WS_CLASS}*-{_WS_CLASS}*Safra{_WS_CLASS}+(.+)$"
+
+SPLIT_BLOCK_HEADER_SQL = f"""
+WITH r AS (
+  SELECT path, row_idx,
+    trim(list_filter(cells, lambda x: trim(x.s, {_WS_CHARS_EXPR}) <> '')[1].s, {_WS_CHARS_EXPR}) AS ft
+  FROM sheet_rows)
+SELECT path, row_idx,
+  trim(regexp_extract(ft, '{_HEADER_PATTERN}', 1), {_WS_CHARS_EXPR}) AS crop_label,
+  trim(regexp_extract(ft, '{_HEADER_PATTERN}', 2), {_WS_CHARS_EXPR}) AS season
+FROM r WHERE regexp_matches(ft, '{_HEADER_PATTERN}')
+"""
+
+TRANSLATE_ACTIVITY_SQL = f"""
+WITH l AS (SELECT DISTINCT nullif(trim(cells[2].s, {_WS_CHARS_EXPR}), '') AS label FROM sheet_rows)
+SELECT label,
+  CASE lower(regexp_replace(label, '(?:{_WS_CLASS}|[*])+$', ''))
+    WHEN 'semeadura' THEN 'planting' WHEN 'colheita' THEN 'harvest' END AS activity
+FROM l WHERE label IS NOT NULL
+"""
