@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cropspark.operators.blocks import parse_reports
 from cropspark.operators.vocab import Lookups
-from cropspark.session import new_work_dir
+from cropspark.session import materialize, new_work_dir
 from cropspark.sources import landing as ld
 from cropspark.sources.tables import read_table, read_vocab
 from cropspark.sources.xlsx import decode_workbooks, workbook_rows
@@ -82,10 +82,10 @@ def file_parse_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_status(decoded: DataFrame, lookups: Lookups) -> DataFrame:
     """``(path, status, n_records)`` from decoded rows (error rows mark unreadable files).
 
-    The decoded rows feed two branches (errors and records), so they are checkpointed once
+    The decoded rows feed two branches (errors and records), so they are written once
     instead of decoding every file twice.
     """
-    decoded = decoded.checkpoint()
+    decoded = materialize(decoded, "decoded_rows")
     errors = decoded.filter(F.col("error").isNotNull()).select("path").distinct()
     counts = parse_reports(workbook_rows(decoded), lookups).groupBy("path").agg(
         F.count(F.lit(1)).alias("n_records")
@@ -123,7 +123,7 @@ def backfill_dataset(spark: SparkSession, tables_dir: str, years: list[int] | No
         # Filtered before decoding: other years' files are never opened.
         books = books.filter((rank > 0) & (F.instr("path", "/") > 0))
         order = F.struct(rank.alias("rank"), input_order("path", "row_idx").alias("pos"))
-    decoded = decode_workbooks(books).checkpoint()
+    decoded = materialize(decode_workbooks(books), "decoded_rows")
     records = parse_reports(workbook_rows(decoded), lookups)
     return publish(records, new_work_dir(spark, "backfill_dataset"), order=order).dataset
 
