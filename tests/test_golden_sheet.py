@@ -38,3 +38,17 @@ def test_golden_sheet_records(spark, vocab, block_rows):
         assert r.week_end == r.report_date
         assert (r.report_date - r.week_start).days == 6
         assert r.is_total == (r.row_idx == 10)
+
+
+def test_empty_input_gives_typed_empty_dataset_and_writes_nothing(spark, vocab, tmp_path):
+    from cropspark.functions.cells import ROWS_SCHEMA
+    from cropspark.operators.blocks import RECORD_COLUMNS
+    from cropspark.plans.jobs import publish
+
+    empty = spark.createDataFrame([], ROWS_SCHEMA)
+    records = parse_reports(empty, Lookups(*vocab))
+    assert records.count() == 0
+    out = publish(records, str(tmp_path / "out"))
+    assert out.dataset.count() == 0 and out.dataset.columns == RECORD_COLUMNS
+    assert out.parquet_path is None and out.csv_path is None
+    assert not (tmp_path / "out").exists()
