@@ -164,3 +164,20 @@ def test_republished_file_groups_match_union_find(spark, small_dir):
     got = {r.source_path: (r.group_path, r.n_files) for r in ds.republished_file_groups(
         spark.read.parquet(os.path.join(small_dir, "progress_history.parquet"))).collect()}
     assert got == want
+
+
+def test_reexport_formats_and_missing_input(spark, small_dir, tmp_path):
+    import pytest
+
+    from cropspark.plans.jobs import reexport
+
+    source = os.path.join(small_dir, "progress_history.parquet")
+    out = reexport(spark, source, str(tmp_path / "a"), formats=" Parquet, CSV ,xls")
+    src = spark.read.parquet(source).select(*RECORD_SCHEMA.fieldNames())
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, src.collect()))
+    assert (tmp_path / "a" / "records.parquet").exists() and (tmp_path / "a" / "records.csv").exists()
+    only_parquet = reexport(spark, source, str(tmp_path / "b"), formats="parquet")
+    assert only_parquet.count() == src.count() and not (tmp_path / "b" / "records.csv").exists()
+    with pytest.raises(FileNotFoundError):
+        reexport(spark, str(tmp_path / "missing.parquet"), str(tmp_path / "c"))
+    assert not (tmp_path / "c").exists()
