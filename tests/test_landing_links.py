@@ -181,3 +181,49 @@ def test_reexport_formats_and_missing_input(spark, small_dir, tmp_path):
     with pytest.raises(FileNotFoundError):
         reexport(spark, str(tmp_path / "missing.parquet"), str(tmp_path / "c"))
     assert not (tmp_path / "c").exists()
+
+
+def test_corrupt_workbooks_and_parse_status(spark, vocab):
+    from cropspark.operators.vocab import Lookups
+    from cropspark.plans.landing import parse_status
+    from cropspark.sources.xlsx import decode_workbooks
+    from tests.sheets import GOLDEN
+
+    good = workbook_bytes([GOLDEN])
+    # made-up broken files: random bytes and a truncated download
+    files = _files(
+        spark,
+        [("2025/a.xlsx", good), ("2025/b.xlsx", b"\x13\x37 random"), ("2025/c.xlsx", good[:300]),
+         ("2025/~$a.xlsx", b"lock"), ("2025/other.xlsx", workbook_bytes([[["nothing here"]]]))],
+    )
+    bad = {r.path: r.length for r in ld.corrupt_workbooks(files).collect()}
+    assert bad == {"2025/b.xlsx": len(b"\x13\x37 random"), "2025/c.xlsx": 300}
+    books = files.filter(ld.is_workbook(F.col("path")))
+    status = {r.path: (r.status, r.n_records) for r in parse_status(decode_workbooks(books), Lookups(*vocab)).collect()}
+    assert status == {
+        "2025/a.xlsx": ("ok", 9),
+        "2025/b.xlsx": ("error", 0),
+        "2025/c.xlsx": ("error", 0),
+        "2025/other.xlsx": ("ok", 0),
+    }
+
+
+def test_stratified_sample_promises(spark, mid_dir):
+    from cropspark.operators.series import stratified_sample_by_crop
+
+    records = ds.dedup_first(spark.read.parquet(os.path.join(mid_dir, "progress_history.parquet")))
+    sizes = {r.crop: r["count"] for r in records.groupBy("crop").count().collect()}
+    a = stratified_sample_by_crop(records, 0.01, seed=7)
+    b = stratified_sample_by_crop(records.repartition(5), 0.01, seed=7)
+    rows_a = sorted(map(tuple, a.collect()))
+    assert rows_a == sorted(map(tuple, b.collect()))
+    assert len(rows_a) == len(set(rows_a))
+    per_crop = {}
+    for r in rows_a:
+        per_crop[r[1]] = per_crop.get(r[1], 0) + 1
+    for crop, n in sizes.items():
+        got = per_crop.get(crop, 0)
+        sd = (n * 0.01 * 0.99) ** 0.5
+        assert abs(got - 0.01 * n) <= 4 * sd + 1, (crop, got, n)
+        if n >= 500:
+            assert got >= 1
