@@ -38,7 +38,12 @@ def work_root(spark: SparkSession) -> str:
     On a cluster this setting names storage every executor can reach.  Only when it is unset
     (a local run) is a fresh folder under the system temporary directory taken and set.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         root = tempfile.mkdtemp(prefix="cropspark-")
         log.warning("%s is unset; using local folder %s", CHECKPOINT_CONF, root)

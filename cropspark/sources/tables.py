@@ -39,10 +39,13 @@ def spread(df: DataFrame) -> DataFrame:
     fewer partitions than the session's default parallelism, its rows are dealt round-robin
     to that many partitions.  Inputs large enough to be split are left as they are.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan's own partitioning.
         return df
-    return df.repartition(target)
+    return df if current >= target else df.repartition(target)
 
 
 def read_vocab(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
