@@ -83,6 +83,10 @@ def _fold_tables() -> tuple[str, str, str, dict[str, str]]:
         if 0xD800 <= cp <= 0xDFFF:
             continue
         ch = chr(cp)
+        # A character with no decomposition mapping and no combining class folds to itself;
+        # Hangul syllables decompose by rule and have no listed mapping, so they are kept.
+        if not unicodedata.decomposition(ch) and not unicodedata.combining(ch) and not 0xAC00 <= cp <= 0xD7A3:
+            continue
         folded = "".join(
             c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c)
         )
