@@ -26,17 +26,21 @@ def fingerprint(text: Column) -> Column:
     """The fingerprint of a text column as an array of longs; null counts as the empty text."""
     text = F.coalesce(text, F.lit(""))
     digests = F.transform(F.split(text, "\n", -1), lambda p: F.sha2(p, 256))
+    clauses = F.transform(F.split(text, rf"\n|{_CLAUSE_END}", -1), lambda c: F.xxhash64(c))
 
-    def exact(i: int) -> Column:
-        part = lambda digest: F.conv(F.substring(digest, 8 * i + 1, 8), 16, 10).cast("long")
-        return F.aggregate(digests, F.lit(0).cast("long"), lambda s, d: (s + part(d)).bitwiseAND(F.lit(_LOW)))
+    def vector(hashes: Column) -> Column:
+        def exact(i: int) -> Column:
+            part = lambda digest: F.conv(F.substring(digest, 8 * i + 1, 8), 16, 10).cast("long")
+            return F.aggregate(hashes.digests, F.lit(0).cast("long"), lambda s, d: (s + part(d)).bitwiseAND(F.lit(_LOW)))
 
-    clauses = F.transform(F.split(text, rf"\n|{_CLAUSE_END}", -1), lambda c: F.xxhash64(c))
-    counts = F.transform(
-        F.sequence(F.lit(0), F.lit(31)),
-        lambda i: F.aggregate(clauses, F.lit(0).cast("long"), lambda s, c: s + F.call_function("shiftright", c, i).bitwiseAND(F.lit(_PAIR))),
-    )
-    return F.concat(F.array(*map(exact, range(EXACT)), F.size(clauses).cast("long")), counts)
+        def count(i: int) -> Column:
+            return F.aggregate(hashes.clauses, F.lit(0).cast("long"), lambda s, c: s + F.shiftright(c, i).bitwiseAND(F.lit(_PAIR)))
+
+        return F.array(*map(exact, range(EXACT)), F.size(hashes.clauses).cast("long"), *map(count, range(32)))
+
+    # Within a lambda the hashes are a variable; as expressions they would be computed for each sum.
+    once = F.array(F.struct(digests.alias("digests"), clauses.alias("clauses")))
+    return F.get(F.transform(once, vector), F.lit(0))
 
 
 def _combine(a: Column, b: Column, sign: int) -> Column:
