@@ -30,7 +30,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropspark.llm.tokens import ID, WordEncoder
+from cropspark.llm.tokens import ID, word_encoder
 from cropspark.session import materialize
 
 BLOCK = 1 << 16
@@ -138,7 +138,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end: int) -> Data
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, encoder = TaskContext.get().partitionId(), WordEncoder(tokenizer)
+        part, encoder = TaskContext.get().partitionId(), word_encoder(tokenizer)
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root)
         path = f"{root}/{part:06d}-{uuid.uuid4().hex}.tok"

@@ -191,10 +191,21 @@ def decode(ids: bytes, table: list[bytes]) -> str:
     return b"".join(map(table.__getitem__, np.frombuffer(ids, ID).tolist())).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that they share what it remembers."""
+    return WordEncoder(path)
+
+
+@lru_cache(maxsize=1)
+def chunk_encoder(path: str) -> ChunkEncoder:
+    return ChunkEncoder(path)
+
+
 def encode_texts(text: Column | str, tokenizer: str) -> Column:
     """Struct ``ids`` (binary, little-endian unsigned 32-bit) of a text column; a null text has
     none.  ``tokenizer`` is the path of a byte-level BPE file that every executor can open."""
-    return per_text(lambda: lambda t, e=ChunkEncoder(tokenizer): (e.encode(t),), "ids binary")(text)
+    return per_text(lambda: lambda t, e=chunk_encoder(tokenizer): (e.encode(t),), "ids binary")(text)
 
 
 def token_digests(text: Column | str, tokenizer: str) -> Column:
@@ -202,7 +213,7 @@ def token_digests(text: Column | str, tokenizer: str) -> Column:
     the text that they decode to.  A null text counts as the empty one."""
 
     def make():
-        encoder, table = ChunkEncoder(tokenizer), token_bytes(tokenizer)
+        encoder, table = chunk_encoder(tokenizer), token_bytes(tokenizer)
 
         def digest(t: str) -> tuple[int, str, str]:
             ids = encoder.encode(t)

@@ -98,7 +98,8 @@ def test_line_labels_are_the_best_of_all_sequences():
 
 
 def test_quality_keeps_prose_and_drops_junk(spark):
-    prose = "\n".join(f"This is line {i} of a plain text about a walk along river number {i}." for i in range(9))
+    names = ["ada", "ben", "cem", "dov", "eli", "fay", "gus", "hal", "ivo"]
+    prose = "\n".join(f"Then {a} met {b} at noon, and they spoke with {b}{a} of old {a}{b} songs." for a, b in zip(names, names[1:] + names[:1]))
     junk = "\n".join(f"<b>${i}% *** ||| #{i} &&& >>> item{i} ### $$$ ***" for i in range(12))
     docs = spark.createDataFrame([(i, prose if i % 2 else junk) for i in range(20)] + [(20, None), (21, ""), (None, prose)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(16)] + [(3, 1), (None, 1), (5, None)], "doc_id long, quality int")
