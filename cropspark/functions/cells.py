@@ -43,9 +43,9 @@ TABLE_HEADER_RE = FLAGS_CI + r"^(Estado|Unidade da Federa[çc][ãa]o)$"
 TOTAL_RE = FLAGS_CI + r"^\d+" + WS + r"*estados?$"
 # A percentage: the left-most number followed to the end only by '%' and one annotation
 # (a run of asterisks, a parenthesized note, or superscript parentheses and digits).
-PERCENT_RE = (
-    FLAGS + r"(\d+(?:[.,]\d+)?)" + WS + r"*%?" + WS + r"*(?:\**|\(.*\)|[⁽⁾\d]*)" + WS + r"*$"
-)
+_NUMBER = r"(\d+(?:[.,]\d+)?)"
+_ANNOTATIONS = (r"\*+", r"\(.*\)", r"[⁽⁾\d]+")
+PERCENT_RE = f"{FLAGS}{_NUMBER}{WS}*%?{WS}*(?:{'|'.join(_ANNOTATIONS)})?{WS}*$"
 # Fallback: the whole text as a signed decimal number ('5,' reads as 5).
 DECIMAL_RE = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 

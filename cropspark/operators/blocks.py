@@ -158,7 +158,6 @@ def with_context(
         [
             Carry("_hdr", F.when(is_hdr, F.struct("row_idx", "crop", F.col("season").alias("season")))),
             Carry("_sec", F.when(is_start, F.struct("row_idx", F.col("marker_activity").alias("activity")))),
-            Carry("_sec_n", F.when(is_start, F.lit(1)), kind="sum"),
             Carry("_th", F.when(cls == "table_header", F.struct("row_idx", F.col("header_five").alias("five")))),
             Carry(
                 "_ev",
@@ -183,7 +182,6 @@ def with_context(
         .withColumn("crop", F.col("_hdr.crop"))
         .withColumn("crop_season", F.col("_hdr.season"))
         .withColumn("activity", F.when(in_section, F.col("_sec.activity")))
-        .withColumn("section_id", F.col("_sec_n").cast("int"))
         .withColumn(
             "five_year",
             F.coalesce(F.when(F.col("_th.row_idx") > sec_row, F.col("_th.five")), F.lit(False)),
@@ -191,7 +189,7 @@ def with_context(
         .withColumn("armed", armed)
         .withColumn("accepted", in_section & (cls == "date_row") & armed)
         .withColumn("skipped", in_section & (cls == "year_labels") & armed)
-        .drop("_hdr", "_th", "_ev", "_sec_n")
+        .drop("_hdr", "_th", "_ev")
         .withColumn("_sec_row", sec_row)
     )
     if materialize_steps:
@@ -201,11 +199,15 @@ def with_context(
         df,
         ["path"],
         "row_idx",
-        [Carry("_acc", F.when(F.col("accepted"), F.struct("row_idx", F.col("right_date").alias("d"))))],
+        [
+            Carry("_acc", F.when(F.col("accepted"), F.struct("row_idx", F.col("right_date").alias("d")))),
+            # Markers above the first known crop header start no section.
+            Carry("_sec_n", F.when(is_start & F.col("in_crop"), F.lit(1)), kind="sum"),
+        ],
         block_rows,
-    )
+    ).withColumn("section_id", F.col("_sec_n").cast("int"))
     df = df.withColumn("report_date", F.when(F.col("_acc.row_idx") > sec_row, F.col("_acc.d")))
-    return df.drop("_sec", "_acc", "_sec_row")
+    return df.drop("_sec", "_acc", "_sec_row", "_sec_n")
 
 
 def bound_rows(ctx: DataFrame) -> DataFrame:

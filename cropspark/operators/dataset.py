@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cropspark.operators.blocks import MEASURES, RECORD_COLUMNS
 from cropspark.operators.vocab import CROP_KEYS, Lookups
-from cropspark.session import work_root
+from cropspark.operators.components import connected_components
 
 KEY = ["report_date", "crop", "crop_season", "activity", "state"]
 SERIES = ["crop", "crop_season", "activity", "state"]
@@ -143,50 +143,27 @@ def state_code_check(records: DataFrame, lookups: Lookups) -> DataFrame:
 
 def republished_keys(records: DataFrame) -> DataFrame:
     """Report keys held by two or more workbooks: which copy wins and whether values differ."""
-    distinct_rows = records.dropDuplicates()
+    measures = F.struct(*MEASURES)
     return (
-        distinct_rows.groupBy(*KEY)
+        records.groupBy(*KEY)
         .agg(
             F.count_distinct("source_path").alias("n_files"),
             F.min_by("source_path", input_order()).alias("kept_path"),
-            (F.count_distinct(F.struct(*MEASURES)) > 1).alias("values_differ"),
+            (F.min(measures) != F.max(measures)).alias("values_differ"),
         )
         .filter(F.col("n_files") >= 2)
     )
 
 
 def republished_file_groups(records: DataFrame) -> DataFrame:
-    """Connected groups of workbooks linked through shared report keys.
+    """Connected groups of workbooks linked through shared report keys, directly or in chains.
 
-    Label propagation on the bipartite key-path graph: each key takes the smallest label of
-    its paths, each path the smallest label of its keys, until nothing changes (as many rounds
-    as the longest chain of links needs).  Only keys
-    shared by two or more paths are kept, and each round's labels are checkpointed so the
-    lineage stays short.
+    Every workbook of a key is linked to the key's first one, so a key with many workbooks adds no
+    pairs beyond their number.
     """
     pairs = records.select(*KEY, "source_path").distinct()
-    shared = pairs.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n")).filter("_n >= 2").drop("_n")
-    work_root(records.sparkSession)
-    links = (
-        pairs.join(shared, KEY, "left_semi")
-        .select(F.struct(*KEY).alias("_key"), "source_path")
-        .checkpoint()
-    )
-    labels = links.select("source_path").distinct().withColumn("label", F.col("source_path"))
-    while True:
-        key_label = links.join(labels, "source_path").groupBy("_key").agg(F.min("label").alias("kl"))
-        new = (
-            links.join(key_label, "_key")
-            .groupBy("source_path")
-            .agg(F.min("kl").alias("label"))
-            .checkpoint()
-        )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "source_path").filter(
-            F.col("label") != F.col("old")
-        )
-        labels = new
-        if changed.isEmpty():
-            break
+    first = pairs.groupBy(*KEY).agg(F.min("source_path").alias("_first"), F.count(F.lit(1)).alias("_n")).filter("_n >= 2")
+    labels = connected_components(pairs.join(first, KEY).select("source_path", "_first")).toDF("source_path", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_files"))
     return labels.join(sizes, "label").select(
         "source_path", F.col("label").alias("group_path"), "n_files"

@@ -178,9 +178,9 @@ SELECT label,
 FROM l WHERE label IS NOT NULL
 """
 
-_PERCENT_PATTERN = (
-    f"([0-9]+(?:[.,][0-9]+)?){_WS_CLASS}*%?{_WS_CLASS}*(?:[*]*|[(].*[)]|[⁽⁾0-9]*){_WS_CLASS}*$"
-)
+_NUMBER = "([0-9]+(?:[.,][0-9]+)?)"
+_ANNOTATION = "(?:[*]+|[(].*[)]|[⁽⁾0-9]+)?"
+_PERCENT_PATTERN = _NUMBER + f"{_WS_CLASS}*%?{_WS_CLASS}*{_ANNOTATION}{_WS_CLASS}*$"
 
 CLEAN_PERCENT_SQL = f"""
 WITH e AS (

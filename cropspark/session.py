@@ -45,6 +45,8 @@ def work_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="cropspark-")
         log.warning("%s is unset; using local folder %s", CHECKPOINT_CONF, root)
         spark.sparkContext.setCheckpointDir(root)

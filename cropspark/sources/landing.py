@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cropspark.operators.ordering import with_global_rank
-from cropspark.sources.xlsx import MAX_PART_BYTES, decode_workbooks
+from cropspark.sources.xlsx import ZIP_ERRORS, decode_workbooks
 
 MEMBER_SCHEMA = T.StructType(
     [
@@ -101,6 +101,9 @@ def select_years(files: DataFrame, years: list[int]) -> DataFrame:
     )
 
 
+# Contents after which a batch of archive members is passed on.
+BATCH_BYTES = 64 << 20
+
 _MEMBER_ARROW = pa.schema(
     [
         ("archive_path", pa.string()),
@@ -117,25 +120,29 @@ def _is_workbook_member(name: str) -> bool:
     return name.lower().endswith(".xlsx") and "__MACOSX" not in name
 
 
-def _members_of(path: str, data: bytes, winners_only: bool) -> list[tuple]:
+def _members_of(path: str, data: bytes, winners_only: bool) -> Iterator[tuple]:
     """Members of one archive in member order, or only the workbook members that win their
-    base name (the latest one), with contents."""
+    base name (the latest one), with contents, one at a time.
+
+    An unreadable archive gives one row with an error; so does each unreadable member."""
     try:
         with zipfile.ZipFile(io.BytesIO(data)) as zf:
             infos = [(k, info) for k, info in enumerate(zf.infolist()) if not info.is_dir()]
             if not winners_only:
-                return [(path, k, i.filename, i.file_size, None, None) for k, i in infos]
+                yield from ((path, k, i.filename, i.file_size, None, None) for k, i in infos)
+                return
             last: dict[str, tuple[int, zipfile.ZipInfo]] = {}
             for k, info in infos:
                 if _is_workbook_member(info.filename):
                     last[info.filename.rsplit("/", 1)[-1]] = (k, info)
-            out = []
             for k, info in sorted(last.values(), key=lambda t: t[0]):
-                content = zf.read(info) if info.file_size <= MAX_PART_BYTES else None
-                out.append((path, k, info.filename, info.file_size, content, None))
-            return out
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError, NotImplementedError) as exc:
-        return [(path, None, None, None, None, f"{type(exc).__name__}: {exc}")]
+                try:
+                    content, error = zf.read(info), None
+                except ZIP_ERRORS as exc:
+                    content, error = None, f"{type(exc).__name__}: {exc}"
+                yield path, k, info.filename, info.file_size, content, error
+    except ZIP_ERRORS as exc:
+        yield path, None, None, None, None, f"{type(exc).__name__}: {exc}"
 
 
 def _members_batches(batches: Iterator[pa.RecordBatch], winners_only: bool) -> Iterator[pa.RecordBatch]:
@@ -144,17 +151,17 @@ def _members_batches(batches: Iterator[pa.RecordBatch], winners_only: bool) -> I
             [pa.array(list(c), f.type) for c, f in zip(zip(*rows), _MEMBER_ARROW)], schema=_MEMBER_ARROW
         )
 
+    rows, held = [], 0
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        rows: list[tuple] = []
-        for i, path in enumerate(paths):
-            rows.extend(_members_of(path, contents[i].as_py() or b"", winners_only))
-            if len(rows) >= 256:
-                yield to_batch(rows)
-                rows = []
-        if rows:
-            yield to_batch(rows)
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            for row in _members_of(path, content.as_py() or b"", winners_only):
+                rows.append(row)
+                held += len(row[4] or b"")
+                if len(rows) >= 256 or held >= BATCH_BYTES:
+                    yield to_batch(rows)
+                    rows, held = [], 0
+    if rows:
+        yield to_batch(rows)
 
 
 def archive_members(files: DataFrame, winners_only: bool = False) -> DataFrame:

@@ -31,9 +31,16 @@ RECORD_SCHEMA = T.StructType(
 # CSV options: RFC 4180 quoting ('"' doubled inside quoted fields) and a header line.
 # An empty string is written as "" and a NULL as nothing; on reading, NULL is mapped through
 # a marker no field can hold, so the two stay apart.
-CSV_WRITE = {"header": "true", "quote": '"', "escape": '"'}
+# Outer spaces belong to the values.  A quoted value may hold line breaks, so a file is read whole.
+CSV_WRITE = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 _NULL_MARKER = "\u0000"
-CSV_READ = {**CSV_WRITE, "nullValue": _NULL_MARKER, "mode": "FAILFAST"}
+CSV_READ = {**CSV_WRITE, "nullValue": _NULL_MARKER, "mode": "FAILFAST", "multiLine": "true"}
 
 
 def write_parquet(df: DataFrame, path: str) -> bool:

@@ -22,8 +22,10 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,11 +46,9 @@ DECODED_SCHEMA = T.StructType(
 
 DEFAULT_WIDTH = 10
 MIN_WIDTH = 4
-# Largest uncompressed part read from a workbook (guards against ZIP bombs).
-MAX_PART_BYTES = 1 << 30
+# What a damaged, truncated or encrypted ZIP container raises while it is read.
+ZIP_ERRORS = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, OSError, EOFError, ValueError, RuntimeError)
 ROWS_PER_BATCH = 4096
-# Rows of one file held back until the file is fully read; larger files are streamed.
-HOLD_ROWS = 200_000
 
 # Built-in number formats that display dates or times.
 BUILTIN_DATE_FORMATS = set(range(14, 23)) | {45, 46, 47}
@@ -92,12 +92,11 @@ def is_date_format(code: str) -> bool:
 
 def _read_part(zf: zipfile.ZipFile, name: str) -> bytes:
     try:
-        info = zf.getinfo(name)
+        return zf.read(name)
     except KeyError as exc:
         raise WorkbookError(f"missing part {name}") from exc
-    if info.file_size > MAX_PART_BYTES:
-        raise WorkbookError(f"part {name} too large")
-    return zf.read(info)
+    except ZIP_ERRORS as exc:
+        raise WorkbookError(f"unreadable part {name}: {exc}") from exc
 
 
 def _text_of(elem: ET.Element) -> str:
@@ -125,7 +124,7 @@ class _Workbook:
             raise WorkbookError("missing xl/workbook.xml")
         try:
             wb = ET.fromstring(_read_part(self.zf, "xl/workbook.xml"))
-        except (ET.ParseError, zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError) as exc:
+        except ET.ParseError as exc:
             raise WorkbookError(f"unreadable workbook.xml: {exc}") from exc
         self.epoch = EPOCH_1900
         sheets: list[str] = []
@@ -174,8 +173,8 @@ class _Workbook:
             return []
         try:
             root = ET.fromstring(_read_part(self.zf, name))
-        except ET.ParseError as exc:
-            raise WorkbookError(f"unreadable shared strings: {exc}") from exc
+        except (ET.ParseError, WorkbookError):
+            return []  # the workbook still opens; cells that refer to these texts are blank
         return [_text_of(si) for si in root if _local(si.tag) == "si"]
 
     def _date_styles(self, names: set[str]) -> set[int]:
@@ -184,8 +183,8 @@ class _Workbook:
             return set()
         try:
             root = ET.fromstring(_read_part(self.zf, name))
-        except ET.ParseError as exc:
-            raise WorkbookError(f"unreadable styles: {exc}") from exc
+        except (ET.ParseError, WorkbookError):
+            return set()  # the workbook still opens; dates stay numbers
         custom: dict[int, str] = {}
         xfs: list[int] = []
         for el in root:
@@ -253,9 +252,9 @@ class _Workbook:
 
     def rows(self) -> tuple[int, Iterator[tuple[int, dict[int, tuple]]], int | None]:
         """(width, iterator of (row number, {column: cell}), declared last row)."""
-        info = self.zf.getinfo(self.sheet_part)
-        if info.file_size > MAX_PART_BYTES:
-            raise WorkbookError("sheet too large")
+        # Read the sheet once to its end, so that a damaged one gives no rows at all.
+        with self.zf.open(self.sheet_part) as fh:
+            expat.ParserCreate().ParseFile(fh)
         declared_cols = None
         declared_rows = None
         # The dimension element comes before the sheet data; read just far enough to find it.
@@ -323,7 +322,7 @@ def decode(path: str, data: bytes) -> Iterator[tuple]:
                 next_row += 1
     except WorkbookError as exc:
         yield (path, None, None, None, str(exc))
-    except (zipfile.BadZipFile, ET.ParseError, EOFError, OSError, ValueError, KeyError) as exc:
+    except (*ZIP_ERRORS, ET.ParseError, expat.ExpatError, KeyError) as exc:
         yield (path, None, None, None, f"{type(exc).__name__}: {exc}")
 
 
@@ -359,36 +358,17 @@ def _to_batch(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Decode every file of the input batches.
-
-    A file's rows are held back until the file has been read to the end (the ZIP checksum is
-    verified there), so a file that fails part-way yields only its error row.  Files with more
-    than ``HOLD_ROWS`` rows are streamed instead, bounding worker memory.
-    """
+    """Decode every file of the input batches, streaming rows out in bounded batches."""
     out: list[tuple] = []
     for batch in batches:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content")
         for i, path in enumerate(paths):
-            held: list[tuple] = []
-            streaming = False
             for row in decode(path, contents[i].as_py() or b""):
-                if streaming:
-                    out.append(row)
-                else:
-                    held.append(row)
-                    if len(held) > HOLD_ROWS:
-                        out.extend(held)
-                        held, streaming = [], True
-                if row[4] is not None and not streaming:
-                    held = [row]
+                out.append(row)
                 if len(out) >= ROWS_PER_BATCH:
                     yield _to_batch(out)
                     out = []
-            out.extend(held)
-            while len(out) >= ROWS_PER_BATCH:
-                yield _to_batch(out[:ROWS_PER_BATCH])
-                out = out[ROWS_PER_BATCH:]
     if out:
         yield _to_batch(out)
 

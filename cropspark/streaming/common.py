@@ -7,7 +7,9 @@ replayed after a failure changes nothing:
 
 - ``merge_buckets`` keeps a keyed table.  Rows are spread over ``n_buckets`` hash buckets of
   their key; a batch rewrites only the buckets it touches, each as a function of the bucket's
-  current rows and the batch's rows (first-wins or latest-wins merges are idempotent).
+  current rows and the batch's rows (first-wins or latest-wins merges are idempotent).  The new
+  buckets are written as a new version beside the old ones; readers take the latest complete
+  version of each bucket, so a stop at any moment loses nothing.
 - ``write_part`` stores a batch's own contribution under its batch id, overwriting on replay;
   readers aggregate over all parts.
 """
@@ -21,13 +23,34 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropspark.session import work_root
 from cropspark.sources.tables import table_path
 
 BUCKET = "_bucket"
+VERSION = "version"
 DEFAULT_BUCKETS = 64
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Spark's file system for ``path`` (a path or URI), and the path in its terms."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def _folder_status(spark: SparkSession, path: str):
+    files, place = _file_system(spark, path)
+    return files.getFileStatus(place)
+
+
+def complete_versions(spark: SparkSession, table: str) -> list[str]:
+    """Folders of the versions of a bucketed table that were written to the end, oldest first."""
+    files, place = _file_system(spark, table)
+    if not files.exists(place):
+        return []
+    folders = [status.getPath() for status in files.listStatus(place)]
+    done = spark._jvm.org.apache.hadoop.fs.Path
+    return sorted(f.toString() for f in folders if f.getName().startswith(VERSION) and files.exists(done(f, "_SUCCESS")))
+
+
 def stream_source(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -35,10 +58,11 @@ def stream_source(
     ``<name>.parquet`` file picked out of the folder."""
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    # Files may arrive long after they were written, so none is too old to be read.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if _folder_status(spark, path).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
 
@@ -66,17 +90,24 @@ def with_bucket(df: DataFrame, key: list[str], n_buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*key), F.lit(n_buckets)).cast("int"))
 
 
+def read_buckets(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The latest complete version of every bucket, with the bucket column."""
+    versions = complete_versions(spark, table)
+    if not versions:
+        empty = spark.createDataFrame([], schema)
+        return empty if BUCKET in empty.columns else empty.withColumn(BUCKET, F.lit(0))
+    rows = spark.read.option("basePath", table).parquet(*versions)
+    latest = rows.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
+    # One row a bucket, so broadcasting the latest versions is bounded.
+    return rows.join(F.broadcast(latest), [BUCKET, VERSION], "left_semi").drop(VERSION)
+
+
 def rewrite_buckets(table: str, content: DataFrame) -> None:
-    """Replace the buckets of ``table`` that ``content`` holds (it carries the bucket column).
-    The new content is checkpointed first, so it never reads the folders being replaced."""
-    work_root(content.sparkSession)
-    fresh = content.checkpoint()
-    (
-        fresh.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table)
-    )
+    """Replace the buckets of ``table`` that ``content`` holds (it carries the bucket column) by a
+    new version.  What a stopped attempt left of that version is overwritten."""
+    versions = complete_versions(content.sparkSession, table)
+    number = int(versions[-1].rpartition("=")[2]) + 1 if versions else 0
+    content.write.mode("overwrite").partitionBy(BUCKET).parquet(os.path.join(table, f"{VERSION}={number:09d}"))
 
 
 def merge_buckets(
@@ -91,7 +122,7 @@ def merge_buckets(
     spark = batch.sparkSession
     rows = with_bucket(batch, key, n_buckets)
     affected = rows.select(BUCKET).distinct()
-    current = read_or_empty(spark, table, rows.schema)
+    current = read_buckets(spark, table, rows.schema)
     # At most n_buckets rows, so broadcasting the touched-bucket list is bounded.
     current = current.join(F.broadcast(affected), BUCKET, "left_semi")
     merged = resolve(current.unionByName(rows.select(*current.columns)).drop(BUCKET))
@@ -104,8 +135,8 @@ def write_part(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    df = read_or_empty(spark, path, schema)
-    return df.drop(BUCKET) if BUCKET in df.columns else df
+    """A bucketed table without its bucket column."""
+    return read_buckets(spark, path, schema).drop(BUCKET)
 
 
 def replace_keys(table: str, touched: DataFrame, fresh: DataFrame, key: list[str], n_buckets: int = DEFAULT_BUCKETS) -> None:
@@ -120,7 +151,7 @@ def replace_keys(table: str, touched: DataFrame, fresh: DataFrame, key: list[str
     touched = with_bucket(touched.select(*key).distinct(), key, n_buckets)
     buckets = touched.select(BUCKET).distinct()
     fresh = with_bucket(fresh, key, n_buckets)
-    current = read_or_empty(spark, table, fresh.schema).select(*fresh.columns)
+    current = read_buckets(spark, table, fresh.schema).select(*fresh.columns)
     # At most n_buckets rows, so broadcasting the touched-bucket list is bounded.
     kept = current.join(F.broadcast(buckets), BUCKET, "left_semi").join(touched, [*key, BUCKET], "left_anti")
     markers = buckets.select(

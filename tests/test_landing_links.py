@@ -208,6 +208,45 @@ def test_corrupt_workbooks_and_parse_status(spark, vocab):
     }
 
 
+def _damaged(data: bytes, part: str) -> bytes:
+    """``data`` with the compressed bytes of one part overwritten, made up for the test."""
+    import io
+    import zipfile
+
+    with zipfile.ZipFile(io.BytesIO(data)) as archive:
+        info = archive.getinfo(part)
+    start = info.header_offset + 30 + len(part.encode())
+    return data[:start] + b"\xff" * info.compress_size + data[start + info.compress_size :]
+
+
+def test_damaged_parts_and_members_are_isolated(spark):
+    import io
+    import zipfile
+
+    good = workbook_bytes([[["x"]] * 50])
+    sheet = next(n for n in zipfile.ZipFile(io.BytesIO(good)).namelist() if "worksheets/" in n and n.endswith(".xml"))
+    box = io.BytesIO()
+    with zipfile.ZipFile(box, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("a.xlsx", good)
+        archive.writestr("b.xlsx", good * 3)
+        archive.writestr("c.xlsx", good)
+    encrypted = bytearray(box.getvalue())
+    at = encrypted.rfind(b"PK\x01\x02")  # the directory entry of the last member
+    encrypted[at + 8] |= 1
+    files = _files(spark, [("2025/a.xlsx", good), ("2025/b.xlsx", _damaged(good, sheet)), ("2024.zip", _damaged(bytes(encrypted), "b.xlsx"))])
+    assert [r.path for r in ld.corrupt_workbooks(files).collect()] == ["2025/b.xlsx"]
+    assert [(r.file_name, bytes(r.content) == good) for r in ld.expand_archives(files).collect()] == [("a.xlsx", True)]
+
+
+def test_csv_keeps_outer_spaces_and_line_breaks(spark, tmp_path):
+    from cropspark.sources.sinks import read_csv, write_csv
+
+    rows = [(" 2024/25 ", 'a "b"\n c'), ("", None), (None, " ")]
+    df = spark.createDataFrame(rows, "crop_season string, state string")
+    write_csv(df, str(tmp_path / "out"))
+    assert {tuple(r) for r in read_csv(spark, str(tmp_path / "out"), df.schema).collect()} == set(rows)
+
+
 def test_stratified_sample_promises(spark, mid_dir):
     from cropspark.operators.series import stratified_sample_by_crop
 

@@ -122,3 +122,29 @@ def test_replace_keys_empties_a_bucket_whose_results_vanish(spark):
     assert sorted(map(tuple, read_keyed(spark, table, schema, ["k"]).collect())) == [("b", 2)]
     replace_keys(table, keys("b"), spark.createDataFrame([], schema), ["k"], 1)
     assert read_keyed(spark, table, schema, ["k"]).count() == 0
+
+
+def test_old_files_behind_a_uri_are_read(spark, small_dir):
+    root, held = _staged(small_dir, "progress_history", 2, 1)
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    streams.weekly_counts_stream(spark, f"file://{root}", work_dir=work).count()
+    _release(root, "progress_history", held)
+    for path in held:
+        os.utime(os.path.join(root, "progress_history.parquet", os.path.basename(path)), (1e9, 1e9))
+    total = streams.weekly_counts_stream(spark, f"file://{root}", work_dir=work).agg(F.sum("n_rows")).first()[0]
+    assert total == spark.read.parquet(os.path.join(small_dir, "progress_history.parquet")).count()
+
+
+def test_a_stopped_bucket_write_loses_nothing(spark, tmp_path):
+    from cropspark.streaming.common import merge_buckets, read_table_or_empty
+
+    table, keep = str(tmp_path / "table"), lambda df: df.dropDuplicates(["k"])
+    rows = spark.createDataFrame([(i, "x") for i in range(20)], "k int, v string")
+    merge_buckets(table, rows, ["k"], keep, 4)
+    # A stop in the middle of the next version leaves files, but no mark that it is complete.
+    left = tmp_path / "table" / "version=000000001" / "_bucket=0"
+    left.mkdir(parents=True)
+    (left / "part-0.parquet").write_bytes(b"partial")
+    assert read_table_or_empty(spark, table, rows.schema).count() == 20
+    merge_buckets(table, spark.createDataFrame([(20, "y")], rows.schema), ["k"], keep, 4)
+    assert read_table_or_empty(spark, table, rows.schema).count() == 21
