@@ -26,3 +26,10 @@ def test_every_stage_takes_effect(spark):
     assert "<email>" in kept[2][23] and "@" not in kept[2][23]
     ids = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     assert ids.where("n_tokens > 0").count() == docs.count() > 0
+
+
+def test_mix_keeps_rows_without_an_id(spark):
+    rows = [(i if i % 2 else None, "one two three four five " * 40, None, "s1", 0) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = [r.doc_id for r in corpus_pipeline.mixed_sources(spark, docs, "").collect()]
+    assert set(mixed) == {None, 1, 3, 5}
