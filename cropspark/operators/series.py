@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cropspark.operators.dataset import KEY, SERIES
 from cropspark.operators.vocab import STATE_CODES
+from cropspark.session import materialize
 
 
 def with_prior_week(records: DataFrame) -> DataFrame:
@@ -299,16 +300,17 @@ def fit_progress_curves(records: DataFrame, min_points: int = 3) -> DataFrame:
 
     Fitted by least squares on ``logit(p)`` against the week number, over the series' weekly
     values strictly between 0 and 1 (state rows and totals alike).  Returns the midpoint date,
-    the speed in logit units per week, the weeks from 10% to 90% and the fit's R².  Series
-    with fewer than ``min_points`` usable values, or no positive slope, get NULL estimates.
+    the speed in logit units per week, the weeks from 10% to 90% and the fit's R².  Every series
+    has a row; those with fewer than ``min_points`` usable values, or no positive slope, get NULL estimates.
     All sums are Spark aggregates per series.
     """
     p = F.col("progress_pct")
-    usable = records.filter(p.isNotNull() & (p > 0) & (p < 1)).select(
-        *SERIES, _week_number().alias("_x"), F.log(p / (1 - p)).alias("_y")
+    # The regression aggregates skip rows without a logit; their series still get a result row.
+    logits = records.select(
+        *SERIES, _week_number().alias("_x"), F.when((p > 0) & (p < 1), F.log(p / (1 - p))).alias("_y")
     )
-    fit = usable.groupBy(*SERIES).agg(
-        F.count(F.lit(1)).alias("n_points"),
+    fit = logits.groupBy(*SERIES).agg(
+        F.count("_y").alias("n_points"),
         F.regr_slope("_y", "_x").alias("_slope"),
         F.regr_intercept("_y", "_x").alias("_icpt"),
         F.regr_r2("_y", "_x").alias("r2"),
@@ -333,7 +335,7 @@ def forecast_completion_week(
     For every state series (totals excluded) a logistic curve is fitted to its early reports
     only; the predicted completion is that curve's midpoint plus the typical lag from the 50%
     date to the completion date (first report at or above ``done_level``) learned from the
-    *other* completed seasons of the same crop, activity and state.  Completed seasons also
+    *earlier* completed seasons of the same crop, activity and state.  Completed seasons also
     carry their actual completion date and the error in days, so the forecast can be evaluated
     on held-out seasons.
     """
@@ -350,15 +352,9 @@ def forecast_completion_week(
         F.min(F.when(F.col("_p") >= done_level, F.col("report_date"))).alias("actual_done_date"),
     )
     lag = F.datediff("actual_done_date", "_half")
-    group = ["crop", "activity", "state"]
-    learned = milestones.withColumn("_lag", F.when(lag >= 0, lag)).withColumn(
-        "_sum", F.sum("_lag").over(Window.partitionBy(*group))
-    ).withColumn("_n", F.count("_lag").over(Window.partitionBy(*group)))
-    # Leave the season itself out of what it learns from.
-    others_n = F.col("_n") - F.when(F.col("_lag").isNotNull(), 1).otherwise(0)
-    others_sum = F.col("_sum") - F.coalesce(F.col("_lag"), F.lit(0))
-    learned = learned.withColumn("n_training_seasons", others_n.cast("long")).withColumn(
-        "_mean_lag", F.when(others_n > 0, others_sum / others_n)
+    past = Window.partitionBy("crop", "activity", "state").orderBy("crop_season").rowsBetween(Window.unboundedPreceding, -1)
+    learned = milestones.withColumn("_lag", F.when(lag >= 0, lag)).select(
+        "*", F.count("_lag").over(past).alias("n_training_seasons"), F.avg("_lag").over(past).alias("_mean_lag")
     )
     out = early_fit.join(learned, SERIES, "left")
     predicted = F.when(
@@ -375,6 +371,38 @@ def forecast_completion_week(
     )
 
 
+def yearly_progress_comparison(records: DataFrame, tolerance: int = 3) -> DataFrame:
+    """Each record beside the same week of every earlier season of its crop, activity and state.
+
+    The same week is the record within ``tolerance`` days of this one's date moved back by the
+    years between the seasons; the nearest counts, then the earlier.  A season's year is its first
+    four characters; seasons without one are left out.  Dates are also moved to one common year and
+    joined on stretches of it, so that a task compares weeks that lie close, not whole histories.
+    """
+    stretch, reach = 16, tolerance + 2  # leap days can move either date by one day
+    year = F.when(F.col("crop_season").rlike("^[0-9]{4}"), F.left("crop_season", F.lit(4)).cast("int"))
+    dated = records.select(*KEY, "progress_pct", year.alias("_year")).where("_year IS NOT NULL")
+    day = F.datediff(F.add_months("report_date", 12 * (2000 - F.col("_year"))), F.lit(_EPOCH))
+    dated = materialize(dated.withColumn("_day", day), "seasons")  # both sides read it
+
+    part = lambda days: F.floor((F.col("_day") + days) / stretch)
+    now = dated.withColumn("_part", F.explode(F.array_distinct(F.array(part(-reach), part(reach)))))
+    then = dated.select(
+        "crop", "activity", "state", part(0).alias("_part"), F.col("_year").alias("_then"),
+        F.col("crop_season").alias("earlier_season"), F.col("report_date").alias("earlier_date"), F.col("progress_pct").alias("earlier_progress"),
+    )
+    moved = F.add_months("report_date", 12 * (F.col("_then") - F.col("_year")))
+    met = now.join(then, ["crop", "activity", "state", "_part"]).where("_then < _year")
+    met = met.withColumn("_off", F.abs(F.datediff("earlier_date", moved))).where(F.col("_off") <= tolerance)
+    nearest = met.groupBy(*KEY, "earlier_season").agg(
+        F.first("progress_pct").alias("progress_pct"), F.min(F.struct("_off", "earlier_date", "earlier_progress")).alias("_at")
+    )
+    return nearest.select(
+        "crop", "activity", "state", "crop_season", "report_date", "earlier_season", "_at.earlier_date",
+        "progress_pct", "_at.earlier_progress", (F.col("progress_pct") - F.col("_at.earlier_progress")).alias("diff"),
+    )
+
+
 # --- consistency checks added for data maintenance ------------------------------------------
 
 NAME_DATE_RE = r"(\d{4}-\d{2}-\d{2})"

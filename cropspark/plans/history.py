@@ -486,6 +486,29 @@ def forecast_completion_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sr.forecast_completion_week(published(spark, tables_dir))
 
 
+def yearly_progress_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sr.yearly_progress_comparison(published(spark, tables_dir))
+
+
+YEARLY_PROGRESS_COMPARISON_SQL = (
+    PUBLISHED_SQL
+    + """,
+seasons AS (
+  SELECT *, CAST(left(crop_season, 4) AS INTEGER) AS year FROM published
+  WHERE regexp_matches(crop_season, '^[0-9]{4}')),
+met AS (
+  SELECT r.crop, r.activity, r.state, r.crop_season, r.report_date, e.crop_season AS earlier_season,
+    e.report_date AS earlier_date, r.progress_pct, e.progress_pct AS earlier_progress,
+    abs(date_diff('day', CAST(r.report_date - to_years(r.year - e.year) AS DATE), e.report_date)) AS off
+  FROM seasons r JOIN seasons e
+    ON r.crop = e.crop AND r.activity = e.activity AND r.state = e.state AND e.year < r.year)
+SELECT * EXCLUDE (off), progress_pct - earlier_progress AS diff FROM met WHERE off <= 3
+QUALIFY row_number() OVER (
+  PARTITION BY crop, activity, state, crop_season, report_date, earlier_season ORDER BY off, earlier_date) = 1
+"""
+)
+
+
 def workbook_dates_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sr.workbook_dates_check(history(spark, tables_dir))
 

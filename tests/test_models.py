@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from cropspark.operators.series import fit_progress_curves, forecast_completion_week
+from cropspark.operators.series import fit_progress_curves, forecast_completion_week, yearly_progress_comparison
 
 COLS = (
     "report_date date, crop string, crop_season string, activity string, state string, "
@@ -35,6 +35,8 @@ def test_fit_recovers_midpoint_and_speed(spark):
     # a series with too few usable points gets no estimate
     rows.append((dt.date(2024, 9, 7), "soybeans", "2024/25", "planting", "PR", False, 0.5))
     rows.append((dt.date(2024, 9, 14), "soybeans", "2024/25", "planting", "PR", False, 1.0))
+    # a series without any usable point has a row too
+    rows.append((dt.date(2024, 9, 7), "soybeans", "2024/25", "planting", "BA", False, 1.0))
     fits = {r.state: r for r in fit_progress_curves(spark.createDataFrame(rows, COLS)).collect()}
     for state, (mid, speed) in truth.items():
         r = fits[state]
@@ -42,9 +44,10 @@ def test_fit_recovers_midpoint_and_speed(spark):
         assert abs(r.speed_per_week - speed) < 1e-6
         assert r.r2 > 0.999
     assert fits["PR"].midpoint_date is None
+    assert (fits["BA"].n_points, fits["BA"].midpoint_date, fits["BA"].r2) == (0, None, None)
 
 
-def test_forecast_is_accurate_on_held_out_seasons(spark):
+def test_forecast_is_accurate_and_learns_from_earlier_seasons_only(spark):
     rows = []
     for year in range(2018, 2025):
         mid = dt.date(year, 10, 20) + dt.timedelta(days=(year * 3) % 10)
@@ -52,6 +55,26 @@ def test_forecast_is_accurate_on_held_out_seasons(spark):
             rows.append((day, "soybeans", f"{year}/{(year + 1) % 100:02d}", "planting", "MT", False, round(p, 3)))
     out = forecast_completion_week(spark.createDataFrame(rows, COLS), early_weeks=7).collect()
     evaluated = [r for r in out if r.error_days is not None]
-    assert len(evaluated) == 7
-    assert all(r.n_training_seasons == 6 for r in evaluated)
+    assert {r.crop_season[:4]: r.n_training_seasons for r in out} == {str(2018 + i): i for i in range(7)}
+    assert len(evaluated) == 6
     assert max(abs(r.error_days) for r in evaluated) <= 7
+
+
+def test_same_week_of_earlier_seasons(spark):
+    day = dt.date
+    rows = [
+        (day(2024, 2, 29), "2023/24", 0.5),
+        (day(2023, 2, 26), "2022/23", 0.2),  # two days before 28 February
+        (day(2023, 3, 2), "2022/23", 0.3),  # two days after it: the earlier date wins
+        (day(2022, 3, 3), "2021/22", 0.4),  # three days after it
+        (day(2021, 3, 4), "2020/21", 0.9),  # four days after it
+        (day(2020, 2, 28), "2019/20", None),
+        (day(2019, 2, 28), "unknown", 0.1),
+    ]
+    rows = [(d, "soybeans", season, "harvest", "MT", False, p) for d, season, p in rows]
+    out = yearly_progress_comparison(spark.createDataFrame(rows, COLS)).where("crop_season = '2023/24'").collect()
+    assert {(r.earlier_season, r.earlier_date, r.earlier_progress, r["diff"] and round(r["diff"], 9)) for r in out} == {
+        ("2022/23", day(2023, 2, 26), 0.2, 0.3),
+        ("2021/22", day(2022, 3, 3), 0.4, 0.1),
+        ("2019/20", day(2020, 2, 28), None, None),
+    }
