@@ -119,7 +119,7 @@ class WordEncoder:
 
 
 class ChunkEncoder:
-    def __init__(self, path: str, chunk_bits: int = 10, memory: int = 12_000_000):
+    def __init__(self, path: str, chunk_bits: int = 10, memory: int = 4_000_000):
         """Chunks have ``2 ** chunk_bits`` bytes on average."""
         self.words = WordEncoder(path, memory)
         self.mask = np.uint32((1 << chunk_bits) - 1 << 32 - chunk_bits)
