@@ -1,9 +1,8 @@
 """Analytics over the published, de-duplicated records.
 
 A series is ``(crop, crop_season, activity, state)``; after de-duplication it has at most one
-record per report date.  Week-over-week comparisons are equi-joins on the full report key
-(so no task ever holds a whole series), and per-series windows only run where the frame is
-genuinely ordered (moving averages, interpolation).
+record per report date.  Week-over-week comparisons are windows over a series, which is one
+season long and therefore small, so the records are read and shuffled once.
 """
 
 from __future__ import annotations
@@ -18,12 +17,8 @@ from cropspark.session import materialize
 
 def with_prior_week(records: DataFrame) -> DataFrame:
     """Add ``prior_progress``: progress of the same series exactly 7 days earlier."""
-    prior = records.select(
-        *SERIES,
-        F.date_add("report_date", 7).alias("report_date"),
-        F.col("progress_pct").alias("prior_progress"),
-    )
-    return records.join(prior, KEY, "left")
+    week_before = Window.partitionBy(*SERIES).orderBy(F.unix_date("report_date")).rangeBetween(-7, -7)
+    return records.withColumn("prior_progress", F.first("progress_pct").over(week_before))
 
 
 def weekly_gain(records: DataFrame) -> DataFrame:
@@ -94,29 +89,16 @@ def milestone_weeks(records: DataFrame) -> DataFrame:
 
 def series_gaps(records: DataFrame) -> DataFrame:
     """Weekly-grid dates between a series' first and last report that have no record."""
-    bounds = records.groupBy(*SERIES).agg(
+    # The weekly grid holds the dates on the weekday of the first report.
+    series = records.groupBy(*SERIES).agg(
         F.min("report_date").alias("first_date"),
         F.max("report_date").alias("last_date"),
         F.count(F.lit(1)).alias("n_records"),
+        F.array(*[F.count_if(F.weekday("report_date") == day) for day in range(7)]).alias("_per_weekday"),
     )
-    on_grid = (
-        records.join(bounds.select(*SERIES, "first_date"), SERIES)
-        .filter(
-            (F.col("report_date") > F.col("first_date"))
-            & (F.datediff("report_date", "first_date") % 7 == 0)
-        )
-        .groupBy(*SERIES)
-        .agg(F.count(F.lit(1)).alias("_on_grid"))
-    )
-    return bounds.join(on_grid, SERIES, "left").select(
-        *SERIES,
-        "first_date",
-        "last_date",
-        "n_records",
-        (
-            F.floor(F.datediff("last_date", "first_date") / 7) - F.coalesce(F.col("_on_grid"), F.lit(0))
-        ).cast("long").alias("n_missing"),
-    )
+    on_grid = F.get("_per_weekday", F.weekday("first_date"))
+    grid_size = F.floor(F.datediff("last_date", "first_date") / 7) + 1
+    return series.select(*SERIES, "first_date", "last_date", "n_records", (grid_size - on_grid).cast("long").alias("n_missing"))
 
 
 def impute_missing_progress(records: DataFrame) -> DataFrame:

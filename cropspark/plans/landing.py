@@ -69,7 +69,8 @@ def read_workbook_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corrupt_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ld.corrupt_workbooks(files(spark, tables_dir))
+    """Write the quarantine list, as Parquet in a new folder of the work folder, and return it."""
+    return materialize(ld.corrupt_workbooks(files(spark, tables_dir)), "quarantine")
 
 
 def file_parse_status(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -241,15 +241,18 @@ def corrupt_workbooks(files: DataFrame) -> DataFrame:
     return books.select("path", "length").join(errors, "path")
 
 
-def landing_workbooks(files: DataFrame, archives: bool = True) -> DataFrame:
+def landing_workbooks(files: DataFrame, archives: bool = True, landed: DataFrame | None = None) -> DataFrame:
     """Workbook files to parse: landing workbooks plus, when ``archives``, archive members
-    placed at ``<year>/<file_name>``; a landing file already at that path is kept."""
+    placed at ``<year>/<file_name>``; a landing file already at that path is kept.
+
+    ``landed`` holds the ``path`` of every landing workbook when ``files`` are only a part of
+    the landing zone."""
     books = files.filter(is_workbook(F.col("path"))).select("path", "content")
     if not archives:
         return books
     members = expand_archives(files).select(
         F.concat_ws("/", F.col("year").cast("string"), F.col("file_name")).alias("path"), "content"
     ).filter(is_workbook(F.col("path")))
-    fresh = members.join(books.select("path"), "path", "left_anti")
+    fresh = members.join(books.select("path") if landed is None else landed, "path", "left_anti")
     return books.unionByName(fresh)
 

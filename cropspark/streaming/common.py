@@ -119,6 +119,8 @@ def merge_buckets(
 ) -> None:
     """Merge ``batch`` into keyed ``table``: each touched bucket becomes
     ``resolve(current rows ∪ batch rows)``."""
+    if batch.isEmpty():
+        return
     spark = batch.sparkSession
     rows = with_bucket(batch, key, n_buckets)
     affected = rows.select(BUCKET).distinct()
@@ -147,6 +149,8 @@ def replace_keys(table: str, touched: DataFrame, fresh: DataFrame, key: list[str
     (all columns NULL but the bucket), so a bucket whose results all disappeared is still
     rewritten; ``read_keyed`` drops the markers.
     """
+    if touched.isEmpty():
+        return
     spark = fresh.sparkSession
     touched = with_bucket(touched.select(*key).distinct(), key, n_buckets)
     buckets = touched.select(BUCKET).distinct()

@@ -19,12 +19,12 @@ from cropspark.operators import links as lk
 from cropspark.operators.blocks import parse_reports
 from cropspark.operators.vocab import Lookups
 from cropspark.plans.landing import parse_status
-from cropspark.session import new_work_dir
+from cropspark.session import materialize, new_work_dir
 from cropspark.sources import landing as ld
 from cropspark.sources.html import extract_links
 from cropspark.sources.manifest import write_manifest
 from cropspark.sources.tables import read_vocab
-from cropspark.sources.xlsx import decode_workbooks
+from cropspark.sources.xlsx import decode_workbooks, workbook_rows
 from cropspark.streaming.common import (
     DEFAULT_BUCKETS,
     append_part,
@@ -183,24 +183,28 @@ def incremental_update_stream(
     n_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Take in newly landed workbooks as they arrive and keep the published dataset equal to
-    a full rebuild: records of each batch are merged first-wins (by path, then row) into the
-    keyed dataset, which is then republished sorted as Parquet and CSV."""
+    a full rebuild.
+
+    Records are kept per workbook path, and the dataset is republished from all of them, sorted,
+    as Parquet and CSV.  A landing file replaces the records of an archive member at the same
+    path, and a member never replaces a landing file, in whatever order they arrive."""
     from cropspark.plans.jobs import publish
 
     work = _dir(spark, work_dir, "incremental_update")
     table = os.path.join(work, "records")
+    landed_root = os.path.join(work, "landed")
     lookups = Lookups(*read_vocab(spark, tables_dir))
-    order = ds.input_order("path", "row_idx")
-
-    def first_wins(df: DataFrame) -> DataFrame:
-        return ds.dedup_first(df, order=order)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        books = ld.landing_workbooks(batch, archives=True)
-        records = parse_reports(decode_workbooks(books).filter(F.col("error").isNull()).drop("error"), lookups)
-        merge_buckets(table, records, ds.KEY, first_wins, n_buckets)
+        arrived = batch.filter(ld.is_workbook(F.col("path"))).select("path")
+        write_part(arrived, landed_root, batch_id)
+        landed = spark.read.parquet(landed_root).select("path")
+        decoded = materialize(decode_workbooks(ld.landing_workbooks(batch, landed=landed)), "decoded_rows")
+        # A landing file without any rows also takes over its path.
+        touched = arrived.unionAll(decoded.select("path"))
+        replace_keys(table, touched, parse_reports(workbook_rows(decoded), lookups), ["path"], n_buckets)
 
     run_available_now(stream_source(spark, tables_dir, "landing_files", max_files_per_trigger), handle, work)
     empty = parse_reports(spark.createDataFrame([], "path string, row_idx int, width int, cells array<struct<s:string,n:double,d:date>>"), lookups).schema
-    records = read_table_or_empty(spark, table, empty)
+    records = read_keyed(spark, table, empty, ["path"])
     return publish(records, os.path.join(work, "published")).dataset

@@ -109,6 +109,29 @@ def test_incremental_update_equals_backfill(spark, small_dir):
     assert [tuple(r) for r in out.collect()] == [tuple(r) for r in want.collect()]
 
 
+@pytest.mark.parametrize("archive_first", [True, False])
+def test_incremental_update_prefers_landing_files_to_archive_members(spark, small_dir, tmp_path, archive_first):
+    from tests.sheets import GOLDEN
+    from tests.xlsx_writer import workbook_bytes, zip_bytes
+
+    for v in VOCAB:
+        shutil.copy(os.path.join(small_dir, f"{v}.parquet"), tmp_path / f"{v}.parquet")
+    table = tmp_path / "landing_files.parquet"
+    report, other = workbook_bytes([GOLDEN]), workbook_bytes([[["nothing here"]]])
+    archive = ("2025.zip", zip_bytes({"a.xlsx": report}))
+    arrivals = [archive, ("2025/a.xlsx", other)]
+
+    def published() -> int:
+        return streams.incremental_update_stream(spark, str(tmp_path), work_dir=str(tmp_path / "work")).count()
+
+    counts = []
+    for path, content in arrivals if archive_first else arrivals[::-1]:
+        spark.createDataFrame([(path, len(content), content)], "path string, length long, content binary").write.mode("append").parquet(str(table))
+        counts.append(published())
+    assert counts[0] > 0 if archive_first else counts[0] == 0
+    assert counts[1] == landing.backfill_dataset(spark, str(tmp_path)).count() == 0
+
+
 def test_replace_keys_empties_a_bucket_whose_results_vanish(spark):
     from cropspark.streaming.common import read_keyed, replace_keys
 
