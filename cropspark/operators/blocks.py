@@ -105,8 +105,10 @@ def classify_rows(rows: DataFrame, lookups: Lookups) -> DataFrame:
     df = df.withColumn(
         "marker_activity", F.when(cls == "activity", activity_of(b))
     ).withColumn("header_five", F.when(cls == "table_header", C.five_year_layout(cells)))
+    # Other rows never become records, so their percentages are not parsed.
+    may_be_kept = (F.col("is_total_label") | F.col("state_code").isNotNull()) & (F.col("width") >= 5)
     return df.withColumns(
-        {f"raw_{m}": C.cell_percent(C.cell_at(cells, i)) for m, i in MEASURE_COLUMN.items()}
+        {f"raw_{m}": F.when(may_be_kept, C.cell_percent(C.cell_at(cells, i))) for m, i in MEASURE_COLUMN.items()}
     )
 
 
