@@ -20,8 +20,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of every group of near-duplicates."""
-    others = near_duplicates.near_duplicate_groups(docs).where("NOT kept").select("doc_id")
+    """Keep the first document of every group of near-duplicates, which share 80 % of their word runs or more."""
+    others = near_duplicates.near_duplicate_groups(docs, percent=80).where("NOT kept").select("doc_id")
     return docs.join(others, "doc_id", "left_anti")
 
 

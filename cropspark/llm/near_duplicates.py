@@ -19,6 +19,7 @@ Large groups do not make all their pairs:
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -32,10 +33,16 @@ from cropspark.session import materialize
 
 WORDS = 5
 UNIVERSE_BITS = 20
-BANDS, ROWS = 32, 6  # a pair with similarity 0.85 is missed with a probability of 3e-7
+ROWS = 6  # coordinates of a band
+MISSED = 3e-7  # accepted probability that a pair just similar enough shares no band
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def bands_needed(percent: int) -> int:
+    """Bands for which a pair with a similarity of ``percent`` is missed no more often than ``MISSED``."""
+    return math.ceil(math.log(MISSED) / math.log1p(-((min(percent, 99) / 100) ** ROWS)))
+
+
 def shingles(text: str, width: int = WORDS) -> np.ndarray:
     """Sorted distinct 64-bit codes of the runs of ``width`` words (lower-case ASCII, split at
     ASCII white space); a shorter text is one shingle, a text without words has none."""
@@ -54,7 +61,7 @@ def shingles(text: str, width: int = WORDS) -> np.ndarray:
 class Signer:
     """Circulant MinHash signatures, cut into hashed bands."""
 
-    def __init__(self, bands: int = BANDS, rows: int = ROWS, seed: int = 1):
+    def __init__(self, bands: int, rows: int = ROWS, seed: int = 1):
         self.bands, self.rows = bands, rows
         self.shifts = np.arange(bands * rows)
         ranks = np.random.default_rng(seed).permutation(1 << UNIVERSE_BITS).astype(np.uint32)
@@ -71,11 +78,11 @@ class Signer:
         return out.view(np.int64).tolist()
 
 
-def sketch(text: Column | str) -> Column:
+def sketch(text: Column | str, bands: int) -> Column:
     """Struct ``n_shingles, set_key`` (equal for equal sets), ``bands`` (none without words)."""
 
     def make() -> Callable[[str], tuple]:
-        signer = Signer()
+        signer = Signer(bands)
 
         def one(t: str) -> tuple:
             codes = shingles(t)
@@ -133,7 +140,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     document's own).  Texts without words are linked with nothing.  A row without ``doc_id`` is in
     no group: its component is null and it is kept.
     """
-    sketches = materialize(docs.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"), "sketches")
+    sketches = materialize(docs.select("doc_id", sketch("text", bands_needed(percent)).alias("s")).select("doc_id", "s.*"), "sketches")
     known = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = known.groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     classes = materialize(classes, "classes")

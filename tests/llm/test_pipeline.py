@@ -7,6 +7,7 @@ import os
 import pytest
 
 import corpus_pipeline
+from cropspark.llm import near_duplicates
 
 # Made-up addresses.
 PROSE = {"en": "the river runs through the old town and people walk there", "de": "der fluss geht durch die alte stadt und viele leute gehen dort"}
@@ -33,3 +34,13 @@ def test_mix_keeps_rows_without_an_id(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     mixed = [r.doc_id for r in corpus_pipeline.mixed_sources(spark, docs, "").collect()]
     assert set(mixed) == {None, 1, 3, 5}
+
+
+def test_copies_with_a_similarity_from_80_percent_go(spark):
+    words = [f"w{i}" for i in range(104)]  # 100 runs of five words
+    texts = [words, [*words[:50], "x", *words[51:98], *["y"] * 6], [*words[:90], *(f"z{i}" for i in range(14))], [*words[:70], *(f"v{i}" for i in range(34))]]
+    sets = [set(near_duplicates.shingles(" ".join(t)).tolist()) for t in texts]
+    likeness = [len(sets[0] & s) / len(sets[0] | s) for s in sets]
+    assert 0.80 <= likeness[1] < 0.85 and max(likeness[2:]) < 0.80, likeness
+    docs = spark.createDataFrame([(i, " ".join(t), "en", "s1", 0) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()} == {0, 2, 3}
