@@ -4,7 +4,8 @@ A text becomes a unit vector of TF-IDF weighted letter trigrams (UTF-8 bytes, lo
 to a fixed number of dimensions).  Each language is described by a few centroids, found by
 spherical k-means over labelled texts, so that differing kinds of text in one language do not
 blur into one average.  A text takes the language of the centroid with the highest cosine and is
-*rejected* when it lies much farther from that centroid than any text it was learned from.
+*rejected* when it lies farther from that centroid than nearly all texts of the language do from the
+centroids of the others.  Texts with few trigrams lie farther from any centroid, which is allowed for.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from cropspark.llm.texts import has_letter, per_text
 
 DIMENSIONS = 4096
+HALF_SEEN = 200  # distinct trigrams of a text whose squared cosines come half as far as those of an endless text
 UNKNOWN = "und"
 
 # Lower-case ASCII letters and all non-ASCII bytes stand for themselves, the rest for a blank.
@@ -32,24 +34,32 @@ def trigram_counts(text: str) -> np.ndarray:
     return np.bincount((codes * np.uint32(2654435761)) >> np.uint32(20), minlength=DIMENSIONS).astype(np.float32)
 
 
+def reach(counts: np.ndarray) -> np.ndarray:
+    """How far the cosines of texts can come by their distinct trigrams (short and repetitive texts
+    have few); near 1 for a text with very many."""
+    distinct = np.maximum((counts > 0).sum(-1), 1)
+    return np.sqrt(distinct / (distinct + HALF_SEEN))
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]  # of each centroid
     centroids: np.ndarray  # unit vectors, one row each
     idf: np.ndarray
-    floor: np.ndarray  # lowest accepted cosine of each centroid
+    floor: np.ndarray  # lowest accepted cosine with each centroid, as a share of the text's reach
 
-    def vector(self, text: str) -> np.ndarray:
-        weights = np.log1p(trigram_counts(text)) * self.idf
+    def vector(self, counts: np.ndarray) -> np.ndarray:
+        weights = np.log1p(counts) * self.idf
         return weights / max(float(np.linalg.norm(weights)), 1e-9)
 
     def classify(self, text: str) -> tuple[str, float, bool]:
         """Language, cosine to its nearest centroid, and whether that is too far to accept."""
         if not self.languages or not has_letter(text):
             return UNKNOWN, 0.0, True
-        cosines = self.centroids @ self.vector(text)
+        counts = trigram_counts(text)
+        cosines = self.centroids @ self.vector(counts)
         best = int(np.argmax(cosines))
-        return self.languages[best], float(np.clip(cosines[best], 0, 1)), bool(cosines[best] < self.floor[best])
+        return self.languages[best], float(np.clip(cosines[best], 0, 1)), bool(cosines[best] < self.floor[best] * reach(counts))
 
 
 def cluster(vectors: np.ndarray, k: int, passes: int = 12) -> np.ndarray:
@@ -65,12 +75,23 @@ def cluster(vectors: np.ndarray, k: int, passes: int = 12) -> np.ndarray:
     return centres
 
 
-def train(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 500, clusters: int = 4, slack: float = 0.2) -> LanguageModel:
+def unseen_cosines(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Cosine of each vector to its nearest centre, had the vector not been part of any."""
+    cosines = vectors @ centres.T
+    nearest = np.argmax(cosines, axis=1)
+    sums = np.array([vectors[nearest == i].sum(0) for i in range(len(centres))])
+    others = sums[nearest] - vectors
+    cosines[np.arange(len(vectors)), nearest] = (others * vectors).sum(1) / np.maximum(np.linalg.norm(others, axis=1), 1e-3)
+    return cosines.max(1)
+
+
+def train(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 500, clusters: int = 4, outliers: float = 0.01, slack: float = 0.7) -> LanguageModel:
     """Learn from about ``per_language`` texts of each language, chosen by a hash of the text.
 
-    Rows without a text, a letter or a language are left out.  ``slack`` scales the lowest
-    cosine met in training to the cosine below which a text is rejected.  Without any labelled
-    row the model knows no language and rejects every text.
+    Rows without a text, a letter or a language are left out.  A text is rejected
+    below ``slack`` times the cosine that all but the share ``outliers`` of the language's texts
+    come to, both taken as shares of ``reach``.  Without any labelled row the model
+    knows no language and rejects every text.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = known.groupBy("lang").count()
@@ -87,8 +108,8 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", per_langu
     for name in sorted(set(names)):
         own = vectors[names == name]
         centres = cluster(own, clusters)
-        cosines = own @ centres.T
-        lowest = float(cosines.max(1).min()) * slack
+        shares = unseen_cosines(own, centres) / reach(counts[names == name])
+        lowest = float(np.quantile(shares, outliers, method="lower")) * slack
         languages += [str(name)] * len(centres)
         centroids.append(centres)
         floor += [lowest] * len(centres)

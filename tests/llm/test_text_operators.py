@@ -119,3 +119,13 @@ def test_languages(spark, mid_dir):
     assert model.classify("")[0] == model.classify("12 % \n")[0] == "und"
     assert model.classify("Это совсем другой язык и другая азбука.")[2]
     assert language.train(docs.limit(0)).classify("text") == ("und", 0.0, True)
+
+
+def test_texts_in_a_language_not_learned_are_rejected(spark, mid_dir):
+    docs = spark.read.parquet(os.path.join(mid_dir, "documents.parquet"))
+    unseen = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    for left_out in ("fr", "es", "de"):
+        model = language.train(docs.where(~unseen & (F.col("lang") != left_out)))
+        rows = docs.where(unseen | (F.col("lang") == left_out)).select("lang", language.identify("text", model).rejected.alias("rejected")).collect()
+        foreign, clean = [[r.rejected for r in rows if (r.lang == left_out) == other] for other in (True, False)]
+        assert sum(foreign) >= 0.98 * len(foreign) and sum(clean) <= 0.01 * len(clean), left_out
