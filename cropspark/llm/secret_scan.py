@@ -1,13 +1,16 @@
 """Secrets in texts: candidates by pattern, false positives removed by a random forest.
 
-Any long run of key characters with a digit is a candidate.  Most are no secrets (numbers, ids,
-paths), so a random forest judges each by its length, its changes between kinds of characters, how
-much of it is made of dictionary words, whether it stands in a path, and the words beside it.  It
-is trained from labelled findings.  All steps are DataFrame expressions and Spark ML.
+Any long run of key characters with a digit is a candidate, and so is any value of eight or more
+characters that is assigned to a credential word.  Most are no secrets (numbers, ids, paths, prose),
+so a random forest judges each by its length, its changes between kinds of characters, how much of
+it is made of dictionary words or common letter pairs, whether it stands in a path, and the words
+beside it.  It is trained from labelled findings.  All steps are DataFrame expressions and Spark ML.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -17,15 +20,29 @@ from pyspark.sql import functions as F
 
 from cropspark.session import materialize
 
-_KEY = "[A-Za-z0-9+/_=-]"
-CANDIDATE = rf"(?<!{_KEY})(?=[A-Za-z+/_=-]*+[0-9]){_KEY}{{16,}}+"
+CREDENTIAL_WORDS = ("token", "secret", "passw", "pwd", "key", "auth", "credential", "bearer")
+
+#: What stands between the start of a credential word and the value (or its quote): the rest of
+#: the name, a sign of assignment and perhaps the scheme of an authorization header.
+ASSIGNMENT = rf"(?i:{'|'.join(CREDENTIAL_WORDS)})[\w.-]{{0,20}}[\"'\]]{{0,2}}\s{{0,3}}[:=>]{{1,2}}\s{{0,3}}(?:(?i:bearer|basic|token)\s{{1,3}})?"
+_AFTER_SIGN = r"(?<=[:=>]\s{0,3}[\"']?|(?i:bearer|basic|token)\s{1,3}[\"']?)"  # quick to check, so it comes first
+_BARE = r"[^\s\"'`<>,;&(){}\[\]]"
+#: A quoted value may have blanks; without a closing quote nearby it ends like one without quotes.
+ASSIGNED = (
+    rf"{_AFTER_SIGN}(?:(?<={ASSIGNMENT}\")[^\"\r\n]{{8,256}}+(?=\")|(?<={ASSIGNMENT}')[^'\r\n]{{8,256}}+(?=')"
+    rf"|(?<={ASSIGNMENT}[\"']?)(?![:=>]){_BARE}{{8,}}(?<!\.))"
+)
+_KEY = "[A-Za-z0-9+/_-]"
+LONG_RUN = rf"(?<!{_KEY})(?=[A-Za-z+/_-]*+[0-9]){_KEY}{{16,}}+(?:={{1,2}}(?![^\s,;)<]))?"
+CANDIDATE = f"{ASSIGNED}|{LONG_RUN}"
 BESIDE = 40  # characters looked at on either side
 
 #: Common parts of names and words; what they cover is unlikely to be random.
 DICTIONARY = ("the", "and", "ing", "tion", "test", "user", "name", "file", "path", "data", "page", "item", "index", "image", "version", "example", "http", "www", "com", "html")
-CREDENTIAL_WORDS = ("token", "secret", "passw", "pwd", "key", "auth", "credential", "bearer")
+#: The most common letter pairs of several languages; random letters rarely form them.
+COMMON_PAIRS = "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de ra ro ic ne ea ch ll ma si om ur la un em ri li ss".split()
 
-FEATURES = ("size", "changes", "kinds", "digits", "distinct", "dictionary", "in_path", "credential_word", "assigned", "quoted")
+FEATURES = ("size", "changes", "kinds", "digits", "distinct", "dictionary", "common_pairs", "in_path", "credential_word", "assigned", "quoted")
 
 
 def candidates(docs: DataFrame) -> DataFrame:
@@ -34,21 +51,28 @@ def candidates(docs: DataFrame) -> DataFrame:
     found = docs.select("doc_id", "text").where(F.col("text").rlike(CANDIDATE))
     found = found.select("doc_id", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("values"), F.split("text", CANDIDATE, -1).alias("gaps"))
     sizes = lambda parts: F.aggregate(F.transform(parts, F.char_length), F.lit(0), lambda s, n: s + n)
+    part = lambda parts, step: F.coalesce(F.get(parts, F.col("i") + step), F.lit(""))
     each = found.select("doc_id", "values", "gaps", F.posexplode("values").alias("i", "value"))
     each = each.select(
         "doc_id",
         (sizes(F.slice("gaps", F.lit(1), F.col("i") + 1)) + sizes(F.slice("values", F.lit(1), F.col("i")))).alias("start"),
         "value",
-        F.right(F.get("gaps", F.col("i")), F.lit(BESIDE)).alias("before"),
-        F.left(F.get("gaps", F.col("i") + 1), F.lit(BESIDE)).alias("after"),
+        F.right(F.concat(part("gaps", -1), part("values", -1), part("gaps", 0)), F.lit(BESIDE)).alias("before"),
+        F.left(F.concat(part("gaps", 1), part("values", 1), part("gaps", 2)), F.lit(BESIDE)).alias("after"),
     )
     return each.select("*", *_features())
 
 
+def common_pairs(value: Column) -> Column:
+    """Share of the letters of a value that start a common letter pair."""
+    pairs = F.regexp_count(F.lower(value), F.lit(f"(?={'|'.join(COMMON_PAIRS)})"))
+    return pairs / F.greatest(F.regexp_count(value, F.lit("[A-Za-z]")), F.lit(1))
+
+
 def _features() -> list[Column]:
     value, before = F.col("value"), F.lower("before")
     size = F.char_length(value)
-    runs = [F.regexp_count(value, F.lit(kind)) for kind in ("[0-9]+", "[a-z]+", "[A-Z]+", "[+/_=-]+")]
+    runs = [F.regexp_count(value, F.lit(kind)) for kind in ("[0-9]+", "[a-z]+", "[A-Z]+", "[^0-9A-Za-z]+")]
     left = F.regexp_replace(F.lower(value), "|".join(DICTIONARY), "")
     features = (
         size,
@@ -57,23 +81,26 @@ def _features() -> list[Column]:
         F.char_length(F.regexp_replace(value, "[^0-9]", "")) / size,
         F.size(F.array_distinct(F.split(value, ""))),
         1 - F.char_length(left) / size,
+        common_pairs(value),
         value.contains("/") | before.rlike(r"[/.\\]$"),
         before.rlike("|".join(CREDENTIAL_WORDS)),
-        before.rlike(r"[=:]\s*[\"']?$"),
+        F.col("before").rlike(rf"{ASSIGNMENT}[\"']?$"),
         before.rlike("[\"']$") & F.col("after").rlike("^[\"']"),
     )
     return [f.cast("double").alias(name) for f, name in zip(features, FEATURES)]
 
 
-def train(labelled: DataFrame, per_label: int = 2000, seed: int = 1) -> PipelineModel | None:
+def train(*labelled: DataFrame, per_label: int = 2000, seed: int = 1) -> PipelineModel | None:
     """A random forest from labelled findings: ``candidates`` with a boolean ``is_secret``.
 
-    At most ``per_label`` findings of each label are used, chosen by a hash of their values.
+    At most ``per_label`` findings of each label are used from each table, chosen by a hash of their
+    values, so that a large table does not crowd out a small one.
     None without findings of both labels.
     """
-    known = labelled.select(*FEATURES, F.col("is_secret").cast("double").alias("label"), F.xxhash64("value", "before").alias("place")).where("label IS NOT NULL")
-    parts = [known.where(F.col("label") == label).orderBy("place", *FEATURES).limit(per_label) for label in (0, 1)]
-    sample = materialize(parts[0].unionAll(parts[1]), "findings")  # training reads it many times
+    columns = (*FEATURES, F.col("is_secret").cast("double").alias("label"), F.xxhash64("value", "before").alias("place"))
+    known = [table.select(*columns).where("label IS NOT NULL") for table in labelled]
+    parts = [table.where(F.col("label") == label).orderBy("place", *FEATURES).limit(per_label) for table in known for label in (0, 1)]
+    sample = materialize(reduce(DataFrame.unionAll, parts), "findings")  # training reads it many times
     if sample.select("label").distinct().count() < 2:
         return None
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=seed)

@@ -146,3 +146,20 @@ def test_secret_scan_learns_from_labelled_findings(spark):
     assert all(r.is_secret == (r.doc_id % 2 == 1) for r in secret_scan.judge(found, model).collect())
     assert secret_scan.train(found.limit(0).withColumn("is_secret", F.lit(True))) is None
     assert secret_scan.judge(found, None).where("is_secret").count() == 90
+
+
+def test_values_assigned_to_a_credential_word_are_candidates(spark):
+    # Made-up credentials.
+    texts = {
+        'api_key = "QwRtYpSdFgHjKlZx" here': "QwRtYpSdFgHjKlZx",
+        "password: sunflower.": "sunflower",
+        "{'db_passwd': 'pa,ss; word'}": "pa,ss; word",
+        "TOKEN=aB3dE5gH&next=1": "aB3dE5gH",
+        "Authorization: Bearer abcdefghijkl, more": "abcdefghijkl",
+        "SECRET_2=0123456789abcdefXYZ== and so on": "0123456789abcdefXYZ==",
+        "password: short": None,
+        "the sunflower and its seeds": None,
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.value, r.start) for r in secret_scan.candidates(docs).collect()}
+    assert found == {(i, value, text.index(value)) for i, (text, value) in enumerate(texts.items()) if value}
