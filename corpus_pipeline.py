@@ -20,9 +20,15 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of every group of near-duplicates, which share 80 % of their word runs or more."""
-    others = near_duplicates.near_duplicate_groups(docs, percent=80).where("NOT kept").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti")
+    """Keep one row of every group of near-duplicates, which share 80 % of their word runs or more: the
+    one with the smallest ``doc_id``.  Rows count each by itself, as ids may be missing or repeated."""
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), percent=80)
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    groups = materialize(groups, "row-groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")).alias("first"))
+    others = groups.select("_row").join(first.select("first._row"), "_row", "left_anti")
+    return rows.join(others, "_row", "left_anti").drop("_row")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -44,3 +44,11 @@ def test_copies_with_a_similarity_from_80_percent_go(spark):
     assert 0.80 <= likeness[1] < 0.85 and max(likeness[2:]) < 0.80, likeness
     docs = spark.createDataFrame([(i, " ".join(t), "en", "s1", 0) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
     assert {r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()} == {0, 2, 3}
+
+
+def test_copies_are_judged_by_row(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcd")
+    rows = [(5, a), (5, a), (None, b), (None, b), (7, c), (8, c), (8, d), (None, None), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s1", 0) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(5, a), (None, b), (7, c), (8, d), (None, None), (None, None)], key=str)
