@@ -4,12 +4,13 @@ with the main results of one operator, in columns that are easy to compare betwe
 from __future__ import annotations
 
 import os
+import string
 import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropspark.llm import fingerprints, language, licenses, mixing, near_duplicates, personal_data, quality, token_files, tokens
+from cropspark.llm import filter_audit, fingerprints, language, licenses, merkle, mixing, near_duplicates, personal_data, quality, simhash, token_files, tokens
 from cropspark.session import new_work_dir
 from cropspark.sources.tables import table_path
 
@@ -109,3 +110,25 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.train(docs.where(~held_out("doc_id")))
     named = docs.select("doc_id", held_out("doc_id").alias("held_out"), language.identify("text", model).alias("l"))
     return named.select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), "l.score", "l.rejected")
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every text, and the documents that it reaches over similar fingerprints."""
+    return simhash.simhash_groups(documents(spark, tables_dir))
+
+
+def dataset_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle tree over all documents, and whether each still leads to its root after the text of one in
+    five, by a checksum, was turned to lower case."""
+    docs = documents(spark, tables_dir)
+    leaf = lambda text: merkle.leaf_hash("doc_id", "source", "lang", "n_chars", text)
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = docs.select("doc_id", "source", leaf("text").alias("leaf"), F.when(changed, leaf(lower)).alias("found"))
+    proofs = merkle.merkle_proofs(leaves).withColumn("folded_root", merkle.fold(F.coalesce("found", "leaf"), F.col("steps")))
+    return proofs.select("doc_id", "leaf", "subroot", "root", merkle.proof_hash(F.col("steps")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from every source, in all orders of application."""
+    return filter_audit.filter_audit(documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "labels")))
