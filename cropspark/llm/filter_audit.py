@@ -94,9 +94,10 @@ def failed_filters(docs: DataFrame) -> DataFrame:
     rows = matrix.select(F.explode(F.arrays_zip(F.col("rows").alias("row"), entries.alias("counts"))).alias("r"))
     words, distinct = F.aggregate("r.counts", F.lit(0).cast("long"), lambda n, c: n + c), F.size("r.counts")
     rows = materialize(rows.select("r.row.*", words.alias("n_words"), distinct.alias("n_distinct")), "measured")
-    first = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    rows = rows.join(first.select("digest", "first"), "digest", "left")
-    fails = ["n_words < 50", "100 * n_distinct < 65 * n_words", "100 * capitals > 5 * chars", "symbols", "coalesce(doc_id > first, false)"]
+    # The first document of each text, found again by its id: a text of many copies is no hot key.
+    first = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("original", F.lit(True))
+    rows = rows.join(first, ["digest", "doc_id"], "left")
+    fails = ["n_words < 50", "100 * n_distinct < 65 * n_words", "100 * capitals > 5 * chars", "symbols", "doc_id IS NOT NULL AND original IS NULL"]
     return rows.select("doc_id", "source", F.expr(" + ".join(f"{1 << i} * int({f})" for i, f in enumerate(fails))).alias("failed"))
 
 

@@ -14,12 +14,15 @@ Large groups do not make all their pairs:
    two sets as similar as required must share one of their rarest shingles, and early enough in
    the order of rareness.  Copies that differ too much have rare shingles of their own and meet
    nobody, so this step loses no link and stays small.
+
+Documents must agree in two bands to be compared at all.  One common band is what many documents with
+a passage in common have, and their full sets are the costly part of a comparison.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
+import itertools
 from collections.abc import Callable
 
 import numpy as np
@@ -34,13 +37,15 @@ from cropspark.session import materialize
 WORDS = 5
 UNIVERSE_BITS = 20
 ROWS = 6  # coordinates of a band
-MISSED = 3e-7  # accepted probability that a pair just similar enough shares no band
+MISSED = 1e-5  # accepted probability that a pair just similar enough agrees in fewer than two bands
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def bands_needed(percent: int) -> int:
     """Bands for which a pair with a similarity of ``percent`` is missed no more often than ``MISSED``."""
-    return math.ceil(math.log(MISSED) / math.log1p(-((min(percent, 99) / 100) ** ROWS)))
+    agree = (min(percent, 99) / 100) ** ROWS
+    missed = lambda bands: (1 - agree) ** (bands - 1) * (1 - agree + bands * agree)
+    return next(bands for bands in itertools.count(2) if missed(bands) <= MISSED)
 
 
 def shingles(text: str, width: int = WORDS) -> np.ndarray:
@@ -94,6 +99,13 @@ def sketch(text: Column | str, bands: int) -> Column:
     return per_text(make, "n_shingles long, set_key binary, bands array<long>")(text)
 
 
+def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rep, codes``: the full sets of the wanted documents."""
+    codes = per_text(lambda: lambda t: (shingles(t).view(np.int64).tolist(),), "codes array<long>")("text")
+    found = docs.select("doc_id", "text").join(wanted.toDF("doc_id").distinct(), "doc_id").select(F.col("doc_id").alias("rep"), codes.alias("s"))
+    return found.select("rep", "s.codes").dropDuplicates(["rep"])
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full sets are similar enough."""
     left = pairs.join(sets.select(F.col("rep").alias("a"), F.col("codes").alias("a_codes")), "a")
@@ -102,34 +114,55 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return shared.where(f"100 * shared >= {percent} * (sizes - shared)").select("a", "b")
 
 
+def _members(classes: DataFrame) -> DataFrame:
+    """``bucket, rep, n, members`` for every representative in a bucket with others."""
+    # Dealt by bucket once, for the count and for the search.
+    banded = classes.select("rep", F.explode("bands").alias("bucket")).repartition("bucket")
+    buckets = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    return banded.join(buckets, "bucket").join(classes.select("rep", "n"), "rep")
+
+
 def _star_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Each member of a bucket with the bucket's pivot."""
+    """Each member of a bucket with the bucket's pivot, if the two share another bucket."""
     weight = members.groupBy("rep").agg(F.sum("members").alias("weight"))
     weighed = members.join(weight, "rep")
-    pivots = weighed.groupBy("band", "code").agg(F.max(F.struct("weight", -F.col("rep"), "n")).alias("top"))
-    pivots = pivots.select("band", "code", (-F.col("top.col2")).alias("pivot"), F.col("top.n").alias("pivot_n"))
-    pairs = members.join(pivots, ["band", "code"]).where(f"rep <> pivot AND 100 * least(n, pivot_n) >= {percent} * greatest(n, pivot_n)")
-    return pairs.select(F.least("rep", "pivot").alias("a"), F.greatest("rep", "pivot").alias("b")).distinct()
+    pivots = weighed.groupBy("bucket").agg(F.max(F.struct("weight", -F.col("rep"), "n")).alias("top"))
+    pivots = pivots.select("bucket", (-F.col("top.col2")).alias("pivot"), F.col("top.n").alias("pivot_n"))
+    pairs = members.join(pivots, "bucket").where(f"rep <> pivot AND 100 * least(n, pivot_n) >= {percent} * greatest(n, pivot_n)")
+    pairs = pairs.select("rep", "pivot").distinct()
+    places = members.select("bucket", "rep")
+    shared = pairs.join(places, "rep").join(places.withColumnRenamed("rep", "pivot"), ["bucket", "pivot"])
+    often = shared.groupBy("rep", "pivot").agg(F.count(F.lit(1)).alias("shared")).where("shared > 1")
+    return often.select(F.least("rep", "pivot").alias("a"), F.greatest("rep", "pivot").alias("b")).distinct()
+
 
+def _apart(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs with several labels, with the label that is ``most`` frequent there."""
+    labels = rows.groupBy(key, "label").agg(F.count(F.lit(1)).alias("n"))
+    most = labels.groupBy(key).agg(F.max(F.struct("n", "label")).alias("top"), F.count(F.lit(1)).alias("labels")).where("labels > 1")
+    return rows.join(most.select(key, F.col("top.label").alias("most")), key)
 
-def _prefix_pairs(members: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that met in a bucket of three or more and may be similar."""
+
+def _pending(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``rep, label`` of the members that twice met one of another component in a bucket of three or more."""
     label = F.coalesce("component", "rep").alias("label")
-    labelled = members.where("members > 2").join(components.withColumnRenamed("node", "rep"), "rep", "left").select("band", "code", "rep", label)
-    mixed = labelled.groupBy("band", "code").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    pending = labelled.join(mixed, ["band", "code"], "left_semi").select("rep", "label").distinct()
+    labelled = members.where("members > 2").join(components.withColumnRenamed("node", "rep"), "rep", "left").select("bucket", "rep", label)
+    return _apart(labelled, "bucket").groupBy("rep", "label").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("rep", "label")
+
+
+def _prefix_pairs(pending: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that may be similar."""
     codes = materialize(sets.join(pending, "rep").select("rep", "label", F.size("codes").alias("n"), F.explode("codes").alias("shingle")), "shingles")
     counts = codes.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
     rank = F.row_number().over(Window.partitionBy("rep").orderBy("holders", "shingle")) - 1
     prefix = codes.join(counts, "shingle").withColumn("rank", rank).where(f"holders > 1 AND 100 * (n - rank) >= {percent} * n")
-    prefix = materialize(prefix.select("shingle", "rep", "label", "n", "rank"), "prefixes")
-    across = prefix.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    prefix = prefix.join(across, "shingle", "left_semi")
-    a, b = prefix.alias("a"), prefix.alias("b")
+    prefix = materialize(_apart(materialize(prefix.select("shingle", "rep", "label", "n", "rank"), "prefixes"), "shingle"), "prefixes-apart")
+    # Holders of a shingle that are nearly all in one component are compared with the others only.
+    a, b = prefix.where("label <> most").alias("a"), prefix.alias("b")
     # Similar sets share at least percent / (100 + percent) of their summed sizes.
     enough = f"{100 + percent} * least(a.n - a.rank, b.n - b.rank) >= {percent} * (a.n + b.n)"
-    met = a.join(b, F.expr(f"a.shingle = b.shingle AND a.rep < b.rep AND a.label <> b.label AND {enough}"))
-    return met.select(F.col("a.rep").alias("a"), F.col("b.rep").alias("b")).distinct()
+    met = a.join(b, F.expr(f"a.shingle = b.shingle AND a.label <> b.label AND {enough}"))
+    return met.select(F.least("a.rep", "b.rep").alias("a"), F.greatest("a.rep", "b.rep").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -144,17 +177,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     known = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = known.groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     classes = materialize(classes, "classes")
-    banded = classes.select("rep", "n", F.posexplode("bands").alias("band", "code"))
-    buckets = banded.groupBy("band", "code").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = materialize(banded.join(buckets, ["band", "code"]), "members")
-
-    wanted = members.select(F.col("rep").alias("doc_id")).distinct()
-    codes = per_text(lambda: lambda t: (shingles(t).view(np.int64).tolist(),), "codes array<long>")("text")
-    sets = docs.select("doc_id", "text").join(wanted, "doc_id").select(F.col("doc_id").alias("rep"), codes.alias("s"))
-    sets = materialize(sets.select("rep", "s.codes").dropDuplicates(["rep"]), "sets")
-
-    links = materialize(_verified(_star_pairs(members, percent), sets, percent), "links")
-    more = _verified(_prefix_pairs(members, sets, connected_components(links), percent), sets, percent)
+    members = materialize(_members(classes), "members")
+    pairs = materialize(_star_pairs(members, percent), "pairs")
+    # The texts are read again once, for all sets that one of the two searches may need.
+    often = members.where("members > 2").groupBy("rep").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    sets = materialize(_shingle_sets(docs, pairs.select("a").unionAll(pairs.select("b")).unionAll(often.select("rep"))), "sets")
+    links = materialize(_verified(pairs, sets, percent), "links")
+    pending = materialize(_pending(members, connected_components(links)), "pending")
+    more = _verified(_prefix_pairs(pending, sets, percent), sets, percent)
     components = connected_components(links.unionAll(more)).withColumnRenamed("node", "rep")
 
     ends = classes.join(components, "rep", "left").select("set_key", F.coalesce("component", "rep").alias("group"))
