@@ -440,3 +440,42 @@ def year_ago_consistency(records: DataFrame, tolerance: float = 0.0005) -> DataF
         "report_date", "crop", "crop_season", "activity", "state", "prev_year_pct", "year_ago_progress",
         diff.alias("diff"),
     )
+
+
+def stalled_fieldwork(records: DataFrame) -> DataFrame:
+    """Spells of at least two weekly reports in which a state's unfinished work did not advance.
+
+    A report continues the spell of the one a week before if both lie strictly between 0 and 1 and it is no
+    higher; any other report starts a spell of its own.  The number of spells started so far names the
+    spell, and those of a single report are dropped.
+    """
+    open_progress = F.when((F.col("progress_pct") > 0) & (F.col("progress_pct") < 1), F.col("progress_pct"))
+    reports = records.where("NOT is_total").select(*KEY, "five_year_avg_pct", open_progress.alias("progress_pct"))
+    # Reports a multiple of seven days apart form a grid of their own.
+    grid = Window.partitionBy(*SERIES, F.pmod(F.unix_date("report_date"), F.lit(7))).orderBy("report_date")
+    before = F.lag(F.struct("report_date", "progress_pct")).over(grid)
+    goes_on = (F.datediff("report_date", before.report_date) == 7) & (F.col("progress_pct") <= before.progress_pct)
+    starts = F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1)
+    spells = reports.withColumn("starts", starts).withColumn("spell", F.sum("starts").over(grid)).where("progress_pct IS NOT NULL")
+    last = F.max_by(F.struct("progress_pct", "five_year_avg_pct"), "report_date")
+    found = spells.groupBy(*SERIES, F.weekday("report_date"), "spell").agg(
+        F.min("report_date").alias("start_date"), F.max("report_date").alias("end_date"), (F.count(F.lit(1)) - 1).alias("n_weeks"), last.alias("last")
+    )
+    gap = F.col("last.progress_pct") - F.col("last.five_year_avg_pct")
+    return found.where("n_weeks > 0").select(*SERIES, "start_date", "end_date", "n_weeks", "last.progress_pct", gap.alias("five_year_gap"))
+
+
+def season_timing_trend(records: DataFrame) -> DataFrame:
+    """By how many days a year the date of half progress moves from season to season.
+
+    A season counts once, however many reports it has.  Its day is counted from 1 January of the year that
+    its name starts with; seasons without such a year are left out.
+    """
+    year = F.when(F.col("crop_season").rlike("^[0-9]{4}"), F.left("crop_season", F.lit(4)).cast("int"))
+    seasons = milestone_weeks(records).withColumn("year", year).where("half_date IS NOT NULL AND year IS NOT NULL")
+    seasons = seasons.withColumn("day", F.datediff("half_date", F.make_date("year", F.lit(1), F.lit(1))))
+    return seasons.groupBy("crop", "activity", "state").agg(
+        F.count(F.lit(1)).alias("n_seasons"),
+        F.avg("day").alias("mean_day"),
+        F.when(F.min("year") < F.max("year"), F.regr_slope("day", "year")).alias("days_per_year"),
+    )

@@ -546,3 +546,43 @@ WHERE p.prev_year_pct IS NOT NULL AND a.year_ago_progress IS NOT NULL
   AND abs(p.prev_year_pct - a.year_ago_progress) > 0.0005
 """
 )
+
+
+def stalled_fieldwork(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sr.stalled_fieldwork(published(spark, tables_dir))
+
+
+STALLED_FIELDWORK_SQL = (
+    PUBLISHED_SQL
+    + """
+, r AS (SELECT *, date_diff('day', DATE '1970-01-03', report_date) AS day FROM published
+        WHERE NOT is_total AND progress_pct > 0 AND progress_pct < 1),
+l AS (SELECT r.*, p.day IS NULL AS first FROM r LEFT JOIN r p ON p.crop = r.crop AND p.crop_season = r.crop_season
+        AND p.activity = r.activity AND p.state = r.state AND p.day = r.day - 7 AND p.progress_pct >= r.progress_pct),
+s AS (SELECT l.*, (SELECT max(f.day) FROM l f WHERE f.first AND f.crop = l.crop AND f.crop_season = l.crop_season
+        AND f.activity = l.activity AND f.state = l.state AND f.day <= l.day AND (l.day - f.day) % 7 = 0) AS start FROM l)
+SELECT crop, crop_season, activity, state, min(report_date) AS start_date, max(report_date) AS end_date,
+  count(*) - 1 AS n_weeks, arg_max(progress_pct, day) AS progress_pct,
+  list(progress_pct - five_year_avg_pct ORDER BY day DESC)[1] AS five_year_gap
+FROM s GROUP BY crop, crop_season, activity, state, start HAVING count(*) > 1
+"""
+)
+
+
+def season_timing_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sr.season_timing_trend(published(spark, tables_dir))
+
+
+SEASON_TIMING_TREND_SQL = (
+    PUBLISHED_SQL
+    + """
+, m AS (SELECT crop, activity, state, crop_season, min(report_date) AS half_date FROM published
+        WHERE progress_pct BETWEEN 0.5 AND 1 AND regexp_matches(crop_season, '^[0-9]{4}')
+        GROUP BY crop, activity, state, crop_season),
+d AS (SELECT *, CAST(left(crop_season, 4) AS INTEGER) AS year,
+        date_diff('day', make_date(CAST(left(crop_season, 4) AS INTEGER), 1, 1), half_date) AS day FROM m)
+SELECT crop, activity, state, count(*) AS n_seasons, avg(day) AS mean_day,
+  CASE WHEN min(year) < max(year) THEN regr_slope(day, year) END AS days_per_year
+FROM d GROUP BY crop, activity, state
+"""
+)

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from cropspark.operators.series import fit_progress_curves, forecast_completion_week, yearly_progress_comparison
+from cropspark.operators.series import fit_progress_curves, forecast_completion_week, season_timing_trend, stalled_fieldwork, yearly_progress_comparison
 
 COLS = (
     "report_date date, crop string, crop_season string, activity string, state string, "
@@ -78,3 +78,50 @@ def test_same_week_of_earlier_seasons(spark):
         ("2021/22", day(2022, 3, 3), 0.4, 0.1),
         ("2019/20", day(2020, 2, 28), None, None),
     }
+
+
+def test_stalls_end_at_a_missing_week_a_null_and_a_rise(spark):
+    week = lambda k: dt.date(2024, 9, 7) + dt.timedelta(days=7 * k)
+    made = {
+        "rise": [0.1, 0.1, 0.05, 0.2, 0.2, 0.3],
+        "null": [0.4, 0.4, None, 0.4, 0.4],
+        "gap": {0: 0.5, 1: 0.5, 3: 0.5, 4: 0.4, 5: 0.4},
+        "ends": [0.0, 0.0, 0.9, 1.0, 1.0, 56.0],
+        "off grid": {0: 0.5, 1 / 7: 0.7, 1: 0.5, 8 / 7: 0.7},
+    }
+    rows = []
+    for state, values in made.items():
+        pairs = values.items() if isinstance(values, dict) else enumerate(values)
+        rows += [(week(k), "soybeans", "2024/25", "planting", state, False, p, 0.3 if k == 5 else None) for k, p in pairs]
+    rows += [(week(k), "soybeans", "2024/25", "planting", "Total", True, 0.5, None) for k in range(3)]
+    found = stalled_fieldwork(spark.createDataFrame(rows, COLS + ", five_year_avg_pct double")).collect()
+    assert {(r.state, r.start_date, r.end_date, r.n_weeks, r.progress_pct, r.five_year_gap and round(r.five_year_gap, 9)) for r in found} == {
+        ("rise", week(0), week(2), 2, 0.05, None),
+        ("rise", week(3), week(4), 1, 0.2, None),
+        ("null", week(0), week(1), 1, 0.4, None),
+        ("null", week(3), week(4), 1, 0.4, None),
+        ("gap", week(0), week(1), 1, 0.5, None),
+        ("gap", week(3), week(5), 2, 0.4, 0.1),
+        ("off grid", week(0), week(1), 1, 0.5, None),
+        ("off grid", week(1 / 7), week(8 / 7), 1, 0.7, None),
+    }
+
+
+def test_timing_trend_weighs_every_season_the_same(spark):
+    halves = {
+        "later": {"2020/21": "2020-10-01", "2021/22": "2021-10-03", "2023/24": "2023-10-07"},
+        "one year": {"2022/23": "2022-12-31", "2022": "2023-01-02"},
+        "unnamed": {"safra": "2022-01-01"},
+    }
+    rows = []
+    for state, seasons in halves.items():
+        for season, half in seasons.items():
+            day = dt.date.fromisoformat(half)
+            rows.append((day - dt.timedelta(days=7), "rice", season, "harvest", state, False, 0.49))
+            # Later reports and values typed a hundred times too large do not matter.
+            rows += [(day + dt.timedelta(days=7 * k), "rice", season, "harvest", state, False, 0.5) for k in range(1 + 9 * (season == "2020/21"))]
+            rows.append((day - dt.timedelta(days=14), "rice", season, "harvest", state, False, 56.0))
+    found = {r.state: (r.n_seasons, round(r.mean_day, 6), r.days_per_year and round(r.days_per_year, 6)) for r in season_timing_trend(spark.createDataFrame(rows, COLS)).collect()}
+    days = [274, 275, 279]  # counted from 1 January; 2020 is a leap year
+    slope = sum((x - 4 / 3) * y for x, y in zip((0, 1, 3), days)) / sum((x - 4 / 3) ** 2 for x in (0, 1, 3))
+    assert found == {"later": (3, 276.0, round(slope, 6)), "one year": (2, 365.0, None)}
