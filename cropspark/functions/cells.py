@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cropspark.functions.text import FLAGS, FLAGS_CI, WS, ascii_digits, nonblank, strip_ws
+from cropspark.functions.text import FLAGS_CI, WS, ascii_digits, nonblank, strip_ws
 
 CELL = T.StructType(
     [
@@ -41,11 +41,8 @@ ACTIVITY_RE = FLAGS_CI + r"^(Semeadura|Colheita)" + WS + r"*\*?" + WS + r"*$"
 TABLE_HEADER_RE = FLAGS_CI + r"^(Estado|Unidade da Federa[çc][ãa]o)$"
 # Publisher's total row, such as '12 estados'.
 TOTAL_RE = FLAGS_CI + r"^\d+" + WS + r"*estados?$"
-# A percentage: the left-most number followed to the end only by '%' and one annotation
-# (a run of asterisks, a parenthesized note, or superscript parentheses and digits).
-_NUMBER = r"(\d+(?:[.,]\d+)?)"
-_ANNOTATIONS = (r"\*+", r"\(.*\)", r"[⁽⁾\d]+")
-PERCENT_RE = f"{FLAGS}{_NUMBER}{WS}*%?{WS}*(?:{'|'.join(_ANNOTATIONS)})?{WS}*$"
+# Superscript parentheses, which with digits between or beside them mark a footnote.
+RAISED = "⁽⁾"
 # Fallback: the whole text as a signed decimal number ('5,' reads as 5).
 DECIMAL_RE = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
@@ -55,16 +52,34 @@ def cell_at(cells: Column, idx: int) -> Column:
     return F.get(cells, idx)
 
 
+def _last_number(text: Column) -> Column:
+    """The number that ends the text, up to one percent sign; NULL when there is none."""
+    text = strip_ws(text)
+    text = F.when(text.endswith("%"), strip_ws(F.left(text, F.length(text) - 1))).otherwise(text)
+    return nonblank(F.regexp_extract(text, "(?:[0-9]+[.,])?[0-9]+$", 0))
+
+
 def text_percent(text: Column) -> Column:
-    """Fraction from a percentage text, or NULL; ``'12,3% **'`` gives 0.123."""
-    t = strip_ws(text)
-    num = F.regexp_extract(t, PERCENT_RE, 1)
-    whole = ascii_digits(F.regexp_replace(t, ",", "."))
-    return (
-        F.when((t == "") | (t == "-"), F.lit(None).cast("double"))
-        .when(num != "", F.try_divide(ascii_digits(F.regexp_replace(num, ",", ".")).try_cast("double"), F.lit(100.0)))
-        .when(whole.rlike(DECIMAL_RE), F.try_divide(whole.try_cast("double"), F.lit(100.0)))
+    """Fraction from a percentage text, or NULL; ``'12,3% **'`` gives 0.123.
+
+    A note may follow the number: asterisks, something in parentheses, or digits and superscript
+    parentheses.  The last character tells which, so the note is cut off and the number before it read.
+    Where a text can be cut in several places, the left-most number counts.  A text without such a number
+    may still be a signed decimal number as a whole."""
+    t = ascii_digits(strip_ws(text))
+    before_brackets = F.transform(F.split(t, r"\("), _last_number)
+    before_brackets = F.array_compact(F.slice(before_brackets, 1, F.size(before_brackets) - 1))
+    number = (
+        F.when(t.endswith("*"), _last_number(F.rtrim(t, F.lit("*"))))
+        .when(t.endswith(")"), F.get(before_brackets, 0))
+        .otherwise(F.coalesce(
+            _last_number(F.rtrim(t, F.lit(RAISED + "0123456789"))),
+            nonblank(F.regexp_extract(t, f"((?:[0-9]+[.,])?[0-9]+)[{RAISED}0-9]*$", 1)),
+        ))
     )
+    whole = F.translate(t, ",", ".")
+    number = F.coalesce(F.translate(number, ",", "."), F.when(whole.rlike(DECIMAL_RE), whole))
+    return F.when(t != "-", F.try_divide(number.try_cast("double"), F.lit(100.0)))
 
 
 def cell_percent(cell: Column) -> Column:

@@ -177,23 +177,3 @@ SELECT label,
     WHEN 'semeadura' THEN 'planting' WHEN 'colheita' THEN 'harvest' END AS activity
 FROM l WHERE label IS NOT NULL
 """
-
-_NUMBER = "([0-9]+(?:[.,][0-9]+)?)"
-_ANNOTATION = "(?:[*]+|[(].*[)]|[⁽⁾0-9]+)?"
-_PERCENT_PATTERN = _NUMBER + f"{_WS_CLASS}*%?{_WS_CLASS}*{_ANNOTATION}{_WS_CLASS}*$"
-
-CLEAN_PERCENT_SQL = f"""
-WITH e AS (
-  SELECT path, row_idx, CAST(g.col AS INTEGER) AS col, cells[g.col] AS c
-  FROM sheet_rows, LATERAL (SELECT unnest(generate_series(3, least(6, len(cells)))) AS col) g),
-t AS (SELECT *, trim(c.s, {_WS_CHARS_EXPR}) AS txt FROM e),
-m AS (SELECT *, regexp_extract(txt, '{_PERCENT_PATTERN}', 1) AS num, replace(txt, ',', '.') AS whole FROM t)
-SELECT path, row_idx, col,
-  CASE WHEN c.n IS NOT NULL THEN c.n
-       WHEN c.s IS NULL THEN NULL
-       WHEN txt = '' OR txt = '-' THEN NULL
-       WHEN num <> '' THEN CAST(replace(num, ',', '.') AS DOUBLE) / 100
-       WHEN regexp_full_match(whole, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(whole AS DOUBLE) / 100
-  END AS pct
-FROM m
-"""

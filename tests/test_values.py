@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,33 @@ def test_percentages(spark):
             assert got[i] == pytest.approx(want), (v, got[i])
 
 
+def read_percentage(text: str) -> float | None:
+    """The left-most number followed only by a percent sign and one note, tried at every place."""
+    text = text.strip()
+    for start in range(len(text)):
+        for end in range(len(text), start, -1):
+            whole, sep, part = text[start:end].replace(",", ".").partition(".")
+            if not whole.isdecimal() or (sep and not part.isdecimal()):
+                continue
+            rest = text[end:].strip()
+            note = rest.removeprefix("%").strip()
+            in_brackets = len(note) > 1 and note[0] == "(" and note[-1] == ")"
+            if in_brackets or not note.strip("*") or all(c.isdecimal() or c in "⁽⁾" for c in note):
+                return float(f"{whole}.{part or 0}") / 100
+    try:
+        return float(text.replace(",", ".")) / 100
+    except ValueError:
+        return None
+
+
+def test_percentages_of_random_texts(spark):
+    rnd = random.Random(1)
+    texts = sorted({"".join(rnd.choices("01٣5,.% *()⁽⁾-+x", k=rnd.randint(0, 8))) for _ in range(20_000)})
+    df = spark.createDataFrame([(t, _cell(t)) for t in texts], "t string, c struct<s:string, n:double, d:date>")
+    wrong = [(r.t, r.p, read_percentage(r.t)) for r in df.select("t", cell_percent(F.col("c")).alias("p")).collect() if r.p != read_percentage(r.t)]
+    assert not wrong, wrong[:5]
+
+
 def test_text_helpers(spark):
     # made-up labels with odd spacing: tabs, no-break and ideographic spaces, decomposed accents
     texts = [" \tGoiás ", "Mato  Grosso", "Goiás", "Feijão 1ª", "ﬁle ½", "　x　"]
