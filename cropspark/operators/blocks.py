@@ -12,6 +12,8 @@ All functions take and return DataFrames; vocabularies are DataFrames too.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +53,9 @@ RECORD_COLUMNS = [
     "source_file",
 ]
 MEASURES = ["progress_pct", "prev_week_pct", "prev_year_pct", "five_year_avg_pct"]
+# A path may go on, after this character, with where the workbook came from (archive and member).  It
+# keeps workbooks of equal name apart while their rows are read.
+ORIGIN = "\0"
 # Column index of each measure: C is the same week last year, D the previous week, E the
 # report week and F the five-year average.
 MEASURE_COLUMN = {"prev_year_pct": 2, "prev_week_pct": 3, "progress_pct": 4, "five_year_avg_pct": 5}
@@ -135,7 +140,10 @@ def classified_table(rows: DataFrame, lookups: Lookups, rejected_texts: bool = F
 
 
 def with_context(
-    classified: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, materialize_steps: bool = True
+    classified: DataFrame,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+    materialize_steps: bool = True,
+    carries: Sequence[Carry] = (),
 ) -> DataFrame:
     """Carry each row's context down its workbook.
 
@@ -149,6 +157,8 @@ def with_context(
     The date step depends on the acceptance flags of the first step, so (unless
     ``materialize_steps`` is off) the first step's narrow output is written once to the work
     folder instead of being recomputed inside the second step's block summaries.
+
+    Further ``carries`` become columns of their own.
     """
     cls = F.col("row_class")
     is_hdr = cls == "crop_header"
@@ -169,6 +179,7 @@ def with_context(
                 ),
                 kind="last_before",
             ),
+            *carries,
         ],
         block_rows,
     )
@@ -248,8 +259,8 @@ def with_measures(df: DataFrame) -> DataFrame:
     return df
 
 
-def assemble_records(kept: DataFrame, lookups: Lookups) -> DataFrame:
-    """The 14 record columns plus ``path`` and ``row_idx`` lineage."""
+def assemble_records(kept: DataFrame, lookups: Lookups, *more: str) -> DataFrame:
+    """The 14 record columns plus ``path`` and ``row_idx`` lineage, and ``more`` columns of ``kept``."""
     df = with_state_name(kept, "state_code", lookups, out="_state_name")
     total = F.col("is_total")
     return df.select(
@@ -263,9 +274,10 @@ def assemble_records(kept: DataFrame, lookups: Lookups) -> DataFrame:
         F.when(total, F.lit("")).otherwise(F.col("state_code")).alias("state_code"),
         "is_total",
         *MEASURES,
-        F.substring_index("path", "/", -1).alias("source_file"),
+        F.substring_index(F.substring_index("path", ORIGIN, 1), "/", -1).alias("source_file"),
         "path",
         "row_idx",
+        *more,
     )
 
 
@@ -283,6 +295,15 @@ def parse_reports(
     return assemble_records(kept, lookups)
 
 
+def parse_with_misplaced(rows: DataFrame, lookups: Lookups, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """``parse_reports`` with a column ``misplaced``: the nearest block header above the record names an
+    unknown crop, so the record was credited to the crop of an earlier block."""
+    cls = F.col("row_class")
+    unknown = F.when(cls.isin("crop_header", "unknown_header"), cls == "unknown_header")
+    ctx = with_context(classified_table(rows, lookups), block_rows, carries=[Carry("misplaced", unknown)])
+    return assemble_records(with_measures(kept_rows(ctx)), lookups, "misplaced")
+
+
 # --- single-purpose views over the same steps --------------------------------------------
 
 

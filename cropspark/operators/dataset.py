@@ -52,6 +52,60 @@ def sort_dataset(records: DataFrame, order: Column | None = None) -> DataFrame:
     return records.orderBy(*SORT_KEY, order)
 
 
+def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Records added, removed or changed between two datasets that hold each report key once.
+
+    Both are stacked and grouped by key, so keys and values compare null-safely and each dataset is
+    shuffled once, without a join.  Only the record columns count, not where a record was read."""
+    values = [c for c in RECORD_COLUMNS if c not in KEY]
+    both = old.select(*KEY, F.struct(*values).alias("old"), F.lit(None).alias("new")).unionByName(
+        new.select(*KEY, F.lit(None).alias("old"), F.struct(*values).alias("new"))
+    )
+    held = both.groupBy(*KEY).agg(F.first("old", ignorenulls=True).alias("old"), F.first("new", ignorenulls=True).alias("new"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return held.where("NOT old <=> new").select(
+        *KEY,
+        change.alias("change"),
+        F.col("old.progress_pct").alias("old_progress"),
+        F.col("new.progress_pct").alias("new_progress"),
+        F.col("old.source_file").alias("old_source_file"),
+        F.col("new.source_file").alias("new_source_file"),
+    )
+
+
+def first_and_placed(records: DataFrame, order: Column) -> DataFrame:
+    """Per report key the ``published`` record, first in input order, and the first one that is not
+    ``misplaced`` (``placed``, NULL if there is none), out of one aggregate."""
+    record = F.struct(*[c for c in RECORD_COLUMNS if c not in KEY], "misplaced", order.alias("order"))
+    placed = F.when(~F.col("misplaced"), order)
+    return records.groupBy(*KEY).agg(F.min_by(record, order).alias("published"), F.min_by(record, placed).alias("placed"))
+
+
+def misplaced_changes(held: DataFrame) -> DataFrame:
+    """What leaving out misplaced records changes in the published dataset, from ``first_and_placed``."""
+    return held.where("published.misplaced").select(
+        *KEY,
+        F.when(F.col("placed").isNull(), "removed").otherwise("replaced").alias("change"),
+        "published.progress_pct",
+        "published.source_file",
+        F.col("placed.progress_pct").alias("new_progress"),
+        F.col("placed.source_file").alias("new_source_file"),
+    )
+
+
+def replace_folders(old: DataFrame, fresh: DataFrame, folders: list[str]) -> DataFrame:
+    """``old`` records with those of refreshed folders replaced by the ``fresh`` ones.
+
+    A folder is the first part of ``source_path``.  It is refreshed if it is one of ``folders`` (any, if
+    the list is empty) and has a fresh record."""
+    folder = F.when(F.col("source_path").contains("/"), F.substring_index("source_path", "/", 1)).otherwise("")
+    fresh = fresh.withColumn("_folder", folder)
+    if folders:
+        fresh = fresh.where(F.col("_folder").isin(folders))
+    kept = old.withColumn("_folder", folder).join(fresh.select("_folder").distinct(), "_folder", "left_anti")
+    return kept.unionByName(fresh.select(*kept.columns)).drop("_folder")
+
+
 def duplicate_count(records: DataFrame) -> DataFrame:
     per_key = records.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
     return per_key.agg(

@@ -31,6 +31,15 @@ class Published:
     csv_path: str | None
 
 
+def write_dataset(dataset: DataFrame, out_dir: str) -> tuple[str | None, str | None]:
+    """Write the dataset as Parquet and CSV under ``out_dir``, nothing when it is empty; returns the paths."""
+    parquet_path, csv_path = os.path.join(out_dir, "records.parquet"), os.path.join(out_dir, "records.csv")
+    if not write_parquet(dataset, parquet_path):
+        return None, None
+    write_csv(dataset, csv_path)
+    return parquet_path, csv_path
+
+
 def publish(records: DataFrame, out_dir: str, order: Column | None = None) -> Published:
     """De-duplicate parsed records (first per key in input order), sort, write Parquet and CSV
     under ``out_dir`` (nothing when there are no records) and summarize.
@@ -43,19 +52,42 @@ def publish(records: DataFrame, out_dir: str, order: Column | None = None) -> Pu
     records = records.withColumn("_order", order)
     first = materialize(ds.dedup_first(records, order=F.col("_order")), "deduplicated_records")
     dataset = first.orderBy(*ds.SORT_KEY, "_order").select(*RECORD_COLUMNS)
-    parquet_path = os.path.join(out_dir, "records.parquet")
-    csv_path = os.path.join(out_dir, "records.csv")
-    wrote = write_parquet(dataset, parquet_path)
-    if wrote:
-        write_csv(dataset, csv_path)
+    parquet_path, csv_path = write_dataset(dataset, out_dir)
     duplicates = ds.duplicate_count(records)
     summary = ds.dataset_summary(first)
     for name, frame in (("duplicates", duplicates), ("summary", summary)):
         for row in frame.collect():
             log.info("%s: %s", name, row.asDict())
-    if not wrote:
+    if not parquet_path:
         dataset = records.sparkSession.createDataFrame([], RECORD_SCHEMA)
-    return Published(dataset, duplicates, summary, parquet_path if wrote else None, csv_path if wrote else None)
+    return Published(dataset, duplicates, summary, parquet_path, csv_path)
+
+
+def publish_if_changed(records: DataFrame, old: DataFrame, out_dir: str) -> DataFrame:
+    """De-duplicate parsed records and write them under ``out_dir`` if they differ from the dataset ``old``.
+
+    Returns the differences.  Without records nothing is written, and nothing counts as removed: an empty
+    parse is a failed one."""
+    order = ds.input_order("path", "row_idx")
+    first = materialize(ds.dedup_first(records, order=order), "deduplicated_records")
+    changes = ds.snapshot_changes(old, first)
+    if first.isEmpty():
+        log.warning("no records; the published dataset stays as it is")
+        return changes.limit(0)
+    changes = materialize(changes, "changes")
+    if changes.isEmpty():
+        log.info("no record changed; nothing written")
+    else:
+        write_dataset(first.orderBy(*ds.SORT_KEY, order).select(*RECORD_COLUMNS), out_dir)
+    return changes
+
+
+def publish_placed(records: DataFrame, out_dir: str) -> DataFrame:
+    """Write the dataset without ``misplaced`` records under ``out_dir``; returns what that changes."""
+    held = materialize(ds.first_and_placed(records, ds.input_order("path", "row_idx")), "first_and_placed")
+    placed = held.where("placed IS NOT NULL").select(*ds.KEY, "placed.*")
+    write_dataset(placed.orderBy(*ds.SORT_KEY, "order").select(*RECORD_COLUMNS), out_dir)
+    return ds.misplaced_changes(held)
 
 
 def reexport(spark: SparkSession, source: str, out_dir: str, formats: str = "parquet,csv") -> DataFrame:

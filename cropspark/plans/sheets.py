@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cropspark.operators import blocks as bk
+from cropspark.operators import dataset as ds
 from cropspark.operators.carry import DEFAULT_BLOCK_ROWS
 from cropspark.operators.vocab import Lookups, with_state_name
 from cropspark.functions.text import WS, WS_CHARS
+from cropspark.plans import jobs
+from cropspark.session import materialize, new_work_dir
 from cropspark.sources.tables import read_table, read_vocab
 
 
@@ -121,12 +129,43 @@ def rejected_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_only_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded rows to the published, de-duplicated, sorted dataset (Parquet and CSV)."""
-    from cropspark.plans.jobs import publish
-    from cropspark.session import new_work_dir
+    records = bk.parse_reports(rows(spark, tables_dir), lookups(spark, tables_dir))
+    return jobs.publish(records, new_work_dir(spark, "parse_only_dataset")).dataset
+
 
+def publish_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse all sheets again, list what differs from the dataset published before, and publish the new one
+    (Parquet and CSV under ``out_dir``) only if something does."""
     records = bk.parse_reports(rows(spark, tables_dir), lookups(spark, tables_dir))
-    return publish(records, new_work_dir(spark, "parse_only_dataset")).dataset
+    old = ds.dedup_first(read_table(spark, tables_dir, "progress_history"))
+    return jobs.publish_if_changed(records, old, out_dir or new_work_dir(spark, "publish_changes"))
+
+
+def drop_unknown_crop_blocks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the dataset without records of unknown crops that were credited to the crop above them, and
+    list the published records that this replaces or removes."""
+    records = bk.parse_with_misplaced(rows(spark, tables_dir), lookups(spark, tables_dir))
+    return jobs.publish_placed(records, out_dir or new_work_dir(spark, "drop_unknown_crop_blocks"))
+
+
+def in_folders(sheet_rows: DataFrame, folders: list[str]) -> DataFrame:
+    """The rows of workbooks in ``folders``: prefixes of the path, a filter that reaches the scan, so the cells
+    of other folders are not read."""
+    return sheet_rows.where(reduce(or_, [F.col("path").startswith(f"{folder}/") for folder in folders]))
+
+
+def refresh_years(spark: SparkSession, tables_dir: str, years: Sequence[int] = (2025, 2023), out_dir: str | None = None) -> DataFrame:
+    """Parse the workbooks of some years again and replace these years in the record history.
 
+    Without ``years``, every folder that has a record is refreshed."""
+    folders = [f"{year:04d}" for year in dict.fromkeys(years)]
+    asked = in_folders(rows(spark, tables_dir), folders) if folders else rows(spark, tables_dir)
+    fresh = materialize(bk.parse_reports(asked, lookups(spark, tables_dir)).withColumnRenamed("path", "source_path"), "fresh_records")
+    old = read_table(spark, tables_dir, "progress_history")
+    merged = materialize(ds.dedup_first(ds.replace_folders(old, fresh.select(*old.columns), folders)), "refreshed_records")
+    dataset = ds.sort_dataset(merged)
+    jobs.write_dataset(dataset, out_dir or new_work_dir(spark, "refresh_years"))
+    return dataset
 
 
 def label_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
