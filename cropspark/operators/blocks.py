@@ -290,9 +290,12 @@ def parse_reports(
 
     Nothing crosses workbooks; repeated keys are all kept (de-duplication comes later).
     """
-    ctx = with_context(classified_table(rows, lookups), block_rows)
-    kept = with_measures(kept_rows(ctx))
-    return assemble_records(kept, lookups)
+    return parse_classified(classified_table(rows, lookups), lookups, block_rows)
+
+
+def parse_classified(classified: DataFrame, lookups: Lookups, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """``parse_reports`` from classified rows; several steps read them, so they should be stored."""
+    return assemble_records(with_measures(kept_rows(with_context(classified, block_rows))), lookups)
 
 
 def parse_with_misplaced(rows: DataFrame, lookups: Lookups, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:

@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropspark.operators.blocks import parse_reports
+from cropspark.operators import dataset as ds
+from cropspark.operators.blocks import RECORD_COLUMNS, parse_reports
 from cropspark.operators.vocab import Lookups
+from cropspark.plans.jobs import publish, write_dataset
 from cropspark.session import materialize, new_work_dir
 from cropspark.sources import landing as ld
 from cropspark.sources.tables import read_table, read_vocab
@@ -76,33 +78,41 @@ def corrupt_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_parse_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing workbook: whether it opened, and how many records it gave."""
     lookups = Lookups(*read_vocab(spark, tables_dir))
-    books = files(spark, tables_dir).filter(ld.is_workbook(F.col("path")))
-    return parse_status(decode_workbooks(books), lookups)
+    return parse_status(files(spark, tables_dir).filter(ld.is_workbook(F.col("path"))), lookups)
 
 
-def parse_status(decoded: DataFrame, lookups: Lookups) -> DataFrame:
-    """``(path, status, n_records)`` from decoded rows (error rows mark unreadable files).
+def parse_status(books: DataFrame, lookups: Lookups) -> DataFrame:
+    """``(path, status, n_records)`` of every workbook file, also of those without any cell.
 
     The decoded rows feed two branches (errors and records), so they are written once
     instead of decoding every file twice.
     """
-    decoded = materialize(decoded, "decoded_rows")
+    decoded = materialize(decode_workbooks(books), "decoded_rows")
     errors = decoded.filter(F.col("error").isNotNull()).select("path").distinct()
-    counts = parse_reports(workbook_rows(decoded), lookups).groupBy("path").agg(
-        F.count(F.lit(1)).alias("n_records")
-    )
-    all_paths = decoded.select("path").distinct()
-    return (
-        all_paths.join(errors.withColumn("_bad", F.lit(True)), "path", "left")
-        .join(counts, "path", "left")
-        .select(
-            "path",
-            F.when(F.col("_bad"), F.lit("error")).otherwise(F.lit("ok")).alias("status"),
-            F.when(F.col("_bad"), F.lit(0)).otherwise(F.coalesce("n_records", F.lit(0))).cast("long").alias(
-                "n_records"
-            ),
-        )
-    )
+    counts = parse_reports(workbook_rows(decoded), lookups).groupBy("path").agg(F.count(F.lit(1)).alias("n_records"))
+    found = books.select("path").join(errors.withColumn("_bad", F.lit(True)), "path", "left").join(counts, "path", "left")
+    n_records = F.when(F.col("_bad"), 0).otherwise(F.coalesce("n_records", F.lit(0))).cast("long")
+    return found.select("path", F.when(F.col("_bad"), "error").otherwise("ok").alias("status"), n_records.alias("n_records"))
+
+
+def backfill_archives(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All records of the yearly archives, with their archive and member, and which of them are published.
+
+    Nothing crosses workbooks, even where two archives hold the same file.  Per report key the record of the
+    first archive counts, in it that of the first workbook.  The published ones are written as Parquet and
+    CSV under ``out_dir``."""
+    decoded = materialize(decode_workbooks(ld.archive_workbooks(files(spark, tables_dir))), "decoded_rows")
+    records = parse_reports(workbook_rows(decoded), Lookups(*read_vocab(spark, tables_dir)))
+    path = F.col("path")
+    records = materialize(records.withColumn("archive_path", ld.archive_of(path)).withColumn("member_path", ld.member_of(path)), "archive_records")
+    order = F.struct(ld.path_order(F.col("archive_path")).alias("archive"), "source_file", "row_idx")
+    # The winners are found again by their place, so a key that many workbooks repeat is no hot key.
+    first = records.groupBy(*ds.KEY).agg(F.min_by(F.struct("path", "row_idx"), order).alias("first"))
+    flagged = records.join(first.select("first.*", F.lit(True).alias("_first")), ["path", "row_idx"], "left")
+    flagged = flagged.withColumn("is_published", F.coalesce("_first", F.lit(False)))
+    published = flagged.where("is_published").orderBy(*ds.SORT_KEY, order).select(*RECORD_COLUMNS)
+    write_dataset(published, out_dir or new_work_dir(spark, "backfill_archives"))
+    return flagged.select(*RECORD_COLUMNS, "archive_path", "member_path", "row_idx", "is_published")
 
 
 def backfill_dataset(spark: SparkSession, tables_dir: str, years: list[int] | None = None) -> DataFrame:
@@ -111,19 +121,17 @@ def backfill_dataset(spark: SparkSession, tables_dir: str, years: list[int] | No
     With ``years``, only those year folders are read and records are taken in the order the
     years were requested (then path, then row), so for a key present in several requested
     years the earliest-requested year wins.  Without, every workbook is read in path order.
+    Archives that hold workbooks of the same name give the records of each.
     """
-    from cropspark.operators.dataset import input_order
-    from cropspark.plans.jobs import publish
-
     lookups = Lookups(*read_vocab(spark, tables_dir))
-    books = ld.landing_workbooks(files(spark, tables_dir), archives=True)
-    order = input_order("path", "row_idx")
+    books = ld.landing_workbooks(files(spark, tables_dir))
+    order = ds.input_order("path", "row_idx")
     if years:
         requested = F.array(*[F.lit(f"{int(y):04d}") for y in dict.fromkeys(years)])
         rank = F.array_position(requested, F.split(F.col("path"), "/")[0])
         # Filtered before decoding: other years' files are never opened.
         books = books.filter((rank > 0) & (F.instr("path", "/") > 0))
-        order = F.struct(rank.alias("rank"), input_order("path", "row_idx").alias("pos"))
+        order = F.struct(rank.alias("rank"), order.alias("pos"))
     decoded = materialize(decode_workbooks(books), "decoded_rows")
     records = parse_reports(workbook_rows(decoded), lookups)
     return publish(records, new_work_dir(spark, "backfill_dataset"), order=order).dataset

@@ -28,32 +28,50 @@ ANCHOR_SCHEMA = T.StructType(
 )
 
 
+# Elements without an end tag.
+VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+
+
 class _Anchors(HTMLParser):
+    """Collects the anchors of a page.  One whose end tag is missing ends at the next anchor, or with the
+    element that it is in."""
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.found: list[tuple[str, list[str]]] = []
-        self.open: list[list[str]] = []
+        self.tags: list[str] = []  # open elements, outermost first
+        self.texts: list[str] | None = None  # of the open anchor
 
     def handle_starttag(self, tag, attrs):
-        if tag != "a":
-            return
-        href = None
-        for k, v in attrs:
-            if k == "href":
-                href = v if v is not None else ""
-                break
-        texts: list[str] = []
-        if href is not None:
-            self.found.append((href, texts))
-        self.open.append(texts)
+        if tag == "a":
+            self.close_anchor()
+            self.texts = []
+            href = next((value or "" for name, value in attrs if name == "href"), None)
+            if href is not None:
+                self.found.append((href, self.texts))
+        if tag not in VOID:
+            self.tags.append(tag)
+
+    def close_anchor(self):
+        if self.texts is not None:
+            self.tags.reverse()
+            self.tags.remove("a")
+            self.tags.reverse()
+            self.texts = None
 
     def handle_endtag(self, tag):
-        if tag == "a" and self.open:
-            self.open.pop()
+        if tag not in self.tags:
+            return
+        while True:
+            last = self.tags.pop()
+            if last == "a":
+                self.texts = None
+            if last == tag:
+                return
 
     def handle_data(self, data):
-        for texts in self.open:
-            texts.append(data)
+        if self.texts is not None:
+            self.texts.append(data)
 
 
 def href_stem(href: str) -> str:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cropspark.operators.blocks import ORIGIN
 from cropspark.operators.ordering import with_global_rank
 from cropspark.sources.xlsx import ZIP_ERRORS, decode_workbooks
 
@@ -241,18 +242,33 @@ def corrupt_workbooks(files: DataFrame) -> DataFrame:
     return books.select("path", "length").join(errors, "path")
 
 
-def landing_workbooks(files: DataFrame, archives: bool = True, landed: DataFrame | None = None) -> DataFrame:
-    """Workbook files to parse: landing workbooks plus, when ``archives``, archive members
-    placed at ``<year>/<file_name>``; a landing file already at that path is kept.
+def archive_workbooks(files: DataFrame) -> DataFrame:
+    """``path, content`` of the workbooks in the yearly archives.
 
-    ``landed`` holds the ``path`` of every landing workbook when ``files`` are only a part of
-    the landing zone."""
-    books = files.filter(is_workbook(F.col("path"))).select("path", "content")
-    if not archives:
-        return books
-    members = expand_archives(files).select(
-        F.concat_ws("/", F.col("year").cast("string"), F.col("file_name")).alias("path"), "content"
-    ).filter(is_workbook(F.col("path")))
-    fresh = members.join(books.select("path") if landed is None else landed, "path", "left_anti")
-    return books.unionByName(fresh)
+    The path is where the workbook would land, ``<year>/<file_name>``, followed by the archive and the
+    member that it came from, so workbooks of equal name stay apart."""
+    members = expand_archives(files).where(is_workbook(F.col("file_name")))
+    place = F.concat_ws("/", F.col("year").cast("string"), "file_name")
+    return members.select(F.concat_ws(ORIGIN, place, "archive_path", "member_path").alias("path"), "content")
+
+
+def landed_place(path: F.Column) -> F.Column:
+    """The path in the landing zone, of an archive member the one where it would land."""
+    return F.substring_index(path, ORIGIN, 1)
+
+
+def archive_of(path: F.Column) -> F.Column:
+    """The archive that a workbook came from, NULL for one that lies in the landing zone itself."""
+    return F.when(path.contains(ORIGIN), F.substring_index(F.substring_index(path, ORIGIN, 2), ORIGIN, -1))
 
+
+def member_of(path: F.Column) -> F.Column:
+    return F.when(path.contains(ORIGIN), F.substring_index(path, ORIGIN, -1))
+
+
+def landing_workbooks(files: DataFrame) -> DataFrame:
+    """Workbook files to parse: those of the landing zone, and archive members whose place in it is free."""
+    books = files.filter(is_workbook(F.col("path"))).select("path", "content")
+    members = archive_workbooks(files).withColumn("_place", landed_place(F.col("path")))
+    fresh = members.join(books.select(F.col("path").alias("_place")), "_place", "left_anti")
+    return books.unionByName(fresh.drop("_place"))

@@ -1,17 +1,9 @@
 """Shared pieces of the streaming jobs.
 
-Every job reads a table as a stream, handles each micro-batch in ``foreachBatch`` and keeps
-its results in tables under one work folder; the stream's checkpoint lives there too, so a
-stopped job restarts where it left off.  Batch writes are idempotent, so a micro-batch that is
-replayed after a failure changes nothing:
-
-- ``merge_buckets`` keeps a keyed table.  Rows are spread over ``n_buckets`` hash buckets of
-  their key; a batch rewrites only the buckets it touches, each as a function of the bucket's
-  current rows and the batch's rows (first-wins or latest-wins merges are idempotent).  The new
-  buckets are written as a new version beside the old ones; readers take the latest complete
-  version of each bucket, so a stop at any moment loses nothing.
-- ``write_part`` stores a batch's own contribution under its batch id, overwriting on replay;
-  readers aggregate over all parts.
+Every job reads a table as a stream and writes what each micro-batch contributes as a plain Parquet part
+under its batch id; the stream's checkpoint lies beside the parts, so a stopped job goes on where it left
+off, and a batch that is handled again overwrites its own part.  Which of several parts counts for a key is
+settled by an aggregate when the result is read.
 """
 
 from __future__ import annotations
@@ -21,35 +13,9 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cropspark.sources.tables import table_path
 
-BUCKET = "_bucket"
-VERSION = "version"
-DEFAULT_BUCKETS = 64
-
-
-def _file_system(spark: SparkSession, path: str):
-    """Spark's file system for ``path`` (a path or URI), and the path in its terms."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
-
-
-def _folder_status(spark: SparkSession, path: str):
-    files, place = _file_system(spark, path)
-    return files.getFileStatus(place)
-
-
-def complete_versions(spark: SparkSession, table: str) -> list[str]:
-    """Folders of the versions of a bucketed table that were written to the end, oldest first."""
-    files, place = _file_system(spark, table)
-    if not files.exists(place):
-        return []
-    folders = [status.getPath() for status in files.listStatus(place)]
-    done = spark._jvm.org.apache.hadoop.fs.Path
-    return sorted(f.toString() for f in folders if f.getName().startswith(VERSION) and files.exists(done(f, "_SUCCESS")))
-
 
 def stream_source(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
@@ -57,14 +23,14 @@ def stream_source(
     """Table ``name`` of ``tables_dir`` as a stream: a folder of Parquet files, or a single
     ``<name>.parquet`` file picked out of the folder."""
     path = table_path(tables_dir, name)
-    schema = spark.read.parquet(path).schema
+    table = spark.read.parquet(path)
     # Files may arrive long after they were written, so none is too old to be read.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _folder_status(spark, path).isDirectory():
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
+    if os.path.basename(path) in map(os.path.basename, table.inputFiles()):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
+    return reader.parquet(path)
 
 
 def run_available_now(stream: DataFrame, handle: Callable[[DataFrame, int], None], work_dir: str) -> None:
@@ -79,112 +45,14 @@ def run_available_now(stream: DataFrame, handle: Callable[[DataFrame, int], None
     query.awaitTermination()
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-def with_bucket(df: DataFrame, key: list[str], n_buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*key), F.lit(n_buckets)).cast("int"))
-
-
-def read_buckets(spark: SparkSession, table: str, schema) -> DataFrame:
-    """The latest complete version of every bucket, with the bucket column."""
-    versions = complete_versions(spark, table)
-    if not versions:
-        empty = spark.createDataFrame([], schema)
-        return empty if BUCKET in empty.columns else empty.withColumn(BUCKET, F.lit(0))
-    rows = spark.read.option("basePath", table).parquet(*versions)
-    latest = rows.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
-    # One row a bucket, so broadcasting the latest versions is bounded.
-    return rows.join(F.broadcast(latest), [BUCKET, VERSION], "left_semi").drop(VERSION)
-
-
-def rewrite_buckets(table: str, content: DataFrame) -> None:
-    """Replace the buckets of ``table`` that ``content`` holds (it carries the bucket column) by a
-    new version.  What a stopped attempt left of that version is overwritten."""
-    versions = complete_versions(content.sparkSession, table)
-    number = int(versions[-1].rpartition("=")[2]) + 1 if versions else 0
-    content.write.mode("overwrite").partitionBy(BUCKET).parquet(os.path.join(table, f"{VERSION}={number:09d}"))
-
-
-def merge_buckets(
-    table: str,
-    batch: DataFrame,
-    key: list[str],
-    resolve: Callable[[DataFrame], DataFrame],
-    n_buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Merge ``batch`` into keyed ``table``: each touched bucket becomes
-    ``resolve(current rows ∪ batch rows)``."""
-    if batch.isEmpty():
-        return
-    spark = batch.sparkSession
-    rows = with_bucket(batch, key, n_buckets)
-    affected = rows.select(BUCKET).distinct()
-    current = read_buckets(spark, table, rows.schema)
-    # At most n_buckets rows, so broadcasting the touched-bucket list is bounded.
-    current = current.join(F.broadcast(affected), BUCKET, "left_semi")
-    merged = resolve(current.unionByName(rows.select(*current.columns)).drop(BUCKET))
-    rewrite_buckets(table, with_bucket(merged, key, n_buckets).select(*current.columns))
-
-
 def write_part(df: DataFrame, root: str, batch_id: int) -> None:
     """Store one micro-batch's contribution; a replay of the same batch overwrites it."""
     df.write.mode("overwrite").parquet(os.path.join(root, f"batch_id={batch_id}"))
 
 
-def read_table_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A bucketed table without its bucket column."""
-    return read_buckets(spark, path, schema).drop(BUCKET)
-
-
-def replace_keys(table: str, touched: DataFrame, fresh: DataFrame, key: list[str], n_buckets: int = DEFAULT_BUCKETS) -> None:
-    """In keyed ``table``, replace every row whose ``key`` is in ``touched`` by the rows of
-    ``fresh`` (results recomputed for exactly those keys).
-
-    Only the touched buckets are rewritten.  Each touched bucket also gets one marker row
-    (all columns NULL but the bucket), so a bucket whose results all disappeared is still
-    rewritten; ``read_keyed`` drops the markers.
-    """
-    if touched.isEmpty():
-        return
-    spark = fresh.sparkSession
-    touched = with_bucket(touched.select(*key).distinct(), key, n_buckets)
-    buckets = touched.select(BUCKET).distinct()
-    fresh = with_bucket(fresh, key, n_buckets)
-    current = read_buckets(spark, table, fresh.schema).select(*fresh.columns)
-    # At most n_buckets rows, so broadcasting the touched-bucket list is bounded.
-    kept = current.join(F.broadcast(buckets), BUCKET, "left_semi").join(touched, [*key, BUCKET], "left_anti")
-    markers = buckets.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in fresh.schema.fields if f.name != BUCKET], BUCKET
-    )
-    rewrite_buckets(table, kept.filter(F.col(key[0]).isNotNull()).unionByName(fresh).unionByName(markers))
-
-
-def read_keyed(spark: SparkSession, path: str, schema, key: list[str]) -> DataFrame:
-    """A table kept by ``replace_keys``, without its marker rows and bucket column."""
-    return read_table_or_empty(spark, path, schema).filter(F.col(key[0]).isNotNull())
-
-
-def append_part(df: DataFrame, root: str, batch_id: int, key: list[str], n_buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store a micro-batch's input rows under its batch id, partitioned by key bucket (a
-    replay overwrites the same part)."""
-    with_bucket(df, key, n_buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(
-        os.path.join(root, f"batch_id={batch_id}")
-    )
-
-
-def stored_for_keys(spark: SparkSession, root: str, touched: DataFrame, key: list[str], n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """All stored input rows (from every batch so far) of the ``touched`` keys, reading only
-    their buckets."""
-    touched = with_bucket(touched.select(*key).distinct(), key, n_buckets)
-    buckets = touched.select(BUCKET).distinct()
-    stored = spark.read.parquet(root).drop("batch_id")
-    return (
-        stored.join(F.broadcast(buckets), BUCKET, "left_semi")
-        .join(touched, [*key, BUCKET], "left_semi")
-        .drop(BUCKET)
-    )
+def read_parts(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All parts under ``root`` with their ``batch_id``; no rows of ``schema`` before the first one."""
+    try:
+        return spark.read.parquet(root)
+    except AnalysisException:
+        return spark.createDataFrame([], f"{schema}, batch_id int")

@@ -4,6 +4,7 @@ File names, URLs and page markup are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -113,6 +114,78 @@ def test_manifest_round_trip_and_latest_wins(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, manifest.collect()))
 
 
+def test_manifest_is_read_in_parts_wherever_its_lines_end(spark, tmp_path):
+    entries = {f"http://h/{i}{{x}}": (None if i == 7 else f"2025/{i} \\}}.xlsx", dt.datetime(2025, 1, 1, 0, 0, i % 60)) for i in range(3000)}
+    manifest = spark.createDataFrame([(u, *e) for u, e in entries.items()], "url string, path string, downloaded_at timestamp")
+    write_manifest(manifest, str(tmp_path / "own"))
+    text = "\n".join(r.value for r in spark.read.text(str(tmp_path / "own")).collect())
+    assert set(json.loads(text)) == set(entries)
+    # The same document from another writer: on one line, indented, and with braces in its texts.
+    plain = {u.replace("{x}", ""): {"path": p and p.replace("}", ""), "timestamp": t.isoformat(timespec="microseconds") + "Z"} for u, (p, t) in entries.items()}
+    for name, document in {"line": json.dumps(plain), "indented": json.dumps(plain, indent=4), "braces": text.replace("\\u007d", "}")}.items():
+        (tmp_path / name).write_text(document)
+    with_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        assert {r.url: (r.path, r.downloaded_at) for r in read_manifest(spark, str(tmp_path / "own")).collect()} == entries
+        assert {r.url: (r.path, r.downloaded_at) for r in read_manifest(spark, str(tmp_path / "braces")).collect()} == entries
+        for name in ("line", "indented"):
+            read = read_manifest(spark, str(tmp_path / name))
+            assert read.rdd.getNumPartitions() > 5
+            assert {r.url: r.path for r in read.collect()} == {u: e["path"] for u, e in plain.items()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", with_size)
+
+
+def test_workbooks_of_equal_name_in_two_archives_stay_apart(spark, small_dir, tmp_path):
+    from cropspark.plans import landing
+    from tests.sheets import GOLDEN
+
+    day = dt.date(2022, 3, 5)
+
+    def book(state: str, progress: float) -> bytes:
+        head = [["Soja - Safra 2021/22"], [None, "Colheita"], [None, "Estado"], [None, None, None, None, day]]
+        return workbook_bytes([[*head, [None, "Bahia", 0.1, 0.2, progress], [None, state, 0.1, 0.2, 0.5]]])
+
+    archives = {
+        "2022-b.zip": zip_bytes({"x/a.xlsx": book("Goiás", 0.3), "a.xlsx.txt": b"", "~$a.xlsx": b"lock"}),
+        "2022-a.zip": zip_bytes({"a.xlsx": book("Paraná", 0.4), "b.xlsx": b"damaged"}),
+        "old.zip": zip_bytes({"a.xlsx": workbook_bytes([GOLDEN])}),
+        "2021.zip": b"damaged",
+    }
+    for name in ("crop_names", "state_names"):
+        os.symlink(os.path.join(small_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    _files(spark, archives.items()).write.parquet(str(tmp_path / "landing_files.parquet"))
+
+    found = landing.backfill_archives(spark, str(tmp_path), str(tmp_path / "out")).where("report_date = '2022-03-05'").collect()
+    assert {(r.archive_path, r.member_path, r.source_file, r.row_idx, r.state, r.progress_pct, r.is_published) for r in found} == {
+        ("2022-a.zip", "a.xlsx", "a.xlsx", 5, "Bahia", 0.4, True),
+        ("2022-a.zip", "a.xlsx", "a.xlsx", 6, "Paraná", 0.5, True),
+        ("2022-b.zip", "x/a.xlsx", "a.xlsx", 5, "Bahia", 0.3, False),
+        ("2022-b.zip", "x/a.xlsx", "a.xlsx", 6, "Goiás", 0.5, True),
+    }
+    published = [(r.report_date, r.state, r.progress_pct) for r in spark.read.parquet(str(tmp_path / "out" / "records.parquet")).orderBy("report_date", "crop", "activity", "state").collect()]
+    assert published[:3] == [(day, "Bahia", 0.4), (day, "Goiás", 0.5), (day, "Paraná", 0.5)] and len(published) == 11  # two of the nine records of the third workbook share a key
+
+    whole = landing.backfill_dataset(spark, str(tmp_path))
+    assert [(r.report_date, r.state, r.progress_pct) for r in whole.collect()] == published
+    assert {r.source_file for r in whole.collect()} == {"a.xlsx"}
+    # A landing file takes the place of the members that would land there.
+    _files(spark, [("2022/a.xlsx", book("Piauí", 0.9))]).write.mode("append").parquet(str(tmp_path / "landing_files.parquet"))
+    states = {(r.state, r.progress_pct) for r in landing.backfill_dataset(spark, str(tmp_path)).where("report_date = '2022-03-05'").collect()}
+    assert states == {("Bahia", 0.9), ("Piauí", 0.5)}
+    from cropspark.streaming.jobs import incremental_update_stream
+
+    stream = incremental_update_stream(spark, str(tmp_path), work_dir=str(tmp_path / "work"), max_files_per_trigger=1)
+    assert [tuple(r) for r in stream.collect()] == [tuple(r) for r in landing.backfill_dataset(spark, str(tmp_path)).collect()]
+
+
+def test_first_seen_links_keep_the_first_place(spark):
+    rows = [(1, 2, 0, "u", "late"), (1, 0, 5, "u", "first"), (1, 0, 7, "u", "again"), (1, 0, 1, "v", "other"), (2, 9, 9, "u", "own listing")]
+    links = spark.createDataFrame(rows, "listing_id long, page_no int, link_pos int, url string, title string")
+    assert {tuple(r) for r in lk.first_seen_links(links).collect()} == {(1, "u", 0, 5, "first"), (1, "v", 0, 1, "other"), (2, "u", 9, 9, "own listing")}
+
+
 def test_csv_round_trip_keeps_empty_and_null(spark):
     rows = [
         (dt.date(2025, 1, 5), dt.date(2024, 12, 30), dt.date(2025, 1, 5), "soybeans", "2024/25", "planting",
@@ -186,7 +259,6 @@ def test_reexport_formats_and_missing_input(spark, small_dir, tmp_path):
 def test_corrupt_workbooks_and_parse_status(spark, vocab):
     from cropspark.operators.vocab import Lookups
     from cropspark.plans.landing import parse_status
-    from cropspark.sources.xlsx import decode_workbooks
     from tests.sheets import GOLDEN
 
     good = workbook_bytes([GOLDEN])
@@ -194,17 +266,19 @@ def test_corrupt_workbooks_and_parse_status(spark, vocab):
     files = _files(
         spark,
         [("2025/a.xlsx", good), ("2025/b.xlsx", b"\x13\x37 random"), ("2025/c.xlsx", good[:300]),
-         ("2025/~$a.xlsx", b"lock"), ("2025/other.xlsx", workbook_bytes([[["nothing here"]]]))],
+         ("2025/~$a.xlsx", b"lock"), ("2025/other.xlsx", workbook_bytes([[["nothing here"]]])),
+         ("2025/empty.xlsx", workbook_bytes([[]], dimension=False))],
     )
     bad = {r.path: r.length for r in ld.corrupt_workbooks(files).collect()}
     assert bad == {"2025/b.xlsx": len(b"\x13\x37 random"), "2025/c.xlsx": 300}
     books = files.filter(ld.is_workbook(F.col("path")))
-    status = {r.path: (r.status, r.n_records) for r in parse_status(decode_workbooks(books), Lookups(*vocab)).collect()}
+    status = {r.path: (r.status, r.n_records) for r in parse_status(books, Lookups(*vocab)).collect()}
     assert status == {
         "2025/a.xlsx": ("ok", 9),
         "2025/b.xlsx": ("error", 0),
         "2025/c.xlsx": ("error", 0),
         "2025/other.xlsx": ("ok", 0),
+        "2025/empty.xlsx": ("ok", 0),
     }
 
 

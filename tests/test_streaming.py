@@ -132,21 +132,6 @@ def test_incremental_update_prefers_landing_files_to_archive_members(spark, smal
     assert counts[1] == landing.backfill_dataset(spark, str(tmp_path)).count() == 0
 
 
-def test_replace_keys_empties_a_bucket_whose_results_vanish(spark):
-    from cropspark.streaming.common import read_keyed, replace_keys
-
-    table = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "t")
-    schema = "k string, v int"
-    def keys(*ks):
-        return spark.createDataFrame([(k,) for k in ks], "k string")
-
-    replace_keys(table, keys("a", "b"), spark.createDataFrame([("a", 1), ("b", 2)], schema), ["k"], 1)
-    replace_keys(table, keys("a"), spark.createDataFrame([], schema), ["k"], 1)
-    assert sorted(map(tuple, read_keyed(spark, table, schema, ["k"]).collect())) == [("b", 2)]
-    replace_keys(table, keys("b"), spark.createDataFrame([], schema), ["k"], 1)
-    assert read_keyed(spark, table, schema, ["k"]).count() == 0
-
-
 def test_old_files_behind_a_uri_are_read(spark, small_dir):
     root, held = _staged(small_dir, "progress_history", 2, 1)
     work = tempfile.mkdtemp(prefix="stream-work-")
@@ -158,16 +143,20 @@ def test_old_files_behind_a_uri_are_read(spark, small_dir):
     assert total == spark.read.parquet(os.path.join(small_dir, "progress_history.parquet")).count()
 
 
-def test_a_stopped_bucket_write_loses_nothing(spark, tmp_path):
-    from cropspark.streaming.common import merge_buckets, read_table_or_empty
-
-    table, keep = str(tmp_path / "table"), lambda df: df.dropDuplicates(["k"])
-    rows = spark.createDataFrame([(i, "x") for i in range(20)], "k int, v string")
-    merge_buckets(table, rows, ["k"], keep, 4)
-    # A stop in the middle of the next version leaves files, but no mark that it is complete.
-    left = tmp_path / "table" / "version=000000001" / "_bucket=0"
-    left.mkdir(parents=True)
-    (left / "part-0.parquet").write_bytes(b"partial")
-    assert read_table_or_empty(spark, table, rows.schema).count() == 20
-    merge_buckets(table, spark.createDataFrame([(20, "y")], rows.schema), ["k"], keep, 4)
-    assert read_table_or_empty(spark, table, rows.schema).count() == 21
+@pytest.mark.parametrize("job,name", [
+    (streams.history_dedup_stream, "progress_history"), (streams.parse_rows_stream, "sheet_rows"),
+    (streams.incremental_update_stream, "landing_files"), (streams.link_discovery_stream, "listing_pages"),
+    (streams.manifest_upsert_stream, "download_log"),
+])
+def test_a_batch_that_is_handled_again_changes_nothing(spark, small_dir, job, name):
+    """A job stopped after writing its last batch, but before noting that it is done, repeats the batch."""
+    root, held = _staged(small_dir, name, 3, 3)
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    before = sorted(map(str, job(spark, root, work_dir=work, max_files_per_trigger=1).collect()))
+    commits = os.path.join(work, "checkpoint", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for left in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, left)):
+            os.remove(os.path.join(commits, left))
+    assert sorted(map(str, job(spark, root, work_dir=work, max_files_per_trigger=1).collect())) == before
+    assert os.path.exists(os.path.join(commits, str(last)))

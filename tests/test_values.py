@@ -130,6 +130,14 @@ def test_anchor_extraction():
     ]
 
 
+def test_unclosed_anchors_end_with_their_element_or_at_the_next_one():
+    html = (
+        '<ul><li><a href="/1">x<br>y</li><li>rest</li></ul>'
+        '<a href="/2">one<a href="/3">two</a>three<p><a href="/4">in <b>bold</b></i></a></p>tail<a href="/5">last'
+    )
+    assert anchors(html) == [("/1", "xy"), ("/2", "one"), ("/3", "two"), ("/4", "inbold"), ("/5", "last")]
+
+
 def test_link_urls_years_and_paths(spark):
     rows = [
         ("/s/2025/plantio-e-colheita-1/", "Semana 01/01"),
