@@ -7,6 +7,8 @@ date-styled number in ``d``.  The type carries meaning: numeric ``0.5`` is 50% w
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,7 +46,7 @@ TOTAL_RE = FLAGS_CI + r"^\d+" + WS + r"*estados?$"
 # Superscript parentheses, which with digits between or beside them mark a footnote.
 RAISED = "⁽⁾"
 # Fallback: the whole text as a signed decimal number ('5,' reads as 5).
-DECIMAL_RE = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+DECIMAL_RE = r"^[+-]?(\d+([.,]\d*)?|[.,]\d+)$"
 
 
 def cell_at(cells: Column, idx: int) -> Column:
@@ -52,34 +54,39 @@ def cell_at(cells: Column, idx: int) -> Column:
     return F.get(cells, idx)
 
 
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _last_number(text: Column) -> Column:
     """The number that ends the text, up to one percent sign; NULL when there is none."""
-    text = strip_ws(text)
-    text = F.when(text.endswith("%"), strip_ws(F.left(text, F.length(text) - 1))).otherwise(text)
-    return nonblank(F.regexp_extract(text, "(?:[0-9]+[.,])?[0-9]+$", 0))
+    unsigned = lambda t: F.when(t.endswith("%"), F.left(t, F.length(t) - 1)).otherwise(t)
+    return F.nullif(F.regexp_extract(strip_ws(_bind(strip_ws(text), unsigned)), "(?:[0-9]+[.,])?[0-9]+$", 0), F.lit(""))
 
 
-def text_percent(text: Column) -> Column:
-    """Fraction from a percentage text, or NULL; ``'12,3% **'`` gives 0.123.
-
-    A note may follow the number: asterisks, something in parentheses, or digits and superscript
-    parentheses.  The last character tells which, so the note is cut off and the number before it read.
-    Where a text can be cut in several places, the left-most number counts.  A text without such a number
-    may still be a signed decimal number as a whole."""
-    t = ascii_digits(strip_ws(text))
-    before_brackets = F.transform(F.split(t, r"\("), _last_number)
-    before_brackets = F.array_compact(F.slice(before_brackets, 1, F.size(before_brackets) - 1))
+def _annotated_percent(t: Column) -> Column:
+    before_brackets = F.array_compact(F.transform(F.split(t, r"\("), _last_number))
     number = (
         F.when(t.endswith("*"), _last_number(F.rtrim(t, F.lit("*"))))
         .when(t.endswith(")"), F.get(before_brackets, 0))
         .otherwise(F.coalesce(
             _last_number(F.rtrim(t, F.lit(RAISED + "0123456789"))),
-            nonblank(F.regexp_extract(t, f"((?:[0-9]+[.,])?[0-9]+)[{RAISED}0-9]*$", 1)),
+            F.nullif(F.regexp_extract(t, f"((?:[0-9]+[.,])?[0-9]+)[{RAISED}0-9]*$", 1), F.lit("")),
+            F.when(t.rlike(DECIMAL_RE), t),
         ))
     )
-    whole = F.translate(t, ",", ".")
-    number = F.coalesce(F.translate(number, ",", "."), F.when(whole.rlike(DECIMAL_RE), whole))
-    return F.when(t != "-", F.try_divide(number.try_cast("double"), F.lit(100.0)))
+    return F.when(t != "-", F.try_divide(F.translate(number, ",", ".").try_cast("double"), F.lit(100.0)))
+
+
+def text_percent(text: Column) -> Column:
+    """Fraction from a percentage text, or NULL; ``'12,3% **'`` gives 0.123.
+
+    A note may follow the number: asterisks, something in parentheses, or digits and superscript
+    parentheses.  The last character tells which, so the note is cut off and the number before it read.
+    Where a text can be cut in several places, the left-most number counts.  A text without such a number
+    may still be a signed decimal number as a whole."""
+    return _bind(_bind(strip_ws(text), ascii_digits), _annotated_percent)
 
 
 def cell_percent(cell: Column) -> Column:
