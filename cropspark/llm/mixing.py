@@ -57,11 +57,18 @@ def with_targets(sources: DataFrame, share: float = 1.5, repeats: int = 2) -> Da
     return sources.withColumn("target", F.when(at_cap, cap).otherwise(F.lit(level) * F.col("weight")).cast("double"))
 
 
-def shard_quotas(targets: DataFrame, shards: int = SHARDS, block: int = BLOCK_WORDS) -> DataFrame:
+def block_words(source_size: Column, largest: int = BLOCK_WORDS) -> Column:
+    """Words of a block: ``largest``, less for a source that has few such blocks, so that rounding to whole
+    blocks stays small against its target."""
+    return F.greatest(F.least(F.floor(source_size / largest), F.lit(largest)), F.lit(1)).cast("long")
+
+
+def shard_quotas(targets: DataFrame, shards: int = SHARDS, block: int | str = BLOCK_WORDS) -> DataFrame:
     """``source, shard, blocks``: the whole number of blocks of each source in each shard.  The
     first shards together always hold the Sainte-Laguë apportionment of their part of the mix."""
-    upto = lambda shard: F.floor(F.col("target") * shard / (shards * block) + 0.5)
-    each = targets.select("source", "target", F.explode(F.sequence(F.lit(1), F.lit(shards))).alias("shard"))
+    words = F.col(block) if isinstance(block, str) else F.lit(block)
+    upto = lambda shard: F.floor(F.col("target") * shard / (shards * F.col("words")) + 0.5)
+    each = targets.select("source", "target", words.alias("words"), F.explode(F.sequence(F.lit(1), F.lit(shards))).alias("shard"))
     return each.select("source", "shard", (upto(F.col("shard")) - upto(F.col("shard") - 1)).alias("blocks"))
 
 
@@ -81,11 +88,11 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.
     starts = starts.withColumn("bucket_start", F.coalesce(before, F.lit(0)))
 
     sources = rotating_weights(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
-    sources = with_targets(materialize(sources, "sources"), share)
-    quotas = shard_quotas(sources, block=block).groupBy("source").agg(F.sum("blocks").alias("quota"))
+    sources = with_targets(materialize(sources, "sources"), share).withColumn("block", block_words(F.col("source_size"), block))
+    quotas = shard_quotas(sources, block="block").groupBy("source").agg(F.sum("blocks").alias("quota"))
     same = lambda left, right: left["source"].eqNullSafe(right["source"])
     sources = sources.join(quotas, same(sources, quotas)).drop(quotas["source"])
-    sources = sources.withColumn("blocks", F.greatest(F.ceil(F.col("source_size") / block), F.lit(1)))
+    sources = sources.withColumn("blocks", F.greatest(F.ceil(F.col("source_size") / F.col("block")), F.lit(1)))
     placed = starts.join(sources, same(starts, sources)).drop(sources["source"])
 
     inner = F.sum("size").over(Window.partitionBy("source", "bucket").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1))
@@ -94,15 +101,15 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.
 
     # extra(j): how many of the first j blocks are taken once more than the others.
     start, size = F.expr("bucket_start + inner_start"), F.col("size")
-    rows = rows.withColumn("start", start).withColumn("first", F.expr(f"start div {block}"))
-    rows = rows.withColumn("last", F.expr(f"greatest(start + size - 1, start) div {block}")).withColumn("middle", F.expr(f"(start + size div 2) div {block}"))
+    rows = rows.withColumn("start", start).withColumn("first", F.expr("start div block"))
+    rows = rows.withColumn("last", F.expr("greatest(start + size - 1, start) div block")).withColumn("middle", F.expr("(start + size div 2) div block"))
     phase = f"pmod(xxhash64({seed}, source), blocks)"
     extra = lambda j: f"((cast({j} as decimal(19,0)) * (quota % blocks) + {phase}) div blocks)"
     once = lambda j: f"({extra(f'{j} + 1')} - {extra(j)})"
     more = F.expr(
         f"CASE WHEN size = 0 THEN 0 WHEN first = last THEN size * {once('first')} ELSE "
-        f"({block} * (first + 1) - start) * {once('first')} + {block} * ({extra('last')} - {extra('(first + 1)')}) "
-        f"+ (start + size - {block} * last) * {once('last')} END"
+        f"(block * (first + 1) - start) * {once('first')} + block * ({extra('last')} - {extra('(first + 1)')}) "
+        f"+ (start + size - block * last) * {once('last')} END"
     )
     rows = rows.withColumn("taken", (F.expr("quota div blocks") * size + more).cast("long"))
     copies = F.expr(f"quota div blocks + {once('middle')}").cast("int")

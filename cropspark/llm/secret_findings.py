@@ -1,4 +1,4 @@
-"""Labelled findings for the secret scan, which the tables lack, by general evidence.
+"""Labelled findings for the secret scan, by general evidence.
 
 A random-looking value of any alphabet and length that is assigned to a credential word is a secret.
 Numbers (cards, dates, plain ids), paths and prose are false alarms.  Everything else is unclear,

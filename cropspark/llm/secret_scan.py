@@ -27,9 +27,9 @@ CREDENTIAL_WORDS = ("token", "secret", "passw", "pwd", "key", "auth", "credentia
 ASSIGNMENT = rf"(?i:{'|'.join(CREDENTIAL_WORDS)})[\w.-]{{0,20}}[\"'\]]{{0,2}}\s{{0,3}}[:=>]{{1,2}}\s{{0,3}}(?:(?i:bearer|basic|token)\s{{1,3}})?"
 _AFTER_SIGN = r"(?<=[:=>]\s{0,3}[\"']?|(?i:bearer|basic|token)\s{1,3}[\"']?)"  # quick to check, so it comes first
 _BARE = r"[^\s\"'`<>,;&(){}\[\]]"
-#: A quoted value may have blanks; without a closing quote nearby it ends like one without quotes.
+#: A quoted value may have blanks; without a closing quote on its line it ends like one without quotes.
 ASSIGNED = (
-    rf"{_AFTER_SIGN}(?:(?<={ASSIGNMENT}\")[^\"\r\n]{{8,256}}+(?=\")|(?<={ASSIGNMENT}')[^'\r\n]{{8,256}}+(?=')"
+    rf"{_AFTER_SIGN}(?:(?<={ASSIGNMENT}\")[^\"\r\n]{{8,}}+(?=\")|(?<={ASSIGNMENT}')[^'\r\n]{{8,}}+(?=')"
     rf"|(?<={ASSIGNMENT}[\"']?)(?![:=>]){_BARE}{{8,}}(?<!\.))"
 )
 _KEY = "[A-Za-z0-9+/_-]"

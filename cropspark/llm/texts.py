@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -14,11 +13,9 @@ from pyspark.sql.types import StructType
 #: ASCII white space, the separator of words in most text statistics.
 BLANKS = " \t\n\v\f\r"
 
-_HAS_LETTER = re.compile(r"[^\W\d_]")
-
-
 def has_letter(text: str) -> bool:
-    return _HAS_LETTER.search(text) is not None
+    """Whether any character is a letter; fractions and numbers in circles are none."""
+    return any(map(str.isalpha, text))
 
 
 def per_text(make: Callable[[], Callable[[str], tuple]], returns: str | StructType) -> Callable[..., Column]:

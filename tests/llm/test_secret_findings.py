@@ -1,15 +1,9 @@
 from __future__ import annotations
 
-import os
 import random
 import string
-import sys
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
-
-from _checks.llm import secret_findings
-from _checks.tests.test_entry import spark  # the session fixture
-from cropspark.llm import secret_scan
+from cropspark.llm import secret_findings, secret_scan
 
 
 def test_secrets_of_forms_not_learned_are_found(spark):

@@ -125,6 +125,13 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("words", [1, 10, 65, 700])
+def test_small_sources_come_near_their_target(spark, words):
+    rows = [(0, "a", "w " * 50_000)] + [(1 + i, "b", "w") for i in range(words)]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, text string")).where("source_size < 1000").collect()
+    assert abs(sum(r.taken for r in found) - found[0].target) <= max(1, words / 32)
+
+
 def test_shard_quotas_follow_the_highest_quotients(spark):
     targets = {"a": 6400.0, "b": 2500.0, "c": 333.0}
     quotas = mixing.shard_quotas(spark.createDataFrame(list(targets.items()), "source string, target double"), shards=5, block=64)

@@ -116,7 +116,7 @@ def test_languages(spark, mid_dir):
     rows = docs.where(unseen).select("lang", language.identify("text", model).alias("l")).collect()
     assert sum(r.lang == r.l.lang for r in rows) >= 0.98 * len(rows)
     assert sum(r.l.rejected for r in rows) <= 0.01 * len(rows)
-    assert model.classify("")[0] == model.classify("12 % \n")[0] == "und"
+    assert model.classify("")[0] == model.classify("12 % \n")[0] == model.classify("½ ① 12²")[0] == "und"
     assert model.classify("Это совсем другой язык и другая азбука.")[2]
     assert language.train(docs.limit(0)).classify("text") == ("und", 0.0, True)
 
