@@ -38,6 +38,7 @@ WORDS = 5
 UNIVERSE_BITS = 20
 ROWS = 6  # coordinates of a band
 MISSED = 1e-5  # accepted probability that a pair just similar enough agrees in fewer than two bands
+MOST_BROADCAST = 1 << 21  # ids of 8 bytes sent to every executor
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -101,8 +102,11 @@ def sketch(text: Column | str, bands: int) -> Column:
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``rep, codes``: the full sets of the wanted documents."""
+    wanted = materialize(wanted.toDF("doc_id").distinct(), "wanted")
+    if wanted.count() <= MOST_BROADCAST:
+        wanted = F.broadcast(wanted)  # otherwise all texts are shuffled to find a few of them
     codes = per_text(lambda: lambda t: (shingles(t).view(np.int64).tolist(),), "codes array<long>")("text")
-    found = docs.select("doc_id", "text").join(wanted.toDF("doc_id").distinct(), "doc_id").select(F.col("doc_id").alias("rep"), codes.alias("s"))
+    found = docs.select("doc_id", "text").join(wanted, "doc_id").select(F.col("doc_id").alias("rep"), codes.alias("s"))
     return found.select("rep", "s.codes").dropDuplicates(["rep"])
 
 
