@@ -6,9 +6,9 @@ quotient of at least the block size is the same as rounding ``t / block`` to the
 The same rule over growing parts of the mix gives the quota of each output shard.
 
 Within a source the documents stand in a seeded random order and their words are cut into blocks.
-The quota is laid evenly over the blocks: each is taken equally often, and the remainder goes to
-blocks at even distances from a seeded start.  A document's share follows by arithmetic on its
-position, so nothing is sorted or gathered per source beyond bounded buckets.
+The shards draw their quotas of blocks one after the other, at even distances from a seeded start, so
+that each block is drawn equally often, give or take one.  What a document gives to a shard follows by
+arithmetic on its position, so nothing is sorted or gathered per source beyond bounded buckets.
 """
 
 from __future__ import annotations
@@ -64,32 +64,35 @@ def block_words(source_size: Column, largest: int = BLOCK_WORDS) -> Column:
 
 
 def shard_quotas(targets: DataFrame, shards: int = SHARDS, block: int | str = BLOCK_WORDS) -> DataFrame:
-    """``source, shard, blocks``: the whole number of blocks of each source in each shard.  The
-    first shards together always hold the Sainte-Laguë apportionment of their part of the mix."""
+    """``source, shard, blocks, upto``: the whole number of blocks of each source in each shard, and in
+    it and all shards before.  The first shards together always hold the Sainte-Laguë apportionment of
+    their part of the mix."""
     words = F.col(block) if isinstance(block, str) else F.lit(block)
     upto = lambda shard: F.floor(F.col("target") * shard / (shards * F.col("words")) + 0.5)
     each = targets.select("source", "target", words.alias("words"), F.explode(F.sequence(F.lit(1), F.lit(shards))).alias("shard"))
-    return each.select("source", "shard", (upto(F.col("shard")) - upto(F.col("shard") - 1)).alias("blocks"))
+    return each.select("source", "shard", (upto(F.col("shard")) - upto(F.col("shard") - 1)).alias("blocks"), upto(F.col("shard")).alias("upto"))
 
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, seed: int = 1, block: int = BLOCK_WORDS, buckets: int = 1024) -> DataFrame:
+def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, seed: int = 1, block: int = BLOCK_WORDS, buckets: int = 1024, shards: int = SHARDS) -> DataFrame:
     """How much of each document the mix takes.
 
     Takes ``doc_id, source, text`` and gives ``doc_id, size`` (words), ``source_size, target``,
-    ``taken`` (words in the mix, repeats counted, at most twice the size) and ``copies`` (how often
-    the whole document appears when documents are not cut: as often as its middle word).  A null
-    source is a source of its own; a text without words has the size 0 and nothing is taken.
+    ``taken`` (words in the mix, repeats counted, at most twice the size), ``shards`` (the words that
+    each shard takes of it, for shards that take any) and ``copies`` (how often the whole document
+    appears when documents are not cut: as often as its middle word).  A null source is a source of its
+    own; a text without words has the size 0 and nothing is taken.  Rows without ``doc_id`` are placed by
+    their text.
     """
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    place = F.xxhash64(F.lit(seed), "doc_id")
-    sized = materialize(sized.withColumn("place", place).withColumn("bucket", F.pmod("place", F.lit(buckets))), "sizes")
+    place = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), place.alias("place"))
+    sized = materialize(sized.withColumn("bucket", F.pmod("place", F.lit(buckets))), "sizes")
     starts = sized.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
     before = F.sum("bucket_size").over(Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
     starts = starts.withColumn("bucket_start", F.coalesce(before, F.lit(0)))
 
     sources = rotating_weights(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
     sources = with_targets(materialize(sources, "sources"), share).withColumn("block", block_words(F.col("source_size"), block))
-    quotas = shard_quotas(sources, block="block").groupBy("source").agg(F.sum("blocks").alias("quota"))
+    quotas = shard_quotas(sources, shards, "block").groupBy("source").agg(F.sum("blocks").alias("quota"), F.array_sort(F.collect_list(F.struct("shard", "blocks", "upto"))).alias("quotas"))
     same = lambda left, right: left["source"].eqNullSafe(right["source"])
     sources = sources.join(quotas, same(sources, quotas)).drop(quotas["source"])
     sources = sources.withColumn("blocks", F.greatest(F.ceil(F.col("source_size") / F.col("block")), F.lit(1)))
@@ -99,18 +102,19 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.
     rows = sized.withColumn("inner_start", F.coalesce(inner, F.lit(0)))
     rows = rows.join(placed, same(rows, placed) & (rows["bucket"] == placed["bucket"])).drop(placed["source"]).drop(placed["bucket"])
 
-    # extra(j): how many of the first j blocks are taken once more than the others.
-    start, size = F.expr("bucket_start + inner_start"), F.col("size")
-    rows = rows.withColumn("start", start).withColumn("first", F.expr("start div block"))
+    rows = rows.withColumn("start", F.expr("bucket_start + inner_start")).withColumn("first", F.expr("start div block"))
     rows = rows.withColumn("last", F.expr("greatest(start + size - 1, start) div block")).withColumn("middle", F.expr("(start + size div 2) div block"))
+    # The draws of a source are numbered; drawn(j) of them fall on its first j blocks.
     phase = f"pmod(xxhash64({seed}, source), blocks)"
-    extra = lambda j: f"((cast({j} as decimal(19,0)) * (quota % blocks) + {phase}) div blocks)"
-    once = lambda j: f"({extra(f'{j} + 1')} - {extra(j)})"
-    more = F.expr(
-        f"CASE WHEN size = 0 THEN 0 WHEN first = last THEN size * {once('first')} ELSE "
-        f"(block * (first + 1) - start) * {once('first')} + block * ({extra('last')} - {extra('(first + 1)')}) "
-        f"+ (start + size - block * last) * {once('last')} END"
+    drawn = lambda j: F.expr(f"(cast({j} as decimal(19,0)) * quota + {phase}) div blocks")
+    ends = {"d0": "first", "d1": "first + 1", "d2": "greatest(last, first + 1)", "d3": "last + 1"}
+    rows = rows.select("*", *(drawn(j).alias(name) for name, j in ends.items()), (drawn("middle + 1") - drawn("middle")).cast("int").alias("copies"))
+    # The first and last block of a document may reach beyond it.
+    rows = rows.withColumn("head", F.expr("least(start + size, block * (first + 1)) - start")).withColumn("tail", F.expr("start + size - block * last"))
+    within = lambda draw, low, high: F.greatest(F.least(draw, F.col(high)) - F.col(low), F.lit(0))
+    words = lambda draw: within(draw, "d0", "d1") * F.col("head") + within(draw, "d1", "d2") * F.col("block") + within(draw, "d2", "d3") * F.col("tail")
+    shares = F.transform("quotas", lambda q: F.struct(q.shard.alias("shard"), (words(q.upto) - words(q.upto - q.blocks)).cast("long").alias("words")))
+    return rows.select(
+        "doc_id", "size", "source_size", "target", words(F.col("d3")).cast("long").alias("taken"),
+        F.filter(shares, lambda s: s.words > 0).alias("shards"), "copies",
     )
-    rows = rows.withColumn("taken", (F.expr("quota div blocks") * size + more).cast("long"))
-    copies = F.expr(f"quota div blocks + {once('middle')}").cast("int")
-    return rows.select("doc_id", "size", "source_size", "target", "taken", copies.alias("copies"))

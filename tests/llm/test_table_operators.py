@@ -114,6 +114,7 @@ def test_mix_meets_its_targets(spark):
     for i, source, text in rows:
         r = found[i]
         assert r.size == len((text or "").split()) and 0 <= r.taken <= 2 * r.size
+        assert r.taken == sum(s.words for s in r.shards)
         total = sums.setdefault(source, [0, 0, r.target])
         total[0] += r.size
         total[1] += r.taken
@@ -122,9 +123,29 @@ def test_mix_meets_its_targets(spark):
     level = {s: t / weights[s] for s, (size, _, t) in sums.items() if t < 2 * size - 1e-6}
     assert all(x == pytest.approx(max(level.values())) for x in level.values())
     assert all(abs(took - target) <= 2 * mixing.BLOCK_WORDS for _, took, target in sums.values())
+    shard_words = dict.fromkeys(range(1, mixing.SHARDS + 1), 0)
+    for r in found.values():
+        for s in r.shards:
+            shard_words[s.shard] += s.words
+    mean = sum(shard_words.values()) / mixing.SHARDS
+    assert all(abs(n - mean) <= 3 * len(sums) * mixing.BLOCK_WORDS for n in shard_words.values())
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_shards_take_their_own_blocks(spark):
+    """The words of each document in each shard, against drawing the blocks one by one."""
+    rnd = random.Random(5)
+    docs = spark.createDataFrame([(i, "a" if i % 3 else None, "w " * rnd.choice((1, 7, 90, 800))) for i in range(60)], "doc_id long, source string, text string")
+    found = {r.doc_id: r for r in mixing.mix(docs, block=8, shards=5).collect()}
+    for source in (0, 1):
+        own = [found[i] for i in range(60) if bool(i % 3) == bool(source)]
+        block = own[0].source_size and max(min(own[0].source_size // 8, 8), 1)
+        per_shard = [sum(s.words for r in own for s in r.shards if s.shard == shard) for shard in range(1, 6)]
+        upto = [int(own[0].target * s / (5 * block) + 0.5) for s in range(6)]
+        # Only the last block of a source may be shorter than the others.
+        assert all(0 <= (b - a) * block - words <= 2 * block for a, b, words in zip(upto, upto[1:], per_shard))
+
+
 @pytest.mark.parametrize("words", [1, 10, 65, 700])
 def test_small_sources_come_near_their_target(spark, words):
     rows = [(0, "a", "w " * 50_000)] + [(1 + i, "b", "w") for i in range(words)]
