@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -60,6 +61,35 @@ def test_license_names_and_notices():
         assert scan(text)[1:] == ([], [])
 
 
+def test_license_places_against_all_words():
+    """Exact names by comparing every run of words, and notices by their text, in many random texts."""
+    rnd, scan = random.Random(1), licenses.scanner()
+    pieces = [*licenses.NAMES, *licenses.NOTICES, "MIT", "license", "é", "x-y", "General\nPublic", "apache,"]
+    for _ in range(400):
+        text = " ".join(rnd.choices(pieces, k=rnd.randint(0, 12)))
+        words = [w.lower() for w in re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text)]
+        names = {(label, i) for name, label in licenses.NAMES.items() for i in range(len(words)) if words[i : i + name.count(" ") + 1] == name.split()}
+        n, found, notices = scan(text)
+        assert (n, {(f["label"], f["word"]) for f in found}, len(found)) == (len(words), names, len(names)), text
+        for f in notices:
+            if f["edits"] == 0:
+                assert licenses.NOTICES[" ".join(re.findall(r"\w+", text[f["start"] : f["end"]].lower()))] == f["label"]
+        ends = [0, *(x for f in notices for x in (f["start"], f["end"]))]
+        assert ends == sorted(ends)
+
+
+def test_license_scan_time_grows_with_the_text():
+    scan, texts = licenses.scanner(), ("mit license and so ", "Licensd under the Apache Licence, Version 2.0. ", "licensed under some public terms ")
+    for text in texts:
+        times = []
+        for n in (5_000, 40_000):
+            start = time.process_time()
+            _, names, notices = scan(text * n)
+            times.append(time.process_time() - start)
+            assert len(names) + len(notices) in (0, n)
+        assert times[1] < 24 * times[0], text  # 8 times the text; its square would take 64 times as long
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR is not set")
 def test_encoders_equal_the_library():
     rnd, library = random.Random(1), tokens.load_tokenizer(TOKENIZER)
