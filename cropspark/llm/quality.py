@@ -4,7 +4,12 @@ Each line of a text is described by a few yes/no features.  The field scores how
 (content or boilerplate) fits a line and how well it follows the label of the line before;
 Viterbi decoding finds the best labels of all lines together, so that one odd line inside good
 prose does not count against it.  A text is retained when enough of its characters stand in
-content lines.  The weights are learned from texts with a known quality.
+content lines.
+
+The weights are learned from texts of a known quality, whose lines have no labels of their own.  These
+are estimated: lines are first judged one by one, then by the field learned from them, and in every
+text the lines most typical of its quality, more than half of it, must agree with that quality.  So a
+good text may hold boilerplate lines and a bad one lines of content.
 """
 
 from __future__ import annotations
@@ -22,6 +27,8 @@ SYMBOLS = "#*$%&|<>"
 FEATURES = ("always", "symbols", "many_symbols", "shouting", "repeated_line", "short", "sentence_end", "digits", "few_distinct_words", "marks")
 N_FEATURES = len(FEATURES)
 MIN_WORDS = 50
+#: Share of a text of known quality whose lines surely have that quality, when learning.
+LEAST_TYPICAL = 0.6
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -100,24 +107,57 @@ class LineModel:
             out.append(int(came[out[-1]]))
         return np.array(out[::-1])
 
+    def margins(self, features: np.ndarray) -> np.ndarray:
+        """How much better the best sequence with label 1 at each line is than the best with 0."""
+        scores = features @ self.emission
+        ahead, behind = scores.copy(), np.zeros_like(scores)
+        for t in range(1, len(scores)):
+            ahead[t] += (ahead[t - 1][:, None] + self.transition).max(axis=0)
+            behind[-t - 1] = (self.transition + scores[-t] + behind[-t]).max(axis=1)
+        best = ahead + behind
+        return best[:, 1] - best[:, 0]
+
     def content_share(self, features: np.ndarray, lengths: np.ndarray) -> float:
         return float(lengths[self.labels(features) == 1].sum() / lengths.sum()) if len(lengths) else 0.0
 
 
-def fit_lines(texts: list[tuple[np.ndarray, int]], steps: int = 300, rate: float = 0.1, shrink: float = 1e-3, span: int = 32) -> LineModel:
+def line_labels(margin: np.ndarray, lengths: np.ndarray, quality: int, least: float = LEAST_TYPICAL) -> np.ndarray:
+    """Labels of the lines of a text by ``margin``, how much better the label 1 fits each than 0.  The lines
+    that fit the quality of the text best, ``least`` of its characters, take that quality in any case."""
+    labels = (margin > 0).astype(int)
+    order = np.argsort(-margin if quality else margin, kind="stable")
+    before = np.cumsum(lengths[order]) - lengths[order]
+    labels[order[before < least * lengths.sum()]] = quality
+    return labels
+
+
+def learn_lines(texts: list[tuple[np.ndarray, np.ndarray, int]], rounds: int = 2) -> LineModel:
+    """A field from line features, line lengths and the quality (0 or 1) of each text."""
+    single = fit_lines([(f, np.full(len(f), q), q) for f, _, q in texts], span=1)
+    margins = [f @ (single.emission[:, 1] - single.emission[:, 0]) for f, _, _ in texts]
+    for _ in range(rounds):
+        labelled = [(f, line_labels(m, n, q), q) for (f, n, q), m in zip(texts, margins)]
+        model = fit_lines(labelled)
+        margins = [model.margins(f) for f, _, _ in texts]
+    return model
+
+
+def fit_lines(texts: list[tuple[np.ndarray, np.ndarray, int]], steps: int = 300, rate: float = 0.1, shrink: float = 1e-3, span: int = 32) -> LineModel:
     """Maximum likelihood weights by gradient ascent (Adam) with forward-backward expectations.
 
-    ``texts``: line features and quality (0 or 1) of each text; its lines all take its quality
-    as their label.  Long texts are cut into runs of ``span`` lines.
+    ``texts``: features and labels of the lines of each text, and its quality; both qualities weigh the
+    same.  Long texts are cut into runs of ``span`` lines.
     """
-    runs = [(f[i : i + span], q) for f, q in texts for i in range(0, len(f), span)]
+    runs = [(f[i : i + span], y[i : i + span], q) for f, y, q in texts for i in range(0, len(f), span)]
     x = np.zeros((len(runs), span, N_FEATURES))
     there = np.zeros((len(runs), span))
-    label = np.array([q for _, q in runs])
-    for i, (f, _) in enumerate(runs):
+    label = np.zeros((len(runs), span), int)
+    quality = np.array([q for _, _, q in runs])
+    for i, (f, y, _) in enumerate(runs):
         x[i, : len(f)] = f
         there[i, : len(f)] = 1
-    each_quality = np.where(label == 1, 0.5 / max((label == 1).sum(), 1), 0.5 / max((label == 0).sum(), 1))
+        label[i, : len(f)] = y
+    each_quality = np.where(quality == 1, 0.5 / max((quality == 1).sum(), 1), 0.5 / max((quality == 0).sum(), 1))
     truth = np.eye(2)[label]
     pairs = there[:, 1:]
     weights = np.zeros(2 * N_FEATURES + 4)
@@ -136,8 +176,8 @@ def fit_lines(texts: list[tuple[np.ndarray, int]], steps: int = 300, rate: float
         total = np.logaddexp.reduce(ahead[:, -1], axis=1)[:, None, None]
         single = np.exp(ahead + behind - total) * there[:, :, None]
         double = np.exp(ahead[:, :-1, :, None] + transition + (s + behind)[:, 1:, None, :] - total[..., None]) * pairs[:, :, None, None]
-        off = (truth[:, None] * there[:, :, None] - single) * each_quality[:, None, None]
-        off_pairs = (truth[:, None, :, None] * truth[:, None, None, :] * pairs[:, :, None, None] - double) * each_quality[:, None, None, None]
+        off = (truth * there[:, :, None] - single) * each_quality[:, None, None]
+        off_pairs = (truth[:, :-1, :, None] * truth[:, 1:, None, :] * pairs[:, :, None, None] - double) * each_quality[:, None, None, None]
         slope = np.concatenate([np.einsum("ntf,ntl->fl", x, off).ravel(), off_pairs.sum((0, 1)).ravel()]) - shrink * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         weights = weights + rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
@@ -154,13 +194,13 @@ def train(docs: DataFrame, labels: DataFrame, per_quality: int = 500) -> LineMod
         sample = own if sample is None else sample.unionAll(own)
 
     def make():
-        return lambda text: (line_features(text)[0].ravel().tolist(),)
+        return lambda text: tuple(part.ravel().tolist() for part in line_features(text)[:2])
 
-    lines = per_text(make, "features array<double>")("text")
+    lines = per_text(make, "features array<double>, lengths array<long>")("text")
     chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # at most 2 * per_quality labels
-    rows = sorted((r.doc_id, r.quality, r.lines.features) for r in chosen.select("doc_id", "quality", lines.alias("lines")).collect())
-    texts = [(np.array(f).reshape(-1, N_FEATURES), int(q)) for _, q, f in rows if f]
-    return fit_lines(texts) if len({q for _, q in texts}) == 2 else None
+    rows = sorted((r.doc_id, r.quality, r.lines.features, r.lines.lengths) for r in chosen.select("doc_id", "quality", lines.alias("lines")).collect())
+    texts = [(np.array(f).reshape(-1, N_FEATURES), np.array(n), int(q)) for _, q, f, n in rows if f]
+    return learn_lines(texts) if len({q for _, _, q in texts}) == 2 else None
 
 
 def judge(text: Column | str, model: LineModel | None, least_content: float = 0.5) -> Column:

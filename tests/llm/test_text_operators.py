@@ -127,6 +127,41 @@ def test_line_labels_are_the_best_of_all_sequences():
         assert tuple(model.labels(lines)) == max(product((0, 1), repeat=n), key=score)
 
 
+def test_single_boilerplate_lines_within_prose_are_marked():
+    """Only the quality of whole texts is known when learning; the labels of the lines are not."""
+    rnd = random.Random(1)
+    word = lambda: "".join(rnd.choices("aeinorst", k=rnd.randint(2, 8)))
+    prose = lambda: " ".join(word() for _ in range(rnd.randint(6, 15))).capitalize() + "."
+    junk = lambda: rnd.choice((f"<b>{word()} | $$$ | {word()} ### &&& ***", f"CLICK {word().upper()} NOW AND WIN!!!!!", f"{rnd.randint(10**9, 10**10)} 555 {rnd.randint(100, 999)} | >>>"))
+
+    def text(good: bool) -> tuple[str, list[int]]:
+        labels = [int(good if rnd.random() < 0.85 else not good) for _ in range(20)]
+        return "\n".join(prose() if y else junk() for y in labels), labels
+
+    learned = [(*quality.line_features(text(q == 1)[0])[:2], q) for q in (0, 1) * 100]
+    model = quality.learn_lines(learned)
+    right, shares = [], set()
+    for q in (0, 1) * 50:
+        body, labels = text(q == 1)
+        features, lengths, _ = quality.line_features(body)
+        right += (model.labels(features) == labels).tolist()
+        shares.add(model.content_share(features, lengths))
+    assert sum(right) >= 0.97 * len(right)
+    assert sum(0 < share < 1 for share in shares) > 50
+
+
+def test_margins_compare_the_best_sequences():
+    from itertools import product
+
+    rng = np.random.default_rng(2)
+    for n in range(1, 6):
+        model = quality.LineModel(rng.normal(size=(quality.N_FEATURES, 2)), rng.normal(size=(2, 2)))
+        lines = rng.integers(0, 2, (n, quality.N_FEATURES)).astype(float)
+        score = lambda y: sum((lines[i] @ model.emission)[y[i]] for i in range(n)) + sum(model.transition[y[i - 1], y[i]] for i in range(1, n))
+        best = lambda i, label: max(score(y) for y in product((0, 1), repeat=n) if y[i] == label)
+        assert np.allclose(model.margins(lines), [best(i, 1) - best(i, 0) for i in range(n)])
+
+
 def test_quality_keeps_prose_and_drops_junk(spark):
     names = ["ada", "ben", "cem", "dov", "eli", "fay", "gus", "hal", "ivo"]
     prose = "\n".join(f"Then {a} met {b} at noon, and they spoke with {b}{a} of old {a}{b} songs." for a, b in zip(names, names[1:] + names[:1]))
