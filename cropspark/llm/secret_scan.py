@@ -9,6 +9,7 @@ beside it.  It is trained from labelled findings.  All steps are DataFrame expre
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -36,6 +37,7 @@ _KEY = "[A-Za-z0-9+/_-]"
 LONG_RUN = rf"(?<!{_KEY})(?=[A-Za-z+/_-]*+[0-9]){_KEY}{{16,}}+(?:={{1,2}}(?![^\s,;)<]))?"
 CANDIDATE = f"{ASSIGNED}|{LONG_RUN}"
 BESIDE = 40  # characters looked at on either side
+RUN = 256  # candidates whose places are summed up together
 
 #: Common parts of names and words; what they cover is unlikely to be random.
 DICTIONARY = ("the", "and", "ing", "tion", "test", "user", "name", "file", "path", "data", "page", "item", "index", "image", "version", "example", "http", "www", "com", "html")
@@ -50,17 +52,42 @@ def candidates(docs: DataFrame) -> DataFrame:
     ``before`` and ``after`` it, and ``FEATURES``.  Null texts have none."""
     found = docs.select("doc_id", "text").where(F.col("text").rlike(CANDIDATE))
     found = found.select("doc_id", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("values"), F.split("text", CANDIDATE, -1).alias("gaps"))
-    sizes = lambda parts: F.aggregate(F.transform(parts, F.char_length), F.lit(0), lambda s, n: s + n)
-    part = lambda parts, step: F.coalesce(F.get(parts, F.col("i") + step), F.lit(""))
-    each = found.select("doc_id", "values", "gaps", F.posexplode("values").alias("i", "value"))
-    each = each.select(
-        "doc_id",
-        (sizes(F.slice("gaps", F.lit(1), F.col("i") + 1)) + sizes(F.slice("values", F.lit(1), F.col("i")))).alias("start"),
-        "value",
-        F.right(F.concat(part("gaps", -1), part("values", -1), part("gaps", 0)), F.lit(BESIDE)).alias("before"),
-        F.left(F.concat(part("gaps", 1), part("values", 1), part("gaps", 2)), F.lit(BESIDE)).alias("after"),
+    # Places and surroundings are taken inside the arrays, so that no row carries those of its whole text.
+    part = lambda parts, i: F.coalesce(F.get(parts, i), F.lit(""))
+    sizes = F.transform("values", lambda value, i: F.char_length(F.get("gaps", i)) + F.char_length(value))
+    each = _let(
+        _running_sums(sizes),
+        lambda sums: F.transform(
+            "values",
+            lambda value, i: F.struct(
+                (_nth_sum(sums, i) - F.char_length(value)).alias("start"),
+                value.alias("value"),
+                F.right(F.concat(part("gaps", i - 1), part("values", i - 1), part("gaps", i)), F.lit(BESIDE)).alias("before"),
+                F.left(F.concat(part("gaps", i + 1), part("values", i + 1), part("gaps", i + 2)), F.lit(BESIDE)).alias("after"),
+            ),
+        ),
     )
-    return each.select("*", *_features())
+    return found.select("doc_id", F.inline(each)).select("*", *_features())
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running_sums(numbers: Column) -> Column:
+    """Sums of an array up to each element: ``within`` runs of ``RUN`` elements, and ``before`` each run.
+    Growing one array for all elements would copy it for each."""
+    grow = lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n)
+    start = F.array(F.lit(0))
+    runs = lambda all_: F.transform(F.sequence(F.lit(1), F.size(all_), F.lit(RUN)), lambda first: F.aggregate(F.slice(all_, first, F.lit(RUN)), start, grow))
+    before = lambda within: F.aggregate(within, start, lambda sums, run: grow(sums, F.element_at(run, -1)))
+    return _let(_let(numbers, runs), lambda within: F.struct(within.alias("within"), before(within).alias("before")))
+
+
+def _nth_sum(sums: Column, i: Column) -> Column:
+    run = F.floor(i / RUN).cast("int")
+    return F.get(sums.before, run) + F.get(F.get(sums.within, run), i % RUN + 1)
 
 
 def common_pairs(value: Column) -> Column:

@@ -176,6 +176,19 @@ def test_secret_scan_learns_from_labelled_findings(spark):
     assert secret_scan.judge(found, None).where("is_secret").count() == 90
 
 
+def test_many_candidates_of_one_text_keep_their_places(spark):
+    """Thousands of made-up candidates, around the lengths at which places are summed up in parts."""
+    for n in (1, 255, 256, 257, 3000):
+        text = "é " + " x ".join(f"token = '{i:020d}'" if i % 3 else f"{i:017d}" for i in range(n))
+        rows = secret_scan.candidates(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+        assert len(rows) == n
+        for r in rows:
+            assert text[r.start :].startswith(r.value)
+            around = text[: r.start], text[r.start + len(r.value) :]
+            assert around[0].endswith(r.before) and around[1].startswith(r.after)
+            assert len(r.before) == min(40, len(around[0])) or n > 1
+
+
 def test_values_assigned_to_a_credential_word_are_candidates(spark):
     # Made-up credentials.
     texts = {
