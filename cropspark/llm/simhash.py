@@ -88,6 +88,19 @@ def _placed(prints: DataFrame) -> DataFrame:
     return placed.select(*prints.columns, "p.part", "p.rest", _anchors(F.col("p.value")).alias("anchors"))
 
 
+def near_links(labelled: DataFrame) -> DataFrame:
+    """Pairs of fingerprints (``home < print``) within ``DISTANCE`` bits that have different labels.
+
+    The copies at the anchors are many times the rows that Spark's size estimate counts, so they are
+    joined by shuffle at any size: sent to all executors they would first have to fit into the driver.
+    """
+    placed = _placed(labelled)
+    homes = placed.select("part", F.col("anchors")[0].alias("anchor"), F.col("print").alias("home"), F.col("label").alias("home_label"))
+    guests = placed.select("part", F.explode("anchors").alias("anchor"), "print", "label")
+    met = homes.hint("merge").join(guests, ["part", "anchor"]).where((F.col("home") < F.col("print")) & (F.col("home_label") != F.col("label")))
+    return met.where(F.bit_count(F.col("home").bitwiseXOR(F.col("print"))) <= DISTANCE).select("home", "print")
+
+
 def close_fingerprints(prints: DataFrame) -> DataFrame:
     """``print, component`` for every value of the column ``print`` (distinct) that is linked with another."""
     placed = _placed(prints.select("print"))
@@ -97,12 +110,7 @@ def close_fingerprints(prints: DataFrame) -> DataFrame:
     groups = connected_components(stars).toDF("print", "component")
     labelled = materialize(prints.join(groups, "print", "left").select("print", F.coalesce("component", "print").alias("label")), "labelled")
 
-    placed = _placed(labelled)
-    homes = placed.select("part", F.col("anchors")[0].alias("anchor"), F.col("print").alias("home"), F.col("label").alias("home_label"))
-    guests = placed.select("part", F.explode("anchors").alias("anchor"), "print", "label")
-    met = homes.join(guests, ["part", "anchor"]).where((F.col("home") < F.col("print")) & (F.col("home_label") != F.col("label")))
-    near = met.where(F.bit_count(F.col("home").bitwiseXOR(F.col("print"))) <= DISTANCE)
-    links = near.select("home", "print").unionAll(stars)
+    links = near_links(labelled).unionAll(stars)
     return connected_components(links).toDF("print", "component")
 
 

@@ -63,6 +63,12 @@ def test_all_close_fingerprints_meet(spark, bits):
     assert all(found[int(v)] == found[p] == min(int(v), p) for v, p in zip(values, partners))
 
 
+def test_copies_of_fingerprints_are_never_sent_to_all_executors(spark, capsys):
+    simhash.near_links(spark.range(1000).selectExpr("id AS print", "id AS label")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def digest(*values: str) -> str:
     return hashlib.sha256("".join(values).encode()).hexdigest()
 
