@@ -48,3 +48,9 @@ def test_rejected_values(spark, vocab):
     rows = rows_df(spark, sheet_rows("2025/a.xlsx", SHEET, width=6))
     found = {tuple(r) for r in blocks.rejected_values(rows, Lookups(*vocab)).collect()}
     assert found == {("crop", "Sorgo", 2), ("label", "MATOPIBA", 1)}
+
+
+def test_context_is_settled_among_the_rows_that_change_it(spark, vocab):
+    rows = rows_df(spark, sheet_rows("2025/a.xlsx", SHEET, width=6))
+    events = blocks.event_context(blocks.classified_table(rows, Lookups(*vocab)), block_rows=3)
+    assert sorted(r.row_idx for r in events.collect()) == [1, 3, 5, 6, 8, 10, 13, 15]
