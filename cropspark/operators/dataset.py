@@ -30,20 +30,22 @@ def input_order(path_col: str = "source_path", row_col: str = "row_idx", rank_co
     return F.struct(*fields)
 
 
-def dedup_first(records: DataFrame, order: Column | None = None, key: list[str] = KEY) -> DataFrame:
-    """Keep the record first in input order per report key, with all its columns.
+def dedup_first(records: DataFrame, order: Column | None = None, key: list[str] = KEY, count: str | None = None) -> DataFrame:
+    """Keep the record first in input order per report key, with all its columns, and with the number of
+    its records in a column ``count`` if one is named.
 
     ``min_by`` is an aggregate, so each task keeps only its best row per key before the
     shuffle; a key repeated in a large share of rows never gathers them in one task.
     """
     order = input_order() if order is None else order
     cols = [c for c in records.columns if c not in key]
+    counts = [F.count(F.lit(1)).alias(count)] if count else []
     best = (
         records.groupBy(*key)
-        .agg(F.min_by(F.struct(*cols), order).alias("_w"))
-        .select(*key, *[F.col(f"_w.{c}").alias(c) for c in cols])
+        .agg(F.min_by(F.struct(*cols), order).alias("_w"), *counts)
+        .select(*key, *[F.col(f"_w.{c}").alias(c) for c in cols], *filter(None, [count]))
     )
-    return best.select(*records.columns)
+    return best.select(*records.columns, *filter(None, [count]))
 
 
 def sort_dataset(records: DataFrame, order: Column | None = None) -> DataFrame:
@@ -107,7 +109,11 @@ def replace_folders(old: DataFrame, fresh: DataFrame, folders: list[str]) -> Dat
 
 
 def duplicate_count(records: DataFrame) -> DataFrame:
-    per_key = records.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
+    return repeats(records.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")))
+
+
+def repeats(per_key: DataFrame) -> DataFrame:
+    """How many records repeat a report key, from the number ``n`` of records of each key."""
     return per_key.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows_before"),
         F.count(F.lit(1)).alias("rows_after"),

@@ -50,10 +50,10 @@ def publish(records: DataFrame, out_dir: str, order: Column | None = None) -> Pu
     """
     order = ds.input_order("path", "row_idx") if order is None else order
     records = records.withColumn("_order", order)
-    first = materialize(ds.dedup_first(records, order=F.col("_order")), "deduplicated_records")
+    first = materialize(ds.dedup_first(records, order=F.col("_order"), count="n"), "deduplicated_records")
     dataset = first.orderBy(*ds.SORT_KEY, "_order").select(*RECORD_COLUMNS)
     parquet_path, csv_path = write_dataset(dataset, out_dir)
-    duplicates = ds.duplicate_count(records)
+    duplicates = ds.repeats(first)
     summary = ds.dataset_summary(first)
     for name, frame in (("duplicates", duplicates), ("summary", summary)):
         for row in frame.collect():

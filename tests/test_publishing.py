@@ -96,3 +96,10 @@ def test_years_are_filtered_in_the_scan(spark, small_dir, capsys):
     asked = sheets.in_folders(sheets.rows(spark, small_dir), ["2023", "2025"])
     asked.explain()
     assert "PushedFilters: [Or(StringStartsWith(path,2023/),StringStartsWith(path,2025/))]" in capsys.readouterr().out
+
+
+def test_repeated_keys_are_counted_without_parsing_again(spark, tmp_path):
+    new = [record("a", 0.5), record("a", 0.6, row=2), record("a", 0.7, row=3), record("b", 0.5), record("b", 0.5, row=5), record("c", 0.1)]
+    published = jobs.publish(records(spark, new), str(tmp_path / "out"))
+    assert [tuple(r) for r in published.duplicates.collect()] == [(6, 3, 3, 2)]
+    assert published.duplicates.inputFiles() and all("deduplicated_records" in f for f in published.duplicates.inputFiles())
